@@ -41,12 +41,12 @@ def test_split_really_splits(spark, tables):
     rows = rule_input(card_events(spark, tables["sf0.01"]))
     split = S.plan_split(rows, "card_id", "seq", SMALL_PARTS)
     assert split.active and split.hot
-    parts = S.partitioned(rows, "card_id", "seq", split).groupBy(S.KEY, S.PART).count()
+    parts = S.partitioned(rows, "card_id", "seq", split).groupBy("card_id", S.PART).count()
     # Every part of a hot card stays near the part size, and the fleet card
     # is spread over several parts.
     biggest = parts.agg({"count": "max"}).first()[0]
     assert biggest <= 4 * SMALL_PARTS
-    per_card = parts.groupBy(S.KEY).count().agg({"count": "max"}).first()[0]
+    per_card = parts.groupBy("card_id").count().agg({"count": "max"}).first()[0]
     assert per_card > 3
 
 

@@ -116,27 +116,26 @@ def histogram(values: DataFrame, column: str, bins: int = 10) -> DataFrame:
 
     The last bin includes the maximum; equal min and max widen the span by
     0.5 on each side; no values give the span [0, 1] and empty bins. The
-    span is a scalar subquery, so the whole histogram is one Spark job."""
+    span is one small aggregate (two numbers) run first; the bin counts are
+    a second aggregate with map-side partial counts."""
     v = values.select(F.col(column).cast("double").alias("v")).filter(C.usable_amount("v"))
-    span = v.select(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
-    lo_raw, hi_raw = span["lo"], span["hi"]
-    empty = lo_raw.isNull()
-    same = lo_raw == hi_raw
-    lo = F.when(empty, F.lit(0.0)).when(same, lo_raw - 0.5).otherwise(lo_raw)
-    hi = F.when(empty, F.lit(1.0)).when(same, hi_raw + 0.5).otherwise(hi_raw)
+    span = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    lo, hi = span["lo"], span["hi"]
+    if lo is None:
+        lo, hi = 0.0, 1.0
+    elif lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
     width = hi - lo
-    bucket = F.least(F.floor(F.lit(float(bins)) * (F.col("v") - lo) / width) + 1, F.lit(bins)).cast("int")
-    counts = v.select(bucket.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    spark = values.sparkSession
-    frame = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    bucket = F.least(F.floor(F.lit(float(bins)) * (F.col("v") - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins))
+    counts = v.select(bucket.cast("int").alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    frame = values.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     frame = frame.select(
         "bin",
-        (lo + (F.col("bin") - 1) * width / F.lit(float(bins))).alias("lower"),
-        (lo + F.col("bin") * width / F.lit(float(bins))).alias("upper"),
+        (F.lit(lo) + (F.col("bin") - 1) * F.lit(width) / F.lit(float(bins))).alias("lower"),
+        (F.lit(lo) + F.col("bin") * F.lit(width) / F.lit(float(bins))).alias("upper"),
     )
-    return (
-        frame.join(counts, "bin", "left")
-        .select("bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
+    return frame.join(F.broadcast(counts), "bin", "left").select(
+        "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")
     )
 
 

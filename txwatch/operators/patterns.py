@@ -95,7 +95,9 @@ def late_arrivals(events: DataFrame, delay_seconds: int = 60, part_rows: int | N
     rows = events.select("seq", "card_id", "event_time")
     split = S.plan_split(rows, None, "seq", part_rows)
     rows = S.partitioned(rows, None, "seq", split)
-    before = Window.partitionBy(S.KEY, S.PART).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    pcols = S.partition_columns(None, split)
+    spec = Window.partitionBy(*pcols) if pcols else Window
+    before = spec.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_seen", F.max("event_time").over(before))
     if split.active:
         parts = rows.groupBy(S.PART).agg(F.max("event_time").alias("_part_max"))

@@ -13,8 +13,9 @@ alarms: the transaction's columns plus `anomaly`, the rule's label.
 * detect_all: the bag union of the last three.
 
 The order-sensitive rules run on `sequence.ordered_by_key`, so a hot card is
-split across tasks; limit windows are aggregates joined back to their rows, so
-partial aggregation and AQE's skew-join splitting apply to hot windows.
+split across tasks by ranges of arrival order. The limit rule groups by card
+and 5-minute window, whose time bucket already spreads a busy card over many
+groups; one exchange serves its copy removal and both window aggregates.
 """
 
 from __future__ import annotations
@@ -71,29 +72,32 @@ def _with_window(df: DataFrame, window: str) -> DataFrame:
     return df.withColumn("window_start", w.start).withColumn("window_end", w.end)
 
 
-def _window_limits(rows: DataFrame) -> DataFrame:
-    """Per (card, window): the limit of the lowest-seq row, which governs the
-    window whether or not that row breaches. Aggregated map-side first."""
-    return rows.groupBy("card_id", "window_start").agg(
-        F.min_by("card_limit", "seq").alias("first_limit")
-    )
-
-
 def _flag_breaches(events: DataFrame, window: str) -> DataFrame:
+    """Rows of each (card, window) with the window's governing limit (that of
+    its lowest-seq row, breaching or not), a breach flag and the window's
+    breach count.
+
+    One exchange on (card, window start) serves the copy removal and both
+    window aggregates. The time bucket bounds each group: a busy card is
+    spread over its windows rather than gathered in one task."""
     rows = _with_window(rule_input(events), window)
-    flagged = rows.join(_window_limits(rows), ["card_id", "window_start"], "inner")
-    return flagged.withColumn(
+    keys = ["card_id", "window_start"]
+    rows = rows.repartition(*keys).dropDuplicates([*keys, "seq"])
+    group = Window.partitionBy(*keys)
+    rows = rows.withColumn("first_limit", F.min_by("card_limit", "seq").over(group))
+    rows = rows.withColumn(
         "breach", F.coalesce(F.col("transaction_value") > F.col("first_limit"), F.lit(False))
     )
+    return rows.withColumn("breaches", F.count_if("breach").over(group))
 
 
 def window_breach_counts(events: DataFrame, window: str = schemas.BREACH_WINDOW) -> DataFrame:
     """Per card and window: its governing limit, its rows and how many exceed the limit."""
-    flagged = unique_transactions(_flag_breaches(events, window))
+    flagged = _flag_breaches(events, window)
     return flagged.groupBy("card_id", "window_start", "window_end").agg(
         F.first("first_limit").alias("first_limit"),
         F.count(F.lit(1)).alias("rows"),
-        F.count_if("breach").alias("breaches"),
+        F.first("breaches").cast("long").alias("breaches"),
     )
 
 
@@ -103,13 +107,8 @@ def limit_breaches(
     min_count: int = schemas.BREACH_MIN_COUNT,
 ) -> DataFrame:
     """Every over-limit row of a card window that holds at least `min_count` of them."""
-    breaches = unique_transactions(_flag_breaches(events, window).filter("breach"))
-    qualified = (
-        breaches.groupBy("card_id", "window_start")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") >= min_count)
-    )
-    hits = breaches.join(qualified, ["card_id", "window_start"], "left_semi")
+    flagged = _flag_breaches(events, window)
+    hits = flagged.filter(F.col("breach") & (F.col("breaches") >= min_count))
     return _alarm(hits, schemas.LIMIT_BREACH)
 
 

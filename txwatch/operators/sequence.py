@@ -42,12 +42,11 @@ DEFAULT_PART_ROWS = 4_000_000
 BROADCAST_ROWS_CONF = "txwatch.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
-KEY = "_key"
 PART = "_part"
 RN = "_rn"
 POS = "_pos"
 HALO = "_halo"
-INTERNAL = (KEY, PART, RN, POS, HALO, "_offset", "_n", "_next")
+INTERNAL = (PART, RN, POS, HALO, "_offset", "_n", "_next")
 
 
 def part_rows_setting(spark, part_rows: int | None = None) -> int:
@@ -126,11 +125,9 @@ def plan_split(
     return Split(boundaries=boundaries, hot=hot)
 
 
-def part_column(key_col: Column, order: Column, split: Split) -> Column:
-    if not split.active:
-        return F.lit(0).cast("long")
+def part_column(key_col: Column | None, order: Column, split: Split) -> Column:
     index = range_index(order, split.boundaries)
-    if split.whole:
+    if split.whole or key_col is None:
         return index
     pairs = []
     for k, per_part in split.hot.items():
@@ -139,14 +136,23 @@ def part_column(key_col: Column, order: Column, split: Split) -> Column:
     return F.when(factor.isNull(), F.lit(0).cast("long")).otherwise(F.floor(index / factor) + 1)
 
 
-def is_hot(key_col: Column, split: Split) -> Column:
+def is_hot(key_col: Column | None, split: Split) -> Column:
     if not split.active:
         return F.lit(False)
-    if split.whole:
+    if split.whole or key_col is None:
         return F.lit(True)
     return key_col.isin(list(split.hot))
 
 
+def partition_columns(key: str | None, split: Split) -> list:
+    """The columns one (key, part) group is partitioned on: the key, plus
+    the part when keys are split. Empty for a small global order."""
+    cols = [key] if key else []
+    if split.active:
+        cols.append(PART)
+    return cols
+
+
 def partitioned(
     df: DataFrame,
     key: str | None,
@@ -154,13 +160,18 @@ def partitioned(
     split: Split,
     dedup: bool = True,
 ) -> DataFrame:
-    """Add `_key` and `_part`, hash-partition on them and drop copies that share
-    the order value. Later windows on (_key, _part, ...) reuse this exchange."""
-    key_col = F.col(key) if key else F.lit(0)
-    out = df.withColumn(KEY, key_col).withColumn(PART, part_column(F.col(KEY), F.col(order), split))
-    out = out.repartition(KEY, PART)
+    """Add `_part` when keys are split, hash-partition on the partition
+    columns and drop copies that share the order value. Later windows on
+    these columns (and finer ones) reuse this one exchange; the dedup's sort
+    also serves their ordering."""
+    out = df
+    if split.active:
+        key_col = F.col(key) if key else None
+        out = out.withColumn(PART, part_column(key_col, F.col(order), split))
+    cols = partition_columns(key, split)
+    out = out.repartition(*cols) if cols else out.repartition(1)
     if dedup:
-        out = out.dropDuplicates([KEY, PART, order])
+        out = out.dropDuplicates([*cols, order])
     return out
 
 
@@ -201,19 +212,24 @@ def ordered_by_key(
     if split is None:
         split = plan_split(df, key, order, part_rows)
     rows = partitioned(df, key, order, split, dedup)
-    pcols = [KEY, PART]
-    window = Window.partitionBy(*pcols).orderBy(order)
+    pcols = partition_columns(key, split)
+    window = (Window.partitionBy(*pcols) if pcols else Window).orderBy(order)
     rows = rows.withColumn(RN, F.row_number().over(window))
 
+    def finish(out: DataFrame) -> DataFrame:
+        out = out.drop(*[c for c in INTERNAL if c != POS])
+        first = [c for c in df.columns if c in out.columns]
+        return out.select(*first, *[c for c in out.columns if c not in first])
+
     if not split.active:
-        out = compute(rows.withColumn(POS, F.col(RN).cast("long")), window, list(pcols))
-        return out.drop(KEY, PART, RN)
+        return finish(compute(rows.withColumn(POS, F.col(RN).cast("long")), window, list(pcols)))
 
-    hot = is_hot(F.col(KEY), split)
+    kcols = [key] if key else []
+    hot = is_hot(F.col(key) if key else None, split)
     # One row per part of a hot key: its size, the rows before it in the key,
     # and the parts that follow it (a halo row may feed several small ones).
-    parts = rows.filter(hot).groupBy(KEY, PART).agg(F.count(F.lit(1)).alias("_n"))
-    by_key = Window.partitionBy(KEY).orderBy(PART)
+    parts = rows.filter(hot).groupBy(*pcols).agg(F.count(F.lit(1)).alias("_n"))
+    by_key = (Window.partitionBy(*kcols) if kcols else Window).orderBy(PART)
     parts = parts.withColumn(
         "_offset",
         F.coalesce(F.sum("_n").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
@@ -228,12 +244,12 @@ def ordered_by_key(
     max_rows = int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
     if split.max_hot_parts <= max_rows:
         parts = F.broadcast(parts)
-    rows = rows.join(parts, [KEY, PART], "left").withColumn(
+    rows = rows.join(parts, pcols, "left").withColumn(
         POS, (F.col(RN) + F.coalesce(F.col("_offset"), F.lit(0))).cast("long")
     )
     main = compute(rows, window, list(pcols))
     if lookback <= 0:
-        return main.drop(*[c for c in INTERNAL if c != POS])
+        return finish(main)
 
     needs_fix = hot & (F.col("_offset") > 0) & (F.col(RN) <= lookback)
     head = rows.filter(needs_fix).withColumn(HALO, F.lit(False))
@@ -252,5 +268,4 @@ def ordered_by_key(
     fix_input = head.unionByName(halo)
     fixed = compute(fix_input, window, list(pcols)).filter(~F.col(HALO)).drop(HALO)
     kept = main.filter(~needs_fix)
-    out = kept.unionByName(fixed)
-    return out.drop(*[c for c in INTERNAL if c != POS])
+    return finish(kept.unionByName(fixed))

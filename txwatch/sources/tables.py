@@ -33,8 +33,10 @@ def bus_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unique_transactions(events: DataFrame) -> DataFrame:
-    """One row per transaction: rows that share `seq` are copies of one delivery."""
-    return events.dropDuplicates(["seq"])
+    """One row per transaction. Rows that share `seq` are whole-row copies of
+    one delivery, so a distinct over the selected columns drops them with a
+    hash aggregate (no sort) and partial aggregation before the shuffle."""
+    return events.distinct()
 
 
 def rule_input(events: DataFrame) -> DataFrame:
