@@ -217,3 +217,19 @@ def test_fraud_percentage_without_transactions(spark):
         "topic string, label string",
     )
     assert monitor.fraud_percentage(feed).first()[0] == 150.0
+
+
+def test_parse_fail_fast(spark):
+    # Made-up messages for the test: one undecodable.
+    b = bus(spark, [json.dumps({"card_id": "C1", "transaction_value": 5}), "ping"])
+    assert messages.parse_transactions(b).count() == 2
+    with pytest.raises(Exception, match="undecodable message at partition 0 offset 1"):
+        messages.parse_transactions(b, on_error="fail").collect()
+
+
+def test_payload_time_source(spark):
+    b = bus(spark, [json.dumps({"card_id": "C1", "transaction_value": 5, "timestamp": "2026-03-02T01:00:03.5"})])
+    r = messages.read_transactions(b, time_source="payload").first()
+    import datetime as dt
+
+    assert r["event_time"] == dt.datetime(2026, 3, 2, 0, 0, 3, 500000)

@@ -59,3 +59,12 @@ def test_range_index_matches_bisect(spark):
     got = dict(df.select("x", S.range_index(df["x"], bounds).alias("i")).collect())
     for x, i in got.items():
         assert i == bisect.bisect_right(bounds, x), (x, i)
+
+
+def test_many_ranges_take_a_finer_pass(spark, tables):
+    """More ranges than the coarse grid holds: boundaries come from a second pass."""
+    events = card_events(spark, tables["sf0.01"])
+    rows = rule_input(events)
+    split = S.plan_split(rows, "card_id", "seq", 60)
+    assert len(split.boundaries) > S.GRID
+    assert_same(rules.location_changes(events, part_rows=60), rules.location_changes(events, part_rows=10**12).toPandas())

@@ -93,20 +93,38 @@ def range_index(order: Column, boundaries: Sequence) -> Column:
     return build(0, len(boundaries)).cast("long")
 
 
+# Range boundaries taken in the same pass as the row count; tables that need
+# more ranges than this get a second, finer pass.
+GRID = 256
+
+
+def _boundaries(df: DataFrame, order: str, ranges: int) -> list:
+    fractions = [i / ranges for i in range(1, ranges)]
+    accuracy = max(10_000, 100 * ranges)
+    row = df.agg(F.percentile_approx(order, fractions, accuracy).alias("b")).first()
+    return sorted(set(row["b"] or []))
+
+
 def plan_split(
     df: DataFrame, key: str | None, order: str, part_rows: int | None = None
 ) -> Split:
-    """Decide the split for `df`. Runs at most three small jobs: a count, the
-    range boundaries and the list of hot keys, each bounded in size."""
+    """Decide the split for `df`: one aggregate for the row count and coarse
+    range boundaries, and, when splitting, one for the hot keys (at most
+    total / part_rows of them). Every result is bounded in size."""
     part_rows = part_rows_setting(df.sparkSession, part_rows)
-    total = df.count()
+    grid = [i / GRID for i in range(1, GRID)]
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(order, grid, 100 * GRID).alias("b")
+    ).first()
+    total = row["n"]
     if total <= part_rows:
         return Split()
     ranges = math.ceil(total / part_rows)
-    fractions = [i / ranges for i in range(1, ranges)]
-    accuracy = max(10_000, 100 * ranges)
-    row = df.agg(F.percentile_approx(order, fractions, accuracy).alias("b")).first()
-    boundaries = sorted(set(row["b"] or []))
+    if ranges <= GRID:
+        coarse = row["b"] or []
+        boundaries = sorted({coarse[(i * GRID) // ranges - 1] for i in range(1, ranges)})
+    else:
+        boundaries = _boundaries(df, order, ranges)
     if not boundaries:
         return Split()
     if key is None:

@@ -91,33 +91,47 @@ def replay_topics(
     )
 
 
-def parse_transactions(bus: DataFrame) -> DataFrame:
-    """Transaction messages decoded into typed fields; the text of a message
-    that does not decode is kept in `corrupt` instead of failing the job."""
-    d = decode(topic(bus, schemas.TRANSACTIONS_TOPIC).filter(F.col("value").isNotNull()))
-    return d.select(
-        "partition",
-        "offset",
-        *schemas.TRANSACTION_COLUMNS[1:8],
-        F.when(~F.col("decoded"), F.col("text")).alias("corrupt"),
-    )
+def parse_transactions(bus: DataFrame, on_error: str = "keep") -> DataFrame:
+    """Transaction messages decoded into typed fields.
 
-
-def typed_transactions(decoded: DataFrame) -> DataFrame:
+    With `on_error="keep"` the text of a message that does not decode is
+    kept in `corrupt` and its fields are null; with `on_error="fail"` the
+    job stops at the first such message (the error names its position)."""
+    d = decode(topic(bus, schemas.TRANSACTIONS_TOPIC).filter(F.col("value").isNotNull()))
+    corrupt = F.when(~F.col("decoded"), F.col("text"))
+    if on_error == "fail":
+        where = F.format_string("undecodable message at partition %d offset %d", "partition", "offset")
+        corrupt = F.when(~F.col("decoded"), F.raise_error(where).cast("string"))
+    elif on_error != "keep":
+        raise ValueError("on_error must be 'keep' or 'fail'")
+    return d.select("partition", "offset", *schemas.TRANSACTION_COLUMNS[1:8], corrupt.alias("corrupt"))
+
+
+def event_time(time_source: str = "record", payload_zone: str = "+01:00") -> Column:
+    """Event time of a decoded message: the message (record) time, or the
+    payload's zone-less wall-clock text read in `payload_zone`."""
+    if time_source == "record":
+        return F.col(MESSAGE_TIME)
+    if time_source == "payload":
+        return F.to_utc_timestamp(C.parse_wall_time("timestamp").cast("timestamp"), payload_zone)
+    raise ValueError("time_source must be 'record' or 'payload'")
+
+
+def typed_transactions(decoded: DataFrame, time_source: str = "record", payload_zone: str = "+01:00") -> DataFrame:
     """Decoded transaction rows with arrival order (`seq`, the offset) and event
-    time (the message time); the payload timestamp stays text."""
+    time (by default the message time); the payload timestamp stays text."""
     return decoded.filter("decoded").select(
         "partition",
         "offset",
         *schemas.TRANSACTION_COLUMNS[1:8],
         F.col("offset").alias("seq"),
-        F.col(MESSAGE_TIME).alias("event_time"),
+        event_time(time_source, payload_zone).alias("event_time"),
     )
 
 
-def read_transactions(bus: DataFrame) -> DataFrame:
+def read_transactions(bus: DataFrame, time_source: str = "record", payload_zone: str = "+01:00") -> DataFrame:
     """The transaction topic as typed rows; undecodable messages are left out."""
-    return typed_transactions(decode(topic(bus, schemas.TRANSACTIONS_TOPIC)))
+    return typed_transactions(decode(topic(bus, schemas.TRANSACTIONS_TOPIC)), time_source, payload_zone)
 
 
 def quarantine_reason() -> Column:

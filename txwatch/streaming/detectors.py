@@ -52,6 +52,16 @@ BLOCK_STATE = T.StructType(
 )
 
 
+def stream_watermark(tx: DataFrame, delay: str = schemas.WATERMARK_DELAY, column: str = "event_time") -> DataFrame:
+    """Event time with bounded disorder: the watermark trails the largest
+    event time seen by `delay`. A zone-less timestamp is cast first, since
+    watermarks need TIMESTAMP. No lateness is allowed beyond the delay: rows
+    for a window that has closed are dropped."""
+    if dict(tx.dtypes).get(column) == "timestamp_ntz":
+        tx = tx.withColumn(column, F.col(column).cast("timestamp"))
+    return tx.withWatermark(column, delay)
+
+
 def _schema_of(df: DataFrame, columns: Sequence[str], extra: Sequence[T.StructField]) -> T.StructType:
     fields = {f.name: f for f in df.schema.fields}
     return T.StructType([T.StructField(c, fields[c].dataType, True) for c in columns] + list(extra))
@@ -227,7 +237,7 @@ def windowed_limit_breaches(
     The window buffers its rows as one array in state; copies collapse when
     `dedup` is on. The governing limit is that of the lowest `order` row."""
     rows = tx.filter(F.col("card_id").isNotNull() & C.usable_amount("transaction_value"))
-    rows = rows.withWatermark("event_time", delay)
+    rows = stream_watermark(rows, delay)
     record = F.struct(*[F.col(c) for c in dict.fromkeys([order, *columns])])
     collect = F.collect_set(record) if dedup else F.collect_list(record)
     grouped = rows.groupBy("card_id", F.window("event_time", window).alias("w")).agg(collect.alias("rows"))
