@@ -68,3 +68,10 @@ def test_many_ranges_take_a_finer_pass(spark, tables):
     split = S.plan_split(rows, "card_id", "seq", 60)
     assert len(split.boundaries) > S.GRID
     assert_same(rules.location_changes(events, part_rows=60), rules.location_changes(events, part_rows=10**12).toPandas())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_detect_all_split_equals_unsplit(spark, tables, scale):
+    events = card_events(spark, tables[scale])
+    whole = rules.detect_all(events, part_rows=10**12).toPandas()
+    assert_same(rules.detect_all(events, part_rows=SMALL_PARTS), whole)

@@ -201,8 +201,45 @@ def card_sequence_alarms(
     return _alarm(fired)
 
 
-def detect_all(events: DataFrame, part_rows: int | None = None) -> DataFrame:
-    """Bag union of limit breaches, moving-average spikes and location changes.
-
-    A transaction appears once per rule that fires on it."""
-    return limit_breaches(events).unionByName(card_sequence_alarms(events, part_rows=part_rows))
+def detect_all(
+    events: DataFrame,
+    part_rows: int | None = None,
+    window: str = schemas.BREACH_WINDOW,
+    min_count: int = schemas.BREACH_MIN_COUNT,
+) -> DataFrame:
+    """Bag union of limit breaches, moving-average spikes and location changes;
+    a transaction appears once per rule that fires on it.
+
+    All three rules run on one exchange by card. The limit windows are
+    grouped inside each card's partition, which is exact for every card kept
+    in one part; the rows of split (hot) cards, whose windows may straddle
+    parts, take the limit rule's own exchange on (card, window)."""
+    rows = rule_input(events)
+    split = S.plan_split(rows, "card_id", "seq", part_rows)
+    hot = S.is_hot(F.col("card_id"), split)
+
+    def all_three(r, w, pcols):
+        r = _location(_average(r, w, schemas.AVERAGE_SIZE), w)
+        r = _with_window(r, window)
+        group = Window.partitionBy(*pcols, "window_start")
+        r = r.withColumn("first_limit", F.min_by("card_limit", "seq").over(group))
+        breach = F.coalesce(F.col("transaction_value") > F.col("first_limit"), F.lit(False))
+        r = r.withColumn("breach", breach).withColumn("breaches", F.count_if("breach").over(group))
+        return r.withColumn("limit_hit", ~hot & F.col("breach") & (F.col("breaches") >= min_count))
+
+    out = S.ordered_by_key(rows, "card_id", "seq", all_three, lookback=schemas.AVERAGE_SIZE - 1, split=split)
+    spike = (F.col("rows_held") >= schemas.AVERAGE_MIN_ROWS) & (
+        F.col("transaction_value") > F.lit(schemas.AVERAGE_FACTOR) * F.col("moving_avg")
+    )
+    labels = F.array_compact(
+        F.array(
+            F.when(F.col("limit_hit"), F.lit(schemas.LIMIT_BREACH)),
+            F.when(spike, F.lit(schemas.AVERAGE_SPIKE)),
+            F.when(F.col("moved"), F.lit(schemas.LOCATION_CHANGE)),
+        )
+    )
+    fired = out.filter(F.col("limit_hit") | spike | F.col("moved")).withColumn("anomaly", F.explode(labels))
+    alarms = _alarm(fired)
+    if split.active and split.hot:
+        alarms = alarms.unionByName(limit_breaches(events.filter(hot), window, min_count))
+    return alarms
