@@ -171,7 +171,8 @@ def write_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     users = registry.read_registry(spark, f"{tables_dir.rstrip('/')}/card_holders.parquet", validate=False)
-    cards, _suspect = registry.load_registry(users, scratch_path(spark, "cards"))
+    root = scratch_path(spark, "registry-load")
+    cards, _suspect = registry.load_registry(users, f"{root}/cards", f"{root}/suspect-limits")
     return cards
 
 
@@ -245,6 +246,10 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.duplicate_deliveries(bus_records(spark, tables_dir))
 
 
+def alarm_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return messages.alarm_latency(bus_records(spark, tables_dir))
+
+
 def alarm_topic_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.alarm_topic_reconciliation(bus_records(spark, tables_dir))
 

@@ -234,3 +234,27 @@ def alarm_topic_reconciliation(bus: DataFrame) -> DataFrame:
     return alarms.join(tx, keys, "left").select(
         "partition", "offset", "label", F.coalesce(F.col("matched"), F.lit(False)).alias("matched")
     )
+
+
+def alarm_latency(bus: DataFrame) -> DataFrame:
+    """How long after its transaction each alarm was published.
+
+    An alarm message matches the transaction messages with the same card,
+    payload time text and amount (as in `alarm_topic_reconciliation`); the
+    latency runs from the earliest matching transaction message to the alarm
+    message, in seconds. Unmatched alarms give no row. The transaction side
+    is reduced to one row per key before the join."""
+    d = decode(bus).filter("decoded")
+    keys = ["card_id", "timestamp", "transaction_value"]
+    tx = (
+        d.filter(F.col("topic") == schemas.TRANSACTIONS_TOPIC)
+        .dropna(subset=keys)
+        .filter(~F.isnan("transaction_value"))
+        .groupBy(*keys)
+        .agg(F.min(MESSAGE_TIME).alias("transaction_time"))
+    )
+    alarms = d.filter(F.col("topic") == schemas.ALARM_TOPIC).select(
+        "partition", "offset", MESSAGE_TIME, C.alarm_label("anomaly", "message", None).alias("label"), *keys
+    )
+    seconds = (F.unix_micros(MESSAGE_TIME) - F.unix_micros("transaction_time")) / F.lit(1e6)
+    return alarms.join(tx, keys, "inner").select("partition", "offset", "label", seconds.alias("latency_seconds"))

@@ -7,11 +7,15 @@ The flat form (one row per card, keyed by card_id) is what joins use.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch import schemas
 
+log = logging.getLogger(__name__)
+
 
 class RegistryError(ValueError):
     """The registry breaks a key rule (a repeated user id or card id)."""
@@ -101,12 +105,23 @@ def card_count(users: DataFrame) -> DataFrame:
     )
 
 
-def load_registry(users: DataFrame, out_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+def load_registry(
+    users: DataFrame, out_path: str | None = None, report_path: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Validate the registry, flatten it and (with `out_path`) store the flat
-    card table. Returns the flat cards and the cards with a suspect limit."""
+    card table keyed by card_id; cards whose limit is null or not a known
+    limit are stored at `report_path` for review and logged. Returns the flat
+    cards and the suspect cards."""
     check_keys(users)
     cards = flatten_registry(users)
     if out_path:
         cards.write.mode("overwrite").parquet(out_path)
         cards = users.sparkSession.read.schema(schemas.FLAT_CARD).parquet(out_path)
-    return cards, invalid_limits(cards)
+    suspect = invalid_limits(cards)
+    if report_path:
+        suspect.write.mode("overwrite").parquet(report_path)
+        suspect = users.sparkSession.read.schema(schemas.FLAT_CARD).parquet(report_path)
+        count = suspect.count()
+        if count:
+            log.warning("card registry: %d cards with a null or unknown limit, listed at %s", count, report_path)
+    return cards, suspect
