@@ -75,3 +75,35 @@ def test_detect_all_split_equals_unsplit(spark, tables, scale):
     events = card_events(spark, tables[scale])
     whole = rules.detect_all(events, part_rows=10**12).toPandas()
     assert_same(rules.detect_all(events, part_rows=SMALL_PARTS), whole)
+
+
+def test_halo_spans_several_tiny_parts(spark):
+    """Card B has a few rows spread through card A's arrival range, so its
+    first parts hold one row each; the part after them needs a halo drawn
+    from all of them. Checked against a direct pandas computation."""
+    import datetime as dt
+
+    import pandas as pd
+
+    from txwatch import schemas
+
+    t0 = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(1000):
+        rows.append((i * 10, "A", "U", 1000.0, 1.0, 1.0, float(i % 7 + 1), "t", t0 + dt.timedelta(seconds=i)))
+    for j, s in enumerate([1005, 3005, 5005, 7005]):
+        rows.append((s, "B", "U", 1000.0, 2.0, 2.0, float(100 + j), "t", t0 + dt.timedelta(seconds=j)))
+    for i in range(1000):
+        rows.append((10_000 + i * 10, "B", "U", 1000.0, 2.0, 2.0, float(i % 11 + 1), "t", t0 + dt.timedelta(seconds=2000 + i)))
+    df = spark.createDataFrame(rows, schemas.TRANSACTION)
+
+    got = rules.moving_average(df, part_rows=100).toPandas().sort_values("seq").reset_index(drop=True)
+    pdf = pd.DataFrame(rows, columns=list(schemas.TRANSACTION_COLUMNS)).sort_values(["card_id", "seq"])
+    pdf["moving_avg"] = pdf.groupby("card_id")["transaction_value"].transform(lambda s: s.rolling(100, min_periods=1).mean())
+    pdf["rows_held"] = pdf.groupby("card_id").cumcount().add(1).clip(upper=100)
+    want = pdf.sort_values("seq").reset_index(drop=True)
+    assert list(got["seq"]) == list(want["seq"])
+    assert (got["rows_held"].to_numpy() == want["rows_held"].to_numpy()).all()
+    assert ((got["moving_avg"] - want["moving_avg"]).abs() < 1e-9).all()
+    split = S.plan_split(df, "card_id", "seq", 100)
+    assert "B" in split.hot
