@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,13 +42,18 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from `spark.checkpoint.dir`.
 
-    Streaming checkpoints and lineage-cutting tables go below it, so that a
-    lost executor or a restarted query finds them again. The setting must
-    name a folder every executor can reach.
+    Streaming checkpoints and staged outputs go below it, so that a lost
+    executor or a restarted query finds them again. On a cluster the setting
+    must name a folder every executor can reach; a local-mode session
+    without one gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no other executors to share with.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="txwatch-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
