@@ -117,17 +117,26 @@ def histogram(values: DataFrame, column: str, bins: int = 10) -> DataFrame:
     The last bin includes the maximum; equal min and max widen the span by
     0.5 on each side; no values give the span [0, 1] and empty bins. The
     span is one small aggregate (two numbers) run first; the bin counts are
-    a second aggregate with map-side partial counts."""
-    v = values.select(F.col(column).cast("double").alias("v")).filter(C.usable_amount("v"))
-    span = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    a second aggregate with map-side partial counts. Unusable values (null,
+    NaN) are masked inside the aggregates rather than filtered, so the
+    optimizer has no filter to push below the decoding."""
+    v = F.col(column).cast("double")
+    usable = F.when(C.usable_amount(v), v)
+    span = values.agg(F.min(usable).alias("lo"), F.max(usable).alias("hi")).first()
     lo, hi = span["lo"], span["hi"]
     if lo is None:
         lo, hi = 0.0, 1.0
     elif lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     width = hi - lo
-    bucket = F.least(F.floor(F.lit(float(bins)) * (F.col("v") - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins))
-    counts = v.select(bucket.cast("int").alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    raw_bin = F.floor(F.lit(float(bins)) * (usable - F.lit(lo)) / F.lit(width)) + 1
+    # least() skips nulls, so masked values must stay null explicitly.
+    bucket = F.when(usable.isNotNull(), F.least(raw_bin, F.lit(bins)))
+    counts = (
+        values.select(bucket.cast("int").alias("bin"))
+        .groupBy("bin")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
     frame = values.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     frame = frame.select(
         "bin",

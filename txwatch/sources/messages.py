@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from txwatch import schemas
 from txwatch.functions import columns as C
+from txwatch.sources.tables import spread
 
 # The message time of the capture, renamed so it cannot clash with the
 # payload's own `timestamp` field.
@@ -40,7 +41,7 @@ def decode(bus: DataFrame) -> DataFrame:
     text), `decoded`, the seven transaction fields (numbers coerced, all null
     when not decoded), the alarm fields `anomaly` and `message`, and
     `has_anomaly` / `has_message` (whether those keys are present)."""
-    out = bus.select(
+    out = spread(bus).select(
         "topic", "partition", "offset", F.col("timestamp").alias(MESSAGE_TIME), value_text().alias("text")
     )
     out = out.withColumn("decoded", is_json_object(F.col("text")))
