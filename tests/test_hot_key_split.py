@@ -7,6 +7,7 @@ the results must equal the unsplit plan exactly."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from txwatch.operators import blocks, patterns, rules
@@ -50,24 +51,23 @@ def test_split_really_splits(spark, tables):
     assert per_card > 3
 
 
-def test_range_index_matches_bisect(spark):
-    import bisect
-
-
-    bounds = [3, 7, 7, 10, 20]
-    df = spark.range(-2, 25).withColumnRenamed("id", "x")
-    got = dict(df.select("x", S.range_index(df["x"], bounds).alias("i")).collect())
-    for x, i in got.items():
-        assert i == bisect.bisect_right(bounds, x), (x, i)
-
-
-def test_many_ranges_take_a_finer_pass(spark, tables):
-    """More ranges than the coarse grid holds: boundaries come from a second pass."""
-    events = card_events(spark, tables["sf0.01"])
-    rows = rule_input(events)
-    split = S.plan_split(rows, "card_id", "seq", 60)
-    assert len(split.boundaries) > S.GRID
-    assert_same(rules.location_changes(events, part_rows=60), rules.location_changes(events, part_rows=10**12).toPandas())
+def test_parts_follow_arrival_order(spark, tables):
+    """Parts of a hot card are consecutive ranges of seq: every seq of part p
+    is below every seq of part p + 1."""
+    rows = rule_input(card_events(spark, tables["sf0.01"]))
+    split = S.plan_split(rows, "card_id", "seq", SMALL_PARTS)
+    parts = (
+        S.partitioned(rows, "card_id", "seq", split)
+        .filter(F.col(S.PART) > 0)
+        .groupBy("card_id", S.PART)
+        .agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"))
+        .orderBy("card_id", S.PART)
+        .collect()
+    )
+    assert parts
+    for a, b in zip(parts, parts[1:]):
+        if a["card_id"] == b["card_id"]:
+            assert a["hi"] < b["lo"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -106,4 +106,4 @@ def test_halo_spans_several_tiny_parts(spark):
     assert (got["rows_held"].to_numpy() == want["rows_held"].to_numpy()).all()
     assert ((got["moving_avg"] - want["moving_avg"]).abs() < 1e-9).all()
     split = S.plan_split(df, "card_id", "seq", 100)
-    assert "B" in split.hot
+    assert "B" in [h[0] for h in split.hot]

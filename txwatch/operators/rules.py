@@ -216,7 +216,7 @@ def detect_all(
     parts, take the limit rule's own exchange on (card, window)."""
     rows = rule_input(events)
     split = S.plan_split(rows, "card_id", "seq", part_rows)
-    hot = S.is_hot(F.col("card_id"), split)
+    hot = S.is_hot(split)
 
     def all_three(r, w, pcols):
         r = _location(_average(r, w, schemas.AVERAGE_SIZE), w)
@@ -241,5 +241,6 @@ def detect_all(
     fired = out.filter(F.col("limit_hit") | spike | F.col("moved")).withColumn("anomaly", F.explode(labels))
     alarms = _alarm(fired)
     if split.active and split.hot:
-        alarms = alarms.unionByName(limit_breaches(events.filter(hot), window, min_count))
+        hot_events = S.hot_rows(events, "card_id", split)
+        alarms = alarms.unionByName(limit_breaches(hot_events, window, min_count))
     return alarms

@@ -7,12 +7,11 @@ one task. A fleet card can hold a large share of all rows, so that task would
 hold a large share of the whole job.
 
 This module splits such keys. Keys with more than `part_rows` rows are *hot*;
-their rows are cut into parts by ranges of the order column. Global range
-boundaries come from one approximate-percentile aggregate, and a hot key's
-part is its global range index divided by a per-key factor, so a part holds
-about `part_rows` rows. A cold key keeps one part. Every (key, part) group is
-then small enough for one task, and one hash exchange on (key, part) serves
-every window a rule needs.
+their rows are cut into about count / `part_rows` parts of equal width in the
+order column (a card's arrivals spread over time, so equal widths give parts
+of similar size). A cold key keeps one part. Every (key, part) group is then
+small enough for one task, and one hash exchange on (key, part) serves every
+window a rule needs.
 
 Windows that reach back across a part boundary need the last rows of the
 previous parts: the *halo*. A rule declares how far back it looks; the first
@@ -21,10 +20,11 @@ plus a halo copied from the parts before it, and replace the values the main
 pass computed without it. Positions within the key (1, 2, ...) come from a
 prefix sum over the per-part counts of hot keys.
 
-The hot-key list and the range boundaries are bounded by
-total rows / `part_rows` entries, so they travel to the executors as literals.
-When the whole input is at most `part_rows` rows nothing is split and the plan
-is a plain window.
+The hot keys (at most total rows / `part_rows` of them, with their order
+range and part count) form a small table that is broadcast to attach each
+row's part; the per-part table of hot keys is bounded the same way. When the
+whole input is at most `part_rows` rows nothing is split and the plan is a
+plain window.
 """
 
 from __future__ import annotations
@@ -46,7 +46,8 @@ PART = "_part"
 RN = "_rn"
 POS = "_pos"
 HALO = "_halo"
-INTERNAL = (PART, RN, POS, HALO, "_offset", "_n", "_next")
+HOT = "_hot"
+INTERNAL = (PART, RN, POS, HALO, HOT, "_offset", "_n", "_next")
 
 
 def part_rows_setting(spark, part_rows: int | None = None) -> int:
@@ -57,109 +58,95 @@ def part_rows_setting(spark, part_rows: int | None = None) -> int:
 
 @dataclass
 class Split:
-    """How rows are cut into parts: global range boundaries of the order
-    column and, per hot key, how many global ranges one part spans."""
+    """How rows are cut into parts.
 
-    boundaries: list = field(default_factory=list)
-    hot: dict = field(default_factory=dict)  # key value -> ranges per part
-    whole: bool = False  # every row is one hot key (a global order)
+    `hot` lists the hot keys as (key, low, high, parts): rows of that key
+    with order value v go to part 1 + floor((v - low) * parts / (high - low + 1)).
+    With `whole`, every row is one key (a global order) with range `low`..`high`."""
+
+    hot: list = field(default_factory=list)
+    whole: bool = False
+    low: int = 0
+    high: int = 0
+    parts: int = 1
 
     @property
     def active(self) -> bool:
-        return bool(self.boundaries) and (self.whole or bool(self.hot))
+        return self.whole or bool(self.hot)
 
     @property
     def max_hot_parts(self) -> int:
-        """Upper bound on the number of (hot key, part) groups: each hot key
-        spans at most its share of the ranges plus two partial ranges."""
-        ranges = len(self.boundaries) + 1
-        return ranges + 2 * (1 if self.whole else len(self.hot)) + 1
-
-
-def range_index(order: Column, boundaries: Sequence) -> Column:
-    """Index of the range that holds `order`: the number of boundaries <= it.
-
-    Built as a balanced tree of comparisons so that it costs log2(n) steps
-    per row and stays inside generated code.
-    """
-
-    def build(lo: int, hi: int) -> Column:
-        # boundaries[lo:hi] are undecided; every value below boundaries[lo] is index lo.
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(order < F.lit(boundaries[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(boundaries)).cast("long")
-
-
-# Range boundaries taken in the same pass as the row count; tables that need
-# more ranges than this get a second, finer pass.
-GRID = 256
+        """Upper bound on the number of (hot key, part) groups."""
+        if self.whole:
+            return self.parts
+        return sum(h[3] for h in self.hot)
 
 
-def _boundaries(df: DataFrame, order: str, ranges: int) -> list:
-    fractions = [i / ranges for i in range(1, ranges)]
-    accuracy = max(10_000, 100 * ranges)
-    row = df.agg(F.percentile_approx(order, fractions, accuracy).alias("b")).first()
-    return sorted(set(row["b"] or []))
+def _equal_width(order: Column, low, high, parts) -> Column:
+    """1 + the index of `order` among `parts` equal ranges of low..high,
+    computed in double so large order values cannot overflow; the mapping is
+    monotone in `order`."""
+    span = (high - low + 1).cast("double") if isinstance(high, Column) else F.lit(float(high - low + 1))
+    offset = (order - low).cast("double")
+    return (F.floor(offset / span * parts) + 1).cast("long")
 
 
 def plan_split(
     df: DataFrame, key: str | None, order: str, part_rows: int | None = None
 ) -> Split:
-    """Decide the split for `df`: one aggregate for the row count and coarse
-    range boundaries, and, when splitting, one for the hot keys (at most
-    total / part_rows of them). Every result is bounded in size."""
+    """Decide the split for `df`: one aggregate for the row count and order
+    range and, when that exceeds `part_rows`, one for the hot keys (at most
+    total / part_rows of them, collected with their ranges)."""
     part_rows = part_rows_setting(df.sparkSession, part_rows)
-    grid = [i / GRID for i in range(1, GRID)]
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx(order, grid, 100 * GRID).alias("b")
-    ).first()
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")).first()
     total = row["n"]
-    if total <= part_rows:
-        return Split()
-    ranges = math.ceil(total / part_rows)
-    if ranges <= GRID:
-        coarse = row["b"] or []
-        boundaries = sorted({coarse[(i * GRID) // ranges - 1] for i in range(1, ranges)})
-    else:
-        boundaries = _boundaries(df, order, ranges)
-    if not boundaries:
+    if total <= part_rows or row["lo"] is None:
         return Split()
     if key is None:
-        return Split(boundaries=boundaries, whole=True)
-    counts = (
-        df.groupBy(key)
-        .count()
-        .filter(F.col("count") > part_rows)
-        .filter(F.col(key).isNotNull())
+        return Split(whole=True, low=row["lo"], high=row["hi"], parts=math.ceil(total / part_rows))
+    hot = (
+        df.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi"))
+        .filter(F.col("n") > part_rows)
         .collect()
     )
-    hot = {}
-    for r in counts:
-        parts = max(1, math.ceil(r["count"] / part_rows))
-        hot[r[key]] = max(1, len(boundaries) // parts)
-    return Split(boundaries=boundaries, hot=hot)
+    return Split(hot=[(r[key], r["lo"], r["hi"], math.ceil(r["n"] / part_rows)) for r in hot])
 
 
-def part_column(key_col: Column | None, order: Column, split: Split) -> Column:
-    index = range_index(order, split.boundaries)
-    if split.whole or key_col is None:
-        return index
-    pairs = []
-    for k, per_part in split.hot.items():
-        pairs += [F.lit(k), F.lit(per_part)]
-    factor = F.element_at(F.create_map(*pairs), key_col)
-    return F.when(factor.isNull(), F.lit(0).cast("long")).otherwise(F.floor(index / factor) + 1)
+def hot_table(df: DataFrame, key: str, split: Split) -> DataFrame:
+    """The hot keys of `df` with their order range and part count, as a small
+    table (at most total rows / part_rows entries)."""
+    key_type = df.schema[key].dataType.simpleString()
+    fields = f"{key} {key_type}, _lo long, _hi long, _parts long"
+    return df.sparkSession.createDataFrame(split.hot, fields)
 
 
-def is_hot(key_col: Column | None, split: Split) -> Column:
-    if not split.active:
-        return F.lit(False)
-    if split.whole or key_col is None:
-        return F.lit(True)
-    return key_col.isin(list(split.hot))
+def is_hot(split: Split) -> Column:
+    """Whether a row of a `partitioned` frame belongs to a split key."""
+    return F.col(HOT) if split.active else F.lit(False)
+
+
+def hot_rows(df: DataFrame, key: str, split: Split) -> DataFrame:
+    """The rows of `df` whose key is hot, by a semi-join on the hot table."""
+    return df.join(F.broadcast(hot_table(df, key, split)), key, "left_semi")
+
+
+def with_parts(df: DataFrame, key: str | None, order: str, split: Split) -> DataFrame:
+    """Attach `_part`: 0 for a cold key, 1.. for the parts of a hot key, and
+    `_hot` (whether the row's key is split)."""
+    if split.whole or key is None:
+        part = _equal_width(F.col(order), split.low, split.high, split.parts)
+        return df.withColumn(PART, part).withColumn(HOT, F.lit(True))
+    hot = hot_table(df, key, split)
+    max_rows = int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+    if len(split.hot) <= max_rows:
+        hot = F.broadcast(hot)
+    joined = df.join(hot, key, "left")
+    part = F.when(
+        F.col("_parts").isNull(), F.lit(0).cast("long")
+    ).otherwise(_equal_width(F.col(order), F.col("_lo"), F.col("_hi"), F.col("_parts")))
+    return joined.withColumn(PART, part).withColumn(HOT, F.col("_parts").isNotNull()).drop("_lo", "_hi", "_parts")
 
 
 def partition_columns(key: str | None, split: Split) -> list:
@@ -182,10 +169,7 @@ def partitioned(
     columns and drop copies that share the order value. Later windows on
     these columns (and finer ones) reuse this one exchange; the dedup's sort
     also serves their ordering."""
-    out = df
-    if split.active:
-        key_col = F.col(key) if key else None
-        out = out.withColumn(PART, part_column(key_col, F.col(order), split))
+    out = with_parts(df, key, order, split) if split.active else df
     cols = partition_columns(key, split)
     out = out.repartition(*cols) if cols else out.repartition(1)
     if dedup:
@@ -243,7 +227,7 @@ def ordered_by_key(
         return finish(compute(rows.withColumn(POS, F.col(RN).cast("long")), window, list(pcols)))
 
     kcols = [key] if key else []
-    hot = is_hot(F.col(key) if key else None, split)
+    hot = F.col(HOT)
     # One row per part of a hot key: its size, the rows before it in the key,
     # and the parts that follow it (a halo row may feed several small ones).
     parts = rows.filter(hot).groupBy(*pcols).agg(F.count(F.lit(1)).alias("_n"))
