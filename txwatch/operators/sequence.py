@@ -30,12 +30,15 @@ plain window.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from txwatch.session import scratch_path
+
 PART_ROWS_CONF = "txwatch.sequence.partRows"
 DEFAULT_PART_ROWS = 4_000_000
 # Largest row count of a side that is broadcast without further checks.
@@ -171,12 +174,34 @@ def partitioned(
     also serves their ordering."""
     out = with_parts(df, key, order, split) if split.active else df
     cols = partition_columns(key, split)
-    out = out.repartition(*cols) if cols else out.repartition(1)
+    if not cols:
+        out = out.repartition(1)
+    elif split.active:
+        # A fixed count keeps the hash partitioning through the checkpoint
+        # (AQE leaves explicit counts alone).
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartition(n, *cols)
+    else:
+        out = out.repartition(*cols)
     if dedup:
         out = out.dropDuplicates([*cols, order])
     return out
 
 
+def stable(df: DataFrame, cols: list) -> DataFrame:
+    """Write `df` as a table bucketed on `cols` below the session's shared
+    checkpoint folder and read it back. This cuts the lineage (a lost executor
+    re-reads the table instead of recomputing the shuffle), and the bucketed
+    scan reports its hash partitioning, so windows and aggregates on `cols`
+    run without another exchange."""
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"txwatch_parts_{uuid.uuid4().hex[:12]}"
+    path = scratch_path(spark, "sequence-parts")
+    df.write.format("parquet").bucketBy(n, *cols).option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast `df` when a count proves it small; otherwise leave the join
     to a shuffle (and AQE, which may still broadcast it at run time)."""
@@ -226,6 +251,11 @@ def ordered_by_key(
     if not split.active:
         return finish(compute(rows.withColumn(POS, F.col(RN).cast("long")), window, list(pcols)))
 
+    # The partitioned rows feed the main pass, the per-part counts, the head
+    # rows and the halo. Each branch's filter would otherwise be pushed below
+    # the exchange and rescan and reshuffle the input; a bucketed table in the
+    # shared folder keeps one shuffle and its partitioning.
+    rows = stable(rows, pcols)
     kcols = [key] if key else []
     hot = F.col(HOT)
     # One row per part of a hot key: its size, the rows before it in the key,
