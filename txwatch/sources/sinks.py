@@ -55,3 +55,13 @@ def write_table(df: DataFrame, path: str, partition_by: list | None = None) -> D
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_alarms(alarms: DataFrame, sink: MessageSink) -> None:
+    """Publish typed alarms (transaction fields plus `anomaly`) as JSON messages."""
+    write_messages(alarm_messages(alarms), sink)
+
+
+def write_message_alarms(alarms: DataFrame, sink: MessageSink, label_col: str = "anomaly") -> None:
+    """Publish alarms in the message shape (user_id first, label under `message`)."""
+    write_messages(message_alarm_messages(alarms, label_col), sink)

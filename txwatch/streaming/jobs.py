@@ -112,6 +112,21 @@ def to_kafka(df: DataFrame, options: dict, checkpoint: str, trigger: dict | None
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DRAIN)).start()
 
 
+def write_alarm_stream(
+    alarms: DataFrame,
+    checkpoint: str,
+    path: str | None = None,
+    kafka_options: dict | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Publish a stream of alarms that carries a JSON `value`: to a topic with
+    `kafka_options` (servers and topic), else as JSON lines in `path`."""
+    if kafka_options is not None:
+        return to_kafka(alarms, kafka_options, checkpoint, trigger)
+    writer = alarms.select("value").writeStream.format("text").option("checkpointLocation", checkpoint)
+    return writer.outputMode("append").trigger(**(trigger or DRAIN)).start(path)
+
+
 def each_batch(
     df: DataFrame,
     handler: Callable[[DataFrame, int], None],
