@@ -142,3 +142,17 @@ def test_monitor_snapshot_equals_batch(spark, tables, tmp_path):
     feed = monitor.activity_feed(bus)
     assert_same(J.latest_snapshot(spark, out), monitor.latest_messages(feed).toPandas())
     assert_same(spark.read.parquet(f"{out}/totals"), monitor.monitor_totals(feed).toPandas())
+
+
+def test_alarm_stream_writes_json_lines(spark, tables, tmp_path):
+    import json
+
+    bus = J.topic_stream(spark, f"{tables['sf0.001']}/bus_records.parquet", topics=("Transactions",))
+    q = J.write_alarm_stream(J.threshold_alarms(bus), str(tmp_path / "ck"), path=str(tmp_path / "out"))
+    J.finish(q)
+    lines = [json.loads(r[0]) for r in spark.read.text(str(tmp_path / "out")).collect()]
+    assert lines and all(list(d)[0] == "user_id" and d["message"] == "Transaction bigger than  100" for d in lines)
+    batch = bus_records(spark, tables["sf0.001"])
+    from txwatch.sources import messages
+
+    assert len(lines) == messages.read_transactions(batch).filter(F.col("transaction_value") > 100).count()
