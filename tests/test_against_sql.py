@@ -1,4 +1,4 @@
-"""Every query that has reference SQL beside its code must agree with it,
+"""Every query that has a DuckDB statement beside its code must agree with it,
 on the smallest scale and on the odd tables (nulls, copies, repeated keys)."""
 
 from __future__ import annotations
