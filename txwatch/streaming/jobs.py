@@ -55,8 +55,10 @@ def topic_stream(
     the topics are read from the broker; otherwise `path` is a folder of
     captured records in the Kafka source's schema."""
     if kafka_options is not None:
-        reader = spark.readStream.format("kafka").options(**kafka_options)
-        reader = reader.option("subscribe", ",".join(topics)).option("startingOffsets", "earliest")
+        reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
+        # Split a few large topic partitions into more tasks for decoding.
+        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+        reader = reader.options(**kafka_options).option("subscribe", ",".join(topics))
         return reader.load()
     reader = spark.readStream.schema(schemas.BUS_RECORD)
     if files_per_trigger:
@@ -254,16 +256,8 @@ def write_latest(out_dir: str, n: int = 5) -> Callable[[DataFrame, int], None]:
     def handler(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         top = batch.orderBy(*monitor.feed_order(ascending=False)).limit(n).select(*monitor.FEED_COLUMNS)
-        merged = top
-        try:
-            earlier = spark.read.parquet(root).filter(F.col("batch_id") < batch_id)
-            newest = earlier.agg(F.max("batch_id")).first()[0]
-            if newest is not None:
-                previous = earlier.filter(F.col("batch_id") == newest).select(*monitor.FEED_COLUMNS)
-                merged = top.unionByName(previous)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
+        previous = _previous_snapshot(spark, root, batch_id)
+        merged = top if previous is None else top.unionByName(previous.select(*monitor.FEED_COLUMNS))
         merged = merged.dropDuplicates(["topic", "partition", "offset"])
         latest = monitor.latest_messages(merged, n)
         latest.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
@@ -277,16 +271,41 @@ def write_latest(out_dir: str, n: int = 5) -> Callable[[DataFrame, int], None]:
         monitor.limit_histogram(snapshot, last_n=None).write.mode("overwrite").parquet(
             f"{out_dir}/limit_histogram"
         )
-        latest.write.mode("overwrite").parquet(f"{out_dir}/latest_messages")
+        snapshot.write.mode("overwrite").parquet(f"{out_dir}/latest_messages")
 
     return handler
 
 
+def _missing(err: Exception) -> bool:
+    text = str(err)
+    return "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
+def _previous_snapshot(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """The snapshot of the batch before `batch_id`. Batch ids of executed
+    batches are consecutive, so that is usually `batch_id - 1`; only when it
+    is missing (the first batch) are all stored snapshots listed."""
+    if batch_id > 0:
+        try:
+            prev = spark.read.parquet(f"{root}/batch_id={batch_id - 1}")
+            prev.schema
+            return prev
+        except Exception as err:
+            if not _missing(err):
+                raise
+    try:
+        earlier = spark.read.parquet(root).filter(F.col("batch_id") < batch_id)
+        newest = earlier.agg(F.max("batch_id")).first()[0]
+    except Exception as err:
+        if not _missing(err):
+            raise
+        return None
+    return None if newest is None else earlier.filter(F.col("batch_id") == newest)
+
+
 def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest stored snapshot of the latest messages."""
-    snaps = spark.read.parquet(f"{out_dir}/snapshots")
-    newest = snaps.select(F.max("batch_id")).scalar()
-    return snaps.filter(F.col("batch_id") == newest).drop("batch_id")
+    """The current latest-messages table of a monitor's output folder."""
+    return spark.read.parquet(f"{out_dir}/latest_messages")
 
 
 def monitor_feed(bus: DataFrame) -> DataFrame:
