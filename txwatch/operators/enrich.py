@@ -14,7 +14,7 @@ from txwatch import schemas
 from txwatch.functions import columns as C
 from txwatch.operators import rules
 from txwatch.operators.sequence import broadcast_if_small
-from txwatch.sources.tables import rule_input, unique_transactions
+from txwatch.sources.tables import rule_input, transaction_counts, unique_transactions
 
 REGISTRY_COLUMNS = ("owner_id", "registry_limit", "home_latitude", "home_longitude")
 
@@ -51,11 +51,11 @@ def away_from_home(events: DataFrame, cards: DataFrame) -> DataFrame:
 
 def unknown_cards(events: DataFrame, cards: DataFrame) -> DataFrame:
     """Card ids seen in transactions but absent from the registry, with their activity."""
-    rows = unique_transactions(events.filter(F.col("card_id").isNotNull()))
+    rows = events.filter(F.col("card_id").isNotNull()).select("card_id", "seq", "event_time")
     side = broadcast_if_small(cards.select("card_id"))
     unknown = rows.join(side, "card_id", "left_anti")
     return unknown.groupBy("card_id").agg(
-        F.count(F.lit(1)).alias("transactions"),
+        F.count_distinct("seq").alias("transactions"),
         F.min("event_time").alias("first_event"),
         F.max("event_time").alias("last_event"),
     )
@@ -70,11 +70,7 @@ def enriched_alarms(alarms: DataFrame, cards: DataFrame) -> DataFrame:
 def user_alarm_summary(events: DataFrame, users: DataFrame, cards: DataFrame, alarms: DataFrame) -> DataFrame:
     """Per registry user: cards held, transactions on those cards and alarms
     raised on them. Counts are aggregated per card before the joins."""
-    tx = (
-        unique_transactions(rule_input(events))
-        .groupBy("card_id")
-        .agg(F.count(F.lit(1)).alias("transactions"))
-    )
+    tx = transaction_counts(rule_input(events), "card_id")
     al = alarms.groupBy("card_id").agg(F.count(F.lit(1)).alias("alarms"))
     per_card = cards.select("card_id", "user_id").join(tx, "card_id", "left").join(al, "card_id", "left")
     per_user = per_card.groupBy("user_id").agg(

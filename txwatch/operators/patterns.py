@@ -21,7 +21,7 @@ PATTERN_COLUMNS = ("seq", "card_id", "user_id", "transaction_value", "event_time
 
 def amount_band(events: DataFrame) -> DataFrame:
     """Each transaction's amount band (null for a null or NaN amount)."""
-    return unique_transactions(events).select(
+    return unique_transactions(events, ["card_id", "transaction_value"]).select(
         "seq", "card_id", "transaction_value", C.amount_band("transaction_value").alias("band")
     )
 

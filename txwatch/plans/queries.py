@@ -127,6 +127,10 @@ def top_cards_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_cards_by_volume(card_events(spark, tables_dir))
 
 
+def card_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.card_velocity(card_events(spark, tables_dir))
+
+
 def approx_active_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_active_cards(card_events(spark, tables_dir))
 

@@ -45,13 +45,23 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(parallelism)
 
 
-def unique_transactions(events: DataFrame) -> DataFrame:
+def unique_transactions(events: DataFrame, columns: list | None = None) -> DataFrame:
     """One row per transaction. Rows that share `seq` are whole-row copies of
     one delivery, so a distinct over the selected columns drops them with a
-    hash aggregate (no sort) and partial aggregation before the shuffle."""
+    hash aggregate (no sort) and partial aggregation before the shuffle.
+    Naming the needed `columns` (with `seq`) prunes the scan and narrows the
+    shuffle to them."""
+    if columns is not None:
+        events = events.select(*dict.fromkeys(["seq", *columns]))
     return events.distinct()
 
 
+def transaction_counts(events: DataFrame, *keys) -> DataFrame:
+    """Transactions per group: distinct `seq` values, so copies count once.
+    Only the keys and `seq` are shuffled."""
+    return events.groupBy(*keys).agg(F.count_distinct("seq").alias("transactions"))
+
+
 def rule_input(events: DataFrame) -> DataFrame:
     """Rows the card rules can use: a card id and an amount that is neither
     null nor NaN. Copies are kept here and dropped by the ordered operators,
