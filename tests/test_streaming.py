@@ -156,3 +156,20 @@ def test_alarm_stream_writes_json_lines(spark, tables, tmp_path):
     from txwatch.sources import messages
 
     assert len(lines) == messages.read_transactions(batch).filter(F.col("transaction_value") > 100).count()
+
+
+def test_constant_limit_buffering_gives_same_breaches(spark, tables, tmp_path):
+    """With limits constant inside each window, buffering only the rows above
+    their own limit finds the same breaches."""
+    events = card_events(spark, tables["sf0.001"]).withColumn("card_limit", F.lit(1000.0))
+    ranges = stage_in_seq_order(events)
+    full = run_replay(
+        spark, ranges, str(tmp_path / "a"), D.windowed_limit_breaches,
+        J.StreamOutput(str(tmp_path / "oa"), str(tmp_path / "ca")),
+    )
+    small = run_replay(
+        spark, ranges, str(tmp_path / "b"), lambda s: D.windowed_limit_breaches(s, constant_limits=True),
+        J.StreamOutput(str(tmp_path / "ob"), str(tmp_path / "cb")),
+    )
+    assert full.count() > 0
+    assert_same(small, full.toPandas())

@@ -230,20 +230,27 @@ def windowed_limit_breaches(
     delay: str = schemas.WATERMARK_DELAY,
     min_count: int = schemas.BREACH_MIN_COUNT,
     dedup: bool = True,
+    constant_limits: bool = False,
 ) -> DataFrame:
     """Limit breaches on a stream: per card and tumbling window, emitted once
     when the watermark passes the window's end (append mode).
 
-    The window buffers its rows as one array in state; copies collapse when
-    `dedup` is on. The governing limit is that of the lowest `order` row."""
+    The governing limit (that of the lowest `order` row) is an aggregate over
+    every row. The window buffers its candidate rows as one array in state;
+    copies collapse when `dedup` is on. By default every row is a candidate.
+    With `constant_limits`, a promise that a card's limit does not change
+    inside a window, only rows above their own limit are buffered, which
+    keeps the state of a busy card's window to its breaching rows."""
     rows = tx.filter(F.col("card_id").isNotNull() & C.usable_amount("transaction_value"))
     rows = stream_watermark(rows, delay)
     record = F.struct(*[F.col(c) for c in dict.fromkeys([order, *columns])])
+    if constant_limits:
+        record = F.when(F.col("transaction_value") > F.col("card_limit"), record)
     collect = F.collect_set(record) if dedup else F.collect_list(record)
-    grouped = rows.groupBy("card_id", F.window("event_time", window).alias("w")).agg(collect.alias("rows"))
-    first = F.array_min(F.transform("rows", lambda r: F.struct(r[order].alias("o"), r["card_limit"].alias("l"))))
-    limited = grouped.withColumn("first_limit", first["l"])
-    breaches = limited.withColumn(
+    grouped = rows.groupBy("card_id", F.window("event_time", window).alias("w")).agg(
+        collect.alias("rows"), F.min_by("card_limit", order).alias("first_limit")
+    )
+    breaches = grouped.withColumn(
         "hits", F.filter("rows", lambda r: r["transaction_value"] > F.col("first_limit"))
     ).filter(F.size("hits") >= min_count)
     out = breaches.select(F.inline("hits"))
