@@ -34,36 +34,51 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith("}"), F.lit(False))
 
 
+def parse_object(text: Column) -> Column:
+    """A one-element array holding the message fields of `text` as a struct,
+    or an empty array when `text` is not one JSON object. The JSON is parsed
+    once: the parser sends anything that is not an object (malformed text,
+    arrays, scalars) to the corrupt-record field, and the element is kept
+    only when that field is empty."""
+    parsed = F.from_json(
+        text, schemas.WIRE_TEXT_CHECKED, {"columnNameOfCorruptRecord": schemas.CORRUPT_FIELD}
+    )
+    closed = F.rtrim(text).endswith("}")
+    return F.filter(F.array(parsed), lambda m: m[schemas.CORRUPT_FIELD].isNull() & closed)
+
+
 def decode(bus: DataFrame) -> DataFrame:
     """Decode message values.
 
     Returns topic, partition, offset, `message_time`, `text` (the value as
     text), `decoded`, the seven transaction fields (numbers coerced, all null
     when not decoded), the alarm fields `anomaly` and `message`, and
-    `has_anomaly` / `has_message` (whether those keys are present)."""
+    `has_anomaly` / `has_message` (whether those keys are present).
+
+    The parsed struct comes out of a generator (`explode_outer`), so later
+    filters on decoded fields stay above the parse instead of being pushed
+    onto the raw text, where they would parse it a second time."""
     out = spread(bus).select(
         "topic", "partition", "offset", F.col("timestamp").alias(MESSAGE_TIME), value_text().alias("text")
     )
-    out = out.withColumn("decoded", is_json_object(F.col("text")))
-    msg = F.when(F.col("decoded"), F.from_json(F.col("text"), schemas.WIRE_TEXT))
-    keys = F.when(F.col("decoded"), F.json_object_keys(F.col("text")))
-    out = out.withColumn("_msg", msg).withColumn("_keys", keys)
+    out = out.select("*", F.explode_outer(parse_object(F.col("text"))).alias("_msg"))
     fields = []
     for name in schemas.WIRE_FIELDS:
         raw = F.col(f"_msg.{name}")
         fields.append((C.as_amount(raw) if name in schemas.NUMERIC_WIRE_FIELDS else raw).alias(name))
+    keys = F.when(F.col("_msg").isNotNull(), F.json_object_keys(F.col("text")))
     return out.select(
         "topic",
         "partition",
         "offset",
         MESSAGE_TIME,
         "text",
-        "decoded",
+        F.col("_msg").isNotNull().alias("decoded"),
         *fields,
         F.col("_msg.anomaly").alias("anomaly"),
         F.col("_msg.message").alias("message"),
-        F.coalesce(F.array_contains("_keys", "anomaly"), F.lit(False)).alias("has_anomaly"),
-        F.coalesce(F.array_contains("_keys", "message"), F.lit(False)).alias("has_message"),
+        F.coalesce(F.array_contains(keys, "anomaly"), F.lit(False)).alias("has_anomaly"),
+        F.coalesce(F.array_contains(keys, "message"), F.lit(False)).alias("has_message"),
     )
 
 
