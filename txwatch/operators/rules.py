@@ -227,7 +227,10 @@ def detect_all(
         r = r.withColumn("breach", breach).withColumn("breaches", F.count_if("breach").over(group))
         return r.withColumn("limit_hit", ~hot & F.col("breach") & (F.col("breaches") >= min_count))
 
-    out = S.ordered_by_key(rows, "card_id", "seq", all_three, lookback=schemas.AVERAGE_SIZE - 1, split=split)
+    staged = S.stage(rows, "card_id", "seq", split)
+    out = S.ordered_by_key(
+        rows, "card_id", "seq", all_three, lookback=schemas.AVERAGE_SIZE - 1, split=split, staged=staged
+    )
     spike = (F.col("rows_held") >= schemas.AVERAGE_MIN_ROWS) & (
         F.col("transaction_value") > F.lit(schemas.AVERAGE_FACTOR) * F.col("moving_avg")
     )
@@ -241,6 +244,26 @@ def detect_all(
     fired = out.filter(F.col("limit_hit") | spike | F.col("moved")).withColumn("anomaly", F.explode(labels))
     alarms = _alarm(fired)
     if split.active and split.hot:
-        hot_events = S.hot_rows(events, "card_id", split)
-        alarms = alarms.unionByName(limit_breaches(hot_events, window, min_count))
+        alarms = alarms.unionByName(_split_limit_breaches(staged.filter(S.is_hot(split)), window, min_count))
     return alarms
+
+
+def _split_limit_breaches(rows: DataFrame, window: str, min_count: int) -> DataFrame:
+    """Limit breaches of split cards from their staged rows, whose (card,
+    window) groups may straddle parts. Each step aggregates per (card, window,
+    part) inside the staged partitioning first, so only one small row per part
+    and window is shuffled; the per-window results join back to the rows by
+    broadcast when a count shows them small."""
+    keys = ["card_id", "window_start"]
+    rows = _with_window(rows, window)
+    partial = rows.groupBy(*keys, S.PART).agg(F.min_by(F.struct("seq", "card_limit"), "seq").alias("_first"))
+    firsts = partial.groupBy(*keys).agg(F.min("_first").alias("_first")).select(
+        *keys, F.col("_first.card_limit").alias("first_limit")
+    )
+    flagged = rows.join(S.broadcast_if_small(firsts), keys).filter(
+        F.col("transaction_value") > F.col("first_limit")
+    )
+    per_part = flagged.groupBy(*keys, S.PART).agg(F.count(F.lit(1)).alias("_n"))
+    qualified = per_part.groupBy(*keys).agg(F.sum("_n").alias("_n")).filter(F.col("_n") >= min_count)
+    hits = flagged.join(S.broadcast_if_small(qualified.select(*keys)), keys, "left_semi")
+    return _alarm(hits, schemas.LIMIT_BREACH)

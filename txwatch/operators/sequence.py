@@ -130,11 +130,6 @@ def is_hot(split: Split) -> Column:
     return F.col(HOT) if split.active else F.lit(False)
 
 
-def hot_rows(df: DataFrame, key: str, split: Split) -> DataFrame:
-    """The rows of `df` whose key is hot, by a semi-join on the hot table."""
-    return df.join(F.broadcast(hot_table(df, key, split)), key, "left_semi")
-
-
 def with_parts(df: DataFrame, key: str | None, order: str, split: Split) -> DataFrame:
     """Attach `_part`: 0 for a cold key, 1.. for the parts of a hot key, and
     `_hot` (whether the row's key is split)."""
@@ -214,6 +209,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
 Compute = Callable[[DataFrame, WindowSpec, list], DataFrame]
 
 
+def stage(
+    df: DataFrame,
+    key: str | None,
+    order: str,
+    split: Split,
+    dedup: bool = True,
+) -> DataFrame:
+    """Partition `df` for `split`, drop copies and number each part's rows in
+    `order` (`_rn`). With hot keys the result is written once as a table
+    bucketed on the partition columns below the shared checkpoint folder:
+    the main pass, the per-part counts, the head rows and the halo all read
+    it, and the bucketed scan keeps the hash partitioning, so none of them
+    shuffles or rescans the input again."""
+    rows = partitioned(df, key, order, split, dedup)
+    pcols = partition_columns(key, split)
+    window = (Window.partitionBy(*pcols) if pcols else Window).orderBy(order)
+    rows = rows.withColumn(RN, F.row_number().over(window))
+    return stable(rows, pcols) if split.active else rows
+
+
 def ordered_by_key(
     df: DataFrame,
     key: str | None,
@@ -223,6 +238,7 @@ def ordered_by_key(
     part_rows: int | None = None,
     dedup: bool = True,
     split: Split | None = None,
+    staged: DataFrame | None = None,
 ) -> DataFrame:
     """Run `compute` over each key's rows in `order`, with hot keys split.
 
@@ -234,14 +250,18 @@ def ordered_by_key(
     `partition_cols` when the finer groups never straddle more than
     `lookback` rows across a part boundary.
 
+    `staged` is the output of `stage` for the same input and split, when the
+    caller reuses it for other work.
+
     Returns the computed rows without the internal columns except `_pos`.
     """
     if split is None:
         split = plan_split(df, key, order, part_rows)
-    rows = partitioned(df, key, order, split, dedup)
+    if staged is None:
+        staged = stage(df, key, order, split, dedup)
+    rows = staged
     pcols = partition_columns(key, split)
     window = (Window.partitionBy(*pcols) if pcols else Window).orderBy(order)
-    rows = rows.withColumn(RN, F.row_number().over(window))
 
     def finish(out: DataFrame) -> DataFrame:
         out = out.drop(*[c for c in INTERNAL if c != POS])
@@ -251,11 +271,6 @@ def ordered_by_key(
     if not split.active:
         return finish(compute(rows.withColumn(POS, F.col(RN).cast("long")), window, list(pcols)))
 
-    # The partitioned rows feed the main pass, the per-part counts, the head
-    # rows and the halo. Each branch's filter would otherwise be pushed below
-    # the exchange and rescan and reshuffle the input; a bucketed table in the
-    # shared folder keeps one shuffle and its partitioning.
-    rows = stable(rows, pcols)
     kcols = [key] if key else []
     hot = F.col(HOT)
     # One row per part of a hot key: its size, the rows before it in the key,
