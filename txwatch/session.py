@@ -48,12 +48,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     without one gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context = None
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+        try:
+            context = spark.sparkContext
+        except Exception:
+            context = None
+        root = context.getCheckpointDir() if context is not None else None
+    if not root and context is not None and context.master.startswith("local"):
         # A single-machine session has no other executors to share with.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="txwatch-"))
-        root = spark.sparkContext.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="txwatch-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

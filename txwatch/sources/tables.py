@@ -39,8 +39,13 @@ def spread(df: DataFrame) -> DataFrame:
     many splits and pass unchanged; streams are left to their source."""
     if df.isStreaming:
         return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's splits.
+        return df
+    if splits >= parallelism:
         return df
     return df.repartition(parallelism)
 
