@@ -173,3 +173,24 @@ def test_constant_limit_buffering_gives_same_breaches(spark, tables, tmp_path):
     )
     assert full.count() > 0
     assert_same(small, full.toPandas())
+
+
+def test_partition_zscore_blocks_carry_across_batches(spark, tables, tmp_path):
+    """Blocks of 30 continue across micro-batches and a restart."""
+    from pathlib import Path
+
+    import txwatch
+    from tests.oracle import duckdb_result
+
+    bus = bus_records(spark, tables["sf0.001"]).filter(F.col("topic") == "Transactions")
+    cuts = bus.agg(F.percentile_approx("offset", [1 / 3, 2 / 3])).first()[0]
+    folder = str(tmp_path / "bus")
+    out = J.StreamOutput(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    bus.filter(F.col("offset") < cuts[0]).write.parquet(folder)
+    bus.filter((F.col("offset") >= cuts[0]) & (F.col("offset") < cuts[1])).write.mode("append").parquet(folder)
+    J.finish(J.to_files(J.zscore_alarms(J.topic_stream(spark, folder, files_per_trigger=1)), out))
+    bus.filter(F.col("offset") >= cuts[1]).write.mode("append").parquet(folder)
+    J.finish(J.to_files(J.zscore_alarms(J.topic_stream(spark, folder, files_per_trigger=1)), out))
+    got = spark.read.parquet(out.path).select(*J.MESSAGE_COLUMNS, "message")
+    sql = (Path(txwatch.__file__).parent / "plans" / "zscore_alarm_stream.sql").read_text()
+    assert_same(got, duckdb_result(sql, tables["sf0.001"]))
