@@ -9,6 +9,7 @@ from tests.oracle import assert_same
 from txwatch import schemas
 from txwatch.operators import monitor, rules
 from txwatch.sources.tables import bus_records, card_events
+from txwatch.streaming import blocks as B
 from txwatch.streaming import detectors as D
 from txwatch.streaming import jobs as J
 
@@ -188,9 +189,42 @@ def test_partition_zscore_blocks_carry_across_batches(spark, tables, tmp_path):
     out = J.StreamOutput(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     bus.filter(F.col("offset") < cuts[0]).write.parquet(folder)
     bus.filter((F.col("offset") >= cuts[0]) & (F.col("offset") < cuts[1])).write.mode("append").parquet(folder)
-    J.finish(J.to_files(J.zscore_alarms(J.topic_stream(spark, folder, files_per_trigger=1)), out))
+    def run():
+        tx = J.decoded_transactions(J.topic_stream(spark, folder, files_per_trigger=1))
+        J.finish(B.start_block_zscore(tx, "partition", "offset", J.MESSAGE_COLUMNS, out.path, out.checkpoint))
+
+    run()
     bus.filter(F.col("offset") >= cuts[1]).write.mode("append").parquet(folder)
-    J.finish(J.to_files(J.zscore_alarms(J.topic_stream(spark, folder, files_per_trigger=1)), out))
-    got = spark.read.parquet(out.path).select(*J.MESSAGE_COLUMNS, "message")
+    run()
+    got = spark.read.parquet(f"{out.path}/alarms").select(*J.MESSAGE_COLUMNS, "message")
     sql = (Path(txwatch.__file__).parent / "plans" / "zscore_alarm_stream.sql").read_text()
     assert_same(got, duckdb_result(sql, tables["sf0.001"]))
+
+
+def test_card_block_zscore_with_batch_operators(spark, tables, tmp_path):
+    """The batch-operator form keyed by card, with redelivered copies, a stop
+    and a restart, equals the per-card batch rule."""
+    from txwatch.operators import blocks
+
+    events = card_events(spark, tables["odd"])
+    ranges = stage_in_seq_order(events)
+    folder = str(tmp_path / "replay")
+    out = J.StreamOutput(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+
+    def run():
+        stream = J.table_stream(spark, folder, schemas.TRANSACTION, files_per_trigger=1)
+        J.finish(
+            B.start_block_zscore(
+                stream, "card_id", "seq", schemas.TRANSACTION_COLUMNS, out.path, out.checkpoint,
+                label_col="anomaly", dedup=True,
+            )
+        )
+
+    for part in ranges[:2]:
+        part.write.mode("append").parquet(folder)
+    run()
+    for part in ranges[2:]:
+        part.write.mode("append").parquet(folder)
+    run()
+    got = spark.read.parquet(f"{out.path}/alarms").select(*schemas.ALARM_COLUMNS)
+    assert_same(got, blocks.zscore_outliers(events, by="card_id").toPandas())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from txwatch import schemas
 from txwatch.session import scratch_path
 from txwatch.sources.tables import table_path
+from txwatch.streaming import blocks as B
 from txwatch.streaming import jobs as J
 
 ALARM_COLUMNS = (*J.MESSAGE_COLUMNS, "anomaly")
@@ -45,10 +46,12 @@ def threshold_alarm_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zscore_alarm_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Block z-score message alarms per topic partition in offset order."""
+    """Block z-score message alarms per topic partition in offset order, with
+    blocks carried across micro-batches by batch operators."""
     out = _output(spark, "zscore-alarms")
-    J.finish(J.to_files(J.zscore_alarms(_bus(spark, tables_dir, (schemas.TRANSACTIONS_TOPIC,))), out))
-    return spark.read.parquet(out.path).select(*MESSAGE_ALARM_COLUMNS)
+    tx = J.decoded_transactions(_bus(spark, tables_dir, (schemas.TRANSACTIONS_TOPIC,)))
+    J.finish(B.start_block_zscore(tx, "partition", "offset", J.MESSAGE_COLUMNS, out.path, out.checkpoint))
+    return spark.read.parquet(f"{out.path}/alarms").select(*MESSAGE_ALARM_COLUMNS)
 
 
 def land_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -190,15 +190,6 @@ def undecodable(bus: DataFrame) -> DataFrame:
     return d.select("partition", "offset", F.col("text").alias("value"))
 
 
-def zscore_alarms(bus: DataFrame) -> DataFrame:
-    """Block z-score message alarms over each topic partition in offset order."""
-    tx = decoded_transactions(bus)
-    alarms = D.block_zscore(
-        tx, "partition", order=("partition", "offset"), columns=MESSAGE_COLUMNS, label_col="message", dedup=False
-    )
-    return message_alarm_json(alarms)
-
-
 def landed_transactions(bus: DataFrame) -> DataFrame:
     """Typed transaction rows for the landed table, with the UTC event date
     used to partition it."""
