@@ -8,8 +8,9 @@
   last coordinates. One stateful function evaluates both rules, since a query
   may carry only one such operator.
 * Block z-score: keyed state holding the running count, mean and sum of
-  squared deviations (Welford) of the current block of 30, dropped after the
-  block's 30th row.
+  squared deviations of the current block of 30, reset after the block's
+  30th row; a batch's rows get expanding block statistics merged with the
+  carried ones (Chan's parallel update).
 
 Inside a state function the rows of a micro-batch arrive in chunks in no
 particular order, so they are concatenated and sorted by the order columns;
@@ -199,19 +200,32 @@ def block_zscore(
             pdf = pdf.reset_index(drop=True)
         if pdf.empty:
             return
-        values = pdf["transaction_value"].astype("float64").to_numpy()
-        flags = np.zeros(len(values), dtype=bool)
-        for i, x in enumerate(values):
-            if n >= block:
-                n, mean, m2 = 0, 0.0, 0.0
-            n += 1
-            delta = x - mean
-            mean += delta / n
-            m2 += delta * (x - mean)
-            std = (m2 / n) ** 0.5 if m2 > 0 else 0.0
-            flags[i] = n > min_row and std > 0 and abs(x - mean) > k * std
+        values = pdf["transaction_value"].astype("float64")
         if n >= block:
             n, mean, m2 = 0, 0.0, 0.0
+        # Position of each row in its block: the carried rows come first.
+        pos = n + np.arange(1, len(values) + 1)
+        blk = (pos - 1) // block
+        grouped = values.groupby(blk)
+        c = grouped.cumcount().to_numpy() + 1
+        a = grouped.expanding().mean().to_numpy()
+        v = grouped.expanding().var(ddof=0).to_numpy()
+        # Rows of the continuing block merge the carried figures (Chan's update).
+        n0 = np.where(blk == 0, n, 0)
+        m0 = np.where(blk == 0, mean, 0.0)
+        q0 = np.where(blk == 0, m2, 0.0)
+        held = n0 + c
+        run_mean = (n0 * m0 + c * a) / held
+        run_m2 = q0 + c * v + (a - m0) ** 2 * n0 * c / held
+        std = np.sqrt(np.maximum(run_m2, 0.0) / held)
+        row = (pos - 1) % block + 1
+        x = values.to_numpy()
+        flags = (row > min_row) & (std > 0) & (np.abs(x - run_mean) > k * std)
+        last_row = int(row[-1])
+        if last_row == block:
+            n, mean, m2 = 0, 0.0, 0.0
+        else:
+            n, mean, m2 = last_row, float(run_mean[-1]), float(run_m2[-1])
         new_last = int(pdf[last].iloc[-1]) if dedup else last_order
         state.update((new_last, int(n), float(mean), float(m2)))
         if flags.any():
