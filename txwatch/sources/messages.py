@@ -29,11 +29,6 @@ def value_text(col: str = "value") -> Column:
     return F.col(col).cast("string")
 
 
-def is_json_object(text: Column) -> Column:
-    """True when `text` is one JSON object: its outer keys parse and it is closed."""
-    return F.coalesce(F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith("}"), F.lit(False))
-
-
 def parse_object(text: Column) -> Column:
     """A one-element array holding the message fields of `text` as a struct,
     or an empty array when `text` is not one JSON object. The JSON is parsed
