@@ -228,3 +228,17 @@ def test_card_block_zscore_with_batch_operators(spark, tables, tmp_path):
     run()
     got = spark.read.parquet(f"{out.path}/alarms").select(*schemas.ALARM_COLUMNS)
     assert_same(got, blocks.zscore_outliers(events, by="card_id").toPandas())
+
+
+def test_stream_static_registry_join(spark, tables, tmp_path):
+    from txwatch.operators import enrich
+    from txwatch.sources import registry
+
+    folder = tables["sf0.001"]
+    cards = registry.flatten_registry(registry.read_registry(spark, f"{folder}/card_holders.parquet"))
+    stream = J.table_stream(spark, f"{folder}/card_events.parquet", schemas.TRANSACTION)
+    out = J.StreamOutput(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    J.finish(J.to_files(enrich.attach_registry(stream, cards), out))
+    got = spark.read.parquet(out.path).select(*schemas.TRANSACTION_COLUMNS, *enrich.REGISTRY_COLUMNS).distinct()
+    want = enrich.enrich_transactions(card_events(spark, folder), cards)
+    assert_same(got, want.toPandas())

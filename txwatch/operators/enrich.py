@@ -35,6 +35,13 @@ def _attach(rows: DataFrame, cards: DataFrame, how: str) -> DataFrame:
     return rows.join(side, "card_id", how)
 
 
+def attach_registry(rows: DataFrame, cards: DataFrame) -> DataFrame:
+    """Attach owner, registry limit and home to each row, keeping rows of
+    unknown cards with nulls. Works on a stream (a stream-static join with
+    the registry broadcast when small) as well as on a table."""
+    return _attach(rows, cards, "left")
+
+
 def enrich_transactions(events: DataFrame, cards: DataFrame) -> DataFrame:
     """Each transaction with its registry owner, current limit and home;
     unknown cards (and null card ids) keep nulls."""
