@@ -233,3 +233,12 @@ def test_payload_time_source(spark):
     import datetime as dt
 
     assert r["event_time"] == dt.datetime(2026, 3, 2, 0, 0, 3, 500000)
+
+
+def test_feed_from_two_topics_equals_feed_from_capture(spark, tables):
+    from tests.oracle import assert_same
+
+    capture = bus_records(spark, tables["sf0.001"])
+    tx = capture.filter(F.col("topic") == "Transactions")
+    al = capture.filter(F.col("topic") == "Alarm")
+    assert_same(monitor.merge_feed(tx, al), monitor.activity_feed(capture).toPandas())

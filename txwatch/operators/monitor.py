@@ -57,6 +57,15 @@ def activity_feed(bus: DataFrame) -> DataFrame:
     )
 
 
+def merge_feed(transactions: DataFrame, alarms: DataFrame) -> DataFrame:
+    """The activity feed from the two topics read separately (for example two
+    streams): each side is decoded and tagged with its topic, then the bag
+    union keeps every message of both."""
+    tx = activity_feed(transactions.withColumn("topic", F.lit(schemas.TRANSACTIONS_TOPIC)))
+    al = activity_feed(alarms.withColumn("topic", F.lit(schemas.ALARM_TOPIC)))
+    return tx.unionByName(al, allowMissingColumns=True)
+
+
 def activity_counts(feed: DataFrame) -> DataFrame:
     """Transaction messages (flagged or not) and alarm messages."""
     return feed.agg(
