@@ -16,7 +16,7 @@ from txwatch.llm.staging import small_or_shuffled, staged
 WORDS = 5
 PERCENT = 75
 SKETCH_BITS = 20
-PARTS = 64
+PARITY_WORDS = 8
 HASH_BITS = 48
 
 
@@ -45,71 +45,80 @@ def frequency_sketch(docs: DataFrame, width: int = WORDS) -> np.ndarray:
     return parts.map(lambda row: np.frombuffer(row.counts, np.int64)).treeReduce(np.add)
 
 
+def lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    """An Arrow column with one list of whole numbers per array."""
+    offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int64), *arrays])))
+
+
 def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """One row per document: set size, 128-bit set digest, sizes of the set's hash
-    ranges, and its prefix: the rarest shingles, at least one of which any
+    """One row per document: set size, 128-bit set digest, parity of the number of
+    shingles in each of 512 hash ranges, and its prefix: the rarest shingles, at least one of which any
     document that is similar enough must have in its own prefix."""
     rarity = docs.sparkSession.sparkContext.broadcast(frequency_sketch(docs, width))
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, first, second, parts, prefixes = [], [], [], [], []
+            n, first, second, parity, prefixes = [], [], [], [], []
             for words in text.word_lists(batch.column(1)):
                 s = shingle_set(words, width)
                 n.append(len(s))
                 first.append(int(s.sum(dtype=np.uint64).view(np.int64)))
                 second.append(int(text.mix(s).sum(dtype=np.uint64).view(np.int64)))
-                parts.append(np.bincount((s & np.uint64(PARTS - 1)).astype(np.int64), minlength=PARTS))
+                ones = np.bincount((s & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS)
+                parity.append(np.packbits((ones & 1).astype(bool)).view(np.int64))
                 keep = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
                 counts = rarity.value[(s >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
                 rare = s[np.argsort(counts, kind="stable")[:keep]]
                 prefixes.append((rare >> np.uint64(64 - HASH_BITS)).astype(np.int64))
-            lists = lambda arrays, kind: pa.ListArray.from_arrays(
-                np.cumsum([0, *map(len, arrays)]).astype(np.int32),
-                pa.array(np.concatenate([np.zeros(0, np.int64), *arrays]).astype(kind)),
-            )
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(n, pa.int32()),
                     pa.array(first, pa.int64()),
                     pa.array(second, pa.int64()),
-                    lists(parts, np.int32),
-                    lists(prefixes, np.int64),
+                    lists(parity),
+                    lists(prefixes),
                 ],
-                ["doc_id", "n", "digest_a", "digest_b", "parts", "prefix"],
+                ["doc_id", "n", "digest_a", "digest_b", "parity", "prefix"],
             )
 
-    schema = "doc_id long, n int, digest_a long, digest_b long, parts array<int>, prefix array<long>"
+    schema = "doc_id long, n int, digest_a long, digest_b long, parity array<long>, prefix array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
 
 
-def _needed(percent: int) -> Column:
-    """Smallest intersection that reaches the similarity, from both set sizes."""
-    return F.ceil(percent * (F.col("a_n") + F.col("b_n")) / (100 + percent))
+def _may_match(percent: int) -> Column:
+    """Whether two sets may be similar enough, given their sizes and the positions of a
+    shingle that is to be the first of their prefixes' common ones.
 
+    Length: the larger set is not too large for the smaller. Positional: what comes
+    before the shingle is missing from the other set, so it must be within what the
+    sizes allow.
+    """
+    needed = F.ceil(percent * (F.col("a_n") + F.col("b_n")) / (100 + percent))
+    return (
+        (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
+        & (F.col("a_at") <= F.col("a_n") - needed)
+        & (F.col("b_at") <= F.col("b_n") - needed)
+    )
 
-def _may_match(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs (a, b and the sizes and positions of one common prefix
-    shingle per row) that pass the length, positional and suffix filters, once each.
 
-    Positional: up to the last common prefix shingle two sets share no more than
-    the earlier position allows, and after it no more than the shorter rest.
-    Suffix: within each hash range they share at most the smaller count.
-    """
-    pairs = (
-        pairs.where(100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-        .groupBy("a", "b", "a_n", "b_n")
-        .agg(F.max("a_at").alias("a_at"), F.max("b_at").alias("b_at"))
-        .where(
-            F.least("a_at", "b_at") + F.least(F.col("a_n") - F.col("a_at"), F.col("b_n") - F.col("b_at"))
-            >= _needed(percent)
-        )
+def _near_parity(percent: int) -> Column:
+    """Suffix filter: each shingle that only one of two sets has flips one bit of their
+    parities' difference, so more flips than the similarity allows rule the pair out."""
+    flips = sum(
+        (F.bit_count(F.col("a_parity")[i].bitwiseXOR(F.col("b_parity")[i])) for i in range(PARITY_WORDS)), F.lit(0)
     )
+    return flips * (100 + percent) <= (100 - percent) * (F.col("a_n") + F.col("b_n"))
+
+
+def _star(members: DataFrame, hubs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each shingle's hub (a) with its other members (b) that pass the filters."""
+    pairs = members.withColumnsRenamed({"doc": "b", "n": "b_n", "at": "b_at"}).join(hubs, "gram")
+    pairs = pairs.where(_may_match(percent)).select("a", "b", "a_n", "b_n").distinct()
     for side in ("a", "b"):
-        pairs = pairs.join(sizes.select(F.col("doc_id").alias(side), F.col("parts").alias(f"{side}_parts")), side)
-    overlap = F.aggregate(F.zip_with("a_parts", "b_parts", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    return pairs.where(overlap >= _needed(percent)).select("a", "b")
+        pairs = pairs.join(signed.select(F.col("doc_id").alias(side), F.col("parity").alias(f"{side}_parity")), side)
+    return pairs.where(_near_parity(percent)).select("a", "b")
 
 
 def _verify(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -133,6 +142,24 @@ def _verify(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
     return staged(joined.select("a", "b", "a_text", "b_text").mapInArrow(check, "a long, b long"), "verified")
 
 
+def _between_groups(grams: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows of the prefix shingles that documents of several groups share, with each
+    document's group and `main`, the group that has most of the shingle's documents."""
+    found = connected_components(links).withColumnRenamed("node", "doc")
+    placed = grams.join(found, "doc", "left").select(
+        "gram", "doc", "n", "at", F.coalesce("component", "doc").alias("component")
+    )
+    main = (
+        placed.groupBy("gram", "component")
+        .count()
+        .groupBy("gram")
+        .agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("groups"))
+        .where("groups > 1")
+        .select("gram", F.col("most.component").alias("main"))
+    )
+    return staged(placed.join(main, "gram"), "between")
+
+
 def similar_groups(docs: DataFrame, width: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Group documents whose sets of `width`-word shingles have a Jaccard similarity
     of `percent` / 100 or more, directly or through others.
@@ -143,9 +170,11 @@ def similar_groups(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     gives an empty table.
 
     Documents with equal sets join through one representative. Among those, a
-    prefix shingle first proposes pairs with its smallest document only, which is
-    linear in the size of any group; then pairs across the groups found so far are
-    proposed, so that no link is missed and pairs within a group are never listed.
+    prefix shingle first proposes pairs with its smallest document only, then pairs
+    of the documents outside its largest group with one member of that group. Both
+    are linear in the size of any group. Last, all pairs across the groups found so
+    far are proposed, so that no link is missed and pairs within a group are never
+    listed.
     """
     signed = staged(signatures(docs, width, percent), "signatures")
     digest = ["n", "digest_a", "digest_b"]
@@ -159,33 +188,29 @@ def similar_groups(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     )
     grams = staged(grams.join(shared, "gram"), "grams")
 
-    head = grams.where("doc = a").select("gram", F.col("n").alias("a_n"), F.col("at").alias("a_at"))
-    star = grams.where("doc > a").withColumnsRenamed({"doc": "b", "n": "b_n", "at": "b_at"}).join(head, "gram")
-    links = _verify(_may_match(star, signed, percent), docs, width, percent)
-    found = connected_components(links)
+    hubs = grams.where("doc = a").select("gram", "a", F.col("n").alias("a_n"), F.col("at").alias("a_at"))
+    links = _verify(_star(grams.where("doc > a").drop("a"), hubs, signed, percent), docs, width, percent)
 
-    placed = grams.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
-        "component", F.coalesce("component", "doc")
-    )
-    main = (
-        placed.groupBy("gram", "component")
-        .count()
+    between = _between_groups(grams, links)
+    hubs = (
+        between.where("component = main")
         .groupBy("gram")
-        .agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
-        .where("components > 1")
-        .select("gram", "main.component")
-    )
-    mixed = staged(
-        placed.drop("a").join(main.withColumnRenamed("component", "main"), "gram"), "mixed"
+        .agg(F.min(F.struct(F.xxhash64("gram", "doc"), "doc", "n", "at")).alias("hub"))
+        .select("gram", F.col("hub.doc").alias("a"), F.col("hub.n").alias("a_n"), F.col("hub.at").alias("a_at"))
     )
-    ours = mixed.where("component <> main").withColumnsRenamed({"doc": "x", "n": "x_n", "at": "x_at", "component": "own"})
-    across = ours.join(mixed.drop("main"), "gram").where("own <> component and (component = main or x < doc)")
-    first = F.col("x") < F.col("doc")
-    across = across.select(
-        *(F.when(first, F.col(f"x{c}")).otherwise(F.col(o)).alias(f"a{c}") for c, o in (("", "doc"), ("_n", "n"), ("_at", "at"))),
-        *(F.when(first, F.col(o)).otherwise(F.col(f"x{c}")).alias(f"b{c}") for c, o in (("", "doc"), ("_n", "n"), ("_at", "at"))),
+    outside = between.where("component <> main").drop("component", "main")
+    links = links.union(_verify(_star(outside, hubs, signed, percent), docs, width, percent))
+
+    between = _between_groups(grams, links).join(signed.select(F.col("doc_id").alias("doc"), "parity"), "doc")
+    a, b = ({"doc": x, "n": f"{x}_n", "at": f"{x}_at", "parity": f"{x}_parity", "component": f"{x}_group"} for x in "ab")
+    across = (
+        between.where("component <> main")
+        .withColumnsRenamed(a)
+        .join(between.drop("main").withColumnsRenamed(b), "gram")
+        .where("a_group <> b_group and (b_group = main or a < b)")
+        .where(_may_match(percent) & _near_parity(percent))
     )
-    links = links.union(_verify(_may_match(across, signed, percent), docs, width, percent))
+    links = links.union(_verify(across.select("a", "b").distinct(), docs, width, percent))
     found = connected_components(links)
 
     groups = (

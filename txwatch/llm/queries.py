@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txwatch.llm.jaccard_join import similar_groups
+from txwatch.llm.toxicity import toxicity_scores
 from txwatch.sources.tables import table_path
 
 
@@ -15,3 +17,10 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with a similar set of five-word shingles."""
     return similar_groups(table(spark, tables_dir, "documents"))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents is held out of learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scores = toxicity_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
