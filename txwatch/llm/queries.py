@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.llm.jaccard_join import similar_groups
+from txwatch.llm.lattice_lm import score_texts
+from txwatch.llm.subwords import encode_and_decode
 from txwatch.llm.toxicity import toxicity_scores
 from txwatch.sources.tables import table_path
 
@@ -14,6 +18,11 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def ngram_jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with a similar set of five-word shingles."""
     return similar_groups(table(spark, tables_dir, "documents"))
@@ -24,3 +33,15 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     scores = toxicity_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def subword_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, decoded again to check them."""
+    return encode_and_decode(table(spark, tables_dir, "documents"), piece_model())
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of the documents is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = score_texts(table(spark, tables_dir, "documents"), ~held_out, piece_model())
+    return scores.withColumn("held_out", held_out)

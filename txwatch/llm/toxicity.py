@@ -22,7 +22,7 @@ STEM_BYTES = 6
 MARKERS = 60
 LABELLED_ROWS = 50_000
 VOTE_DENSITY = 0.002
-LABEL_ODDS = 100.0
+LABEL_ODDS = 3000.0
 LETTERS = np.ones(256, bool)
 LETTERS[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 
