@@ -7,8 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txwatch.llm.contamination import contamination
 from txwatch.llm.jaccard_join import similar_groups
 from txwatch.llm.lattice_lm import score_texts
+from txwatch.llm.licenses import known_licenses, license_matches
+from txwatch.llm.repeats import remove_repeats
+from txwatch.llm.resampling import resample
 from txwatch.llm.subwords import encode_and_decode
 from txwatch.llm.toxicity import toxicity_scores
 from txwatch.sources.tables import table_path
@@ -45,3 +49,25 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scores = score_texts(table(spark, tables_dir, "documents"), ~held_out, piece_model())
     return scores.withColumn("held_out", held_out)
+
+
+def quality_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four fifths of the documents, drawn to resemble those labelled as good."""
+    good = table(spark, tables_dir, "labels").where("quality = 1")
+    return resample(table(spark, tables_dir, "documents"), good)
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that documents are, or state in a line."""
+    return license_matches(table(spark, tables_dir, "documents"), known_licenses(spark))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that repeat ten consecutive words of a benchmark item."""
+    return contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier ones."""
+    kept = remove_repeats(table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
