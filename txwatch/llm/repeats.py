@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwatch.llm import text
@@ -16,6 +16,8 @@ from txwatch.llm.suffix_array import common_prefix, suffix_array
 LENGTH = 50
 GRAM = 16
 SHARD_BYTES = 1 << 20
+RUN_BITS = 8  # a run is packed as its first start, shifted by this, and its length
+LONGEST_RUN = (1 << RUN_BITS) - 1
 _HASH_SHIFT = np.uint64(16)
 
 
@@ -53,7 +55,11 @@ def shard_keys(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
     starts = np.flatnonzero(begins)
     stops = valid.copy()
     stops[:-1] &= ~valid[1:] | (keys[1:] != keys[:-1])
-    return starts, np.flatnonzero(stops) + 1 - starts, keys[starts]
+    n = np.flatnonzero(stops) + 1 - starts
+    parts = -(-n // LONGEST_RUN)
+    done = LONGEST_RUN * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+    starts = np.repeat(starts, parts) + done
+    return starts, np.minimum(np.repeat(n, parts) - done, LONGEST_RUN), keys[starts]
 
 
 def _runs(docs: DataFrame, length: int) -> DataFrame:
@@ -63,10 +69,11 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
             for first, data, offsets in text.pieces(batch.column(1)):
                 starts, n, keys = shard_keys(data, offsets, length)
                 owner = np.searchsorted(offsets, starts, "right") - 1
-                columns = [keys.view(np.int64), ids[first + owner], (starts - offsets[owner]).astype(np.int32), n.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc_id", "at", "n"])
+                run = (starts - offsets[owner]) << RUN_BITS | n
+                columns = [keys.view(np.int64), ids[first + owner], run]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc_id", "run"])
 
-    return docs.mapInArrow(cut, "key long, doc_id long, at int, n int")
+    return docs.mapInArrow(cut, "key long, doc_id long, run long")
 
 
 def _ragged(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,34 +88,33 @@ def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def _passages(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
-    """The bytes of each run that may repeat, with where they occur; equal passages of a
-    batch travel once."""
+    """The bytes of each run that may repeat, with the places where they occur (pairs of
+    document and start, 8 bytes each); equal passages of a batch travel once."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs, ids = batch.column(2), batch.column(0).to_numpy(zero_copy_only=False)
             bounds = np.append(0, np.cumsum([len(r) for r in runs]))
             flat = runs.flatten()
-            at, n, keys = (flat.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+            run, keys = (flat.field(k).to_numpy(zero_copy_only=False) for k in range(2))
+            at, n = run >> RUN_BITS, run & LONGEST_RUN
             for first, data, offsets in text.pieces(batch.column(1)):
                 a, b = bounds[first], bounds[first + len(offsets) - 1]
                 owner = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds[first : first + len(offsets)]))
-                starts, sizes = offsets[owner] + at[a:b], n[a:b].astype(np.int64) + length - 1
+                starts, sizes = offsets[owner] + at[a:b], n[a:b] + length - 1
                 hashes = text.span_hashes(data, starts, starts + sizes)
                 order = np.argsort(hashes, kind="stable")
                 heads = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1])) if b > a else order
                 one = order[heads]
                 places = np.append(heads, len(order)).astype(np.int32)
-                docs_at = pa.ListArray.from_arrays(places, pa.array(ids[first + owner[order]]))
-                starts_at = pa.ListArray.from_arrays(places, pa.array(at[a:b][order].astype(np.int32)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[a:b][one]), _binary(*_ragged(data, starts[one], sizes[one])), docs_at, starts_at],
-                    ["key", "passage", "docs", "starts"],
-                )
-
-    runs = shared.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n", "key")).alias("runs"))
+                where = np.column_stack([ids[first + owner[order]], at[a:b][order]]).astype("<i8").view(np.uint8).ravel()
+                passages = _binary(*_ragged(data, starts[one], sizes[one]))
+                columns = [pa.array(keys[a:b][one]), passages, _binary(where, 16 * places)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "passage", "places"])
+
+    runs = shared.groupBy("doc_id").agg(F.collect_list(F.struct("run", "key")).alias("runs"))
     rows = docs.join(runs, "doc_id").select("doc_id", "text", "runs")
-    return rows.mapInArrow(cut, "key long, passage binary, docs array<long>, starts array<int>")
+    return rows.mapInArrow(cut, "key long, passage binary, places binary")
 
 
 def repeated_spans(
@@ -166,14 +172,11 @@ def _compare(passages: DataFrame, length: int) -> DataFrame:
 
         def flush(rows: pa.Table) -> pa.RecordBatch:
             rows = rows.combine_chunks().to_batches()[0]
-            _, offsets, data = rows.column("passage").buffers()
-            first = rows.column("passage").offset
-            offsets = np.frombuffer(offsets, np.int32)[first : first + len(rows) + 1].astype(np.int64)
-            data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
-            counts = np.diff(rows.column("docs").offsets.to_numpy())
-            lists = (rows.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("docs", "starts"))
+            data, offsets = text.text_bytes(rows.column("passage"))
+            where, ends = text.text_bytes(rows.column("places"))
+            ids, starts = np.frombuffer(where.tobytes(), "<i8").reshape(-1, 2).T
             keys = rows.column("key").to_numpy(zero_copy_only=False)
-            found = repeated_spans(keys, data, offsets - offsets[0], counts, *lists, length)
+            found = repeated_spans(keys, data, offsets, np.diff(ends) // 16, ids, starts, length)
             return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in found], ["doc_id", "start", "end"])
 
         size = 0
@@ -222,14 +225,27 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     empty; texts shorter than `length` stay whole; repetition within one document is kept.
     An empty table gives an empty table.
 
-    Strings are dealt to shards by a key that depends on their own bytes. Only passages
-    whose key several documents have are cut out and compared, shard by shard.
+    Of equal texts only the first is compared with others. Strings are dealt to shards by
+    a key that depends on their own bytes. Only passages whose key several documents have
+    are cut out and compared, shard by shard.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    runs = _runs(docs, length).repartition("key")
-    several = runs.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    spans = _compare(_passages(docs, runs.join(several, "key", "left_semi"), length), length)
-    removed = staged(_merged(spans), "removed")
+    same = docs.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("doc_id").alias("low"), F.count("*").alias("n"))
+    same = docs.select("doc_id", F.sha2("text", 256).alias("digest")).join(same.where("n > 1"), "digest")
+    copies = staged(same.where("doc_id > low").select("doc_id"), "copies")
+    texts = docs.join(small_or_shuffled(copies), "doc_id", "left_anti")
+    key = Window.partitionBy("key")
+    shared = (
+        _runs(texts, length)
+        .select("*", F.min("doc_id").over(key).alias("low"), F.max("doc_id").over(key).alias("high"))
+        .where("low < high")
+        .select("doc_id", "run", "key")
+    )
+    spans = _compare(_passages(texts, shared, length), length)
+    size = F.octet_length("text").cast("long")
+    whole = docs.join(small_or_shuffled(copies), "doc_id", "left_semi").where(size >= length)
+    whole = whole.select("doc_id", F.array(F.lit(0).cast("long")).alias("starts"), F.array(size).alias("ends"))
+    removed = staged(_merged(spans).union(whole), "removed")
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
