@@ -11,6 +11,7 @@ from txwatch.llm.contamination import contamination
 from txwatch.llm.jaccard_join import similar_groups
 from txwatch.llm.lattice_lm import score_texts
 from txwatch.llm.licenses import known_licenses, license_matches
+from txwatch.llm.near_vectors import near_duplicate_vectors
 from txwatch.llm.repeats import remove_repeats
 from txwatch.llm.resampling import resample
 from txwatch.llm.subwords import encode_and_decode
@@ -71,3 +72,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings of earlier ones."""
     kept = remove_repeats(table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return near_duplicate_vectors(table(spark, tables_dir, "embeddings"))

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txwatch.llm import text
 from txwatch.llm.staging import small_or_shuffled, staged
@@ -216,12 +217,13 @@ def _merged(spans: DataFrame) -> DataFrame:
     return lists.mapInArrow(merge, "doc_id long, starts array<long>, ends array<long>")
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte that a `length`-byte string covers which also starts in a
     document with a smaller doc_id. Strings are judged on the texts as given.
 
-    Takes doc_id and text; other columns are ignored. Returns doc_id, n_bytes, n_removed,
-    n_spans (maximal removed runs) and kept, the remaining UTF-8 bytes. A null text is
+    Takes doc_id and text; the columns named in `carry` come back as the fields of
+    `carried`, others are ignored. Returns doc_id, n_bytes, n_removed, n_spans (maximal
+    removed runs) and kept, the remaining UTF-8 bytes. A null text is
     empty; texts shorter than `length` stay whole; repetition within one document is kept.
     An empty table gives an empty table.
 
@@ -229,7 +231,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     a key that depends on their own bytes. Only passages whose key several documents have
     are cut out and compared, shard by shard.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    fields = F.struct(*carry) if carry else F.struct(F.lit(None).cast("int").alias("none"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", fields.alias("carried"))
+    docs = rows.drop("carried")
     same = docs.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("doc_id").alias("low"), F.count("*").alias("n"))
     same = docs.select("doc_id", F.sha2("text", 256).alias("digest")).join(same.where("n > 1"), "digest")
     copies = staged(same.where("doc_id > low").select("doc_id"), "copies")
@@ -258,8 +262,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     rows.append((len(own), sum(ends) - sum(starts), len(starts), b"".join(left)))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "carried"]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, batch.column(4)], names)
 
-    return docs.join(small_or_shuffled(removed), "doc_id", "left").select("doc_id", "text", "starts", "ends").mapInArrow(
-        keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
+    schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    rows = rows.join(small_or_shuffled(removed), "doc_id", "left").select("doc_id", "text", "starts", "ends", "carried")
+    found = rows.mapInArrow(keep, schema.add(rows.schema["carried"]))
+    return found if carry else found.drop("carried")
