@@ -15,7 +15,7 @@ from txwatch.llm.staging import small_or_shuffled, staged
 
 WORDS = 5
 PERCENT = 75
-SKETCH_BITS = 20
+SKETCH_BITS = 18
 PARITY_WORDS = 8
 HASH_BITS = 48
 
