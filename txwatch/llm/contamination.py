@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txwatch.llm.staging import small_or_shuffled, staged
+from txwatch.llm.staging import small_or_shuffled, staged, tidy
 
 WINDOW = 10
 SLACK = 3
@@ -75,6 +75,7 @@ def phrase_matches(index: DataFrame, windows: DataFrame, slack: int = SLACK) ->
     )
 
 
+@tidy
 def contamination(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW, slack: int = SLACK) -> DataFrame:
     """Which documents repeat `length` consecutive words of a benchmark item.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txwatch.llm import text
 from txwatch.llm.components import connected_components
-from txwatch.llm.staging import small_or_shuffled, staged
+from txwatch.llm.staging import small_or_shuffled, staged, tidy
 
 WORDS = 5
 PERCENT = 75
@@ -160,6 +160,7 @@ def _between_groups(grams: DataFrame, links: DataFrame) -> DataFrame:
     return staged(placed.join(main, "gram"), "between")
 
 
+@tidy
 def similar_groups(docs: DataFrame, width: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Group documents whose sets of `width`-word shingles have a Jaccard similarity
     of `percent` / 100 or more, directly or through others.

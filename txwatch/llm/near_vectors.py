@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.llm.components import connected_components
-from txwatch.llm.staging import staged
+from txwatch.llm.staging import staged, tidy
 
 COSINE = 0.9
 SAMPLE_ROWS = 20_000  # vectors that the cell centres are fitted on
@@ -180,6 +180,7 @@ def _search_cell(cell: pa.Table, cosine: float) -> pa.Table:
     return pa.table(columns, ["a", "b", "links"])
 
 
+@tidy
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """Link vectors whose cosine, in double precision, is `cosine` or more.
 

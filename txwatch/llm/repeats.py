@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txwatch.llm import text
-from txwatch.llm.staging import small_or_shuffled, staged
+from txwatch.llm.staging import small_or_shuffled, staged, tidy
 from txwatch.llm.suffix_array import common_prefix, suffix_array
 
 LENGTH = 50
@@ -217,6 +217,28 @@ def _merged(spans: DataFrame) -> DataFrame:
     return lists.mapInArrow(merge, "doc_id long, starts array<long>, ends array<long>")
 
 
+@tidy
+def removed_runs(docs: DataFrame, length: int) -> DataFrame:
+    """doc_id and the sorted starts and ends of the runs of bytes to remove from it, for
+    documents that have any; `docs` has doc_id and text."""
+    same = docs.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("doc_id").alias("low"), F.count("*").alias("n"))
+    same = docs.select("doc_id", F.sha2("text", 256).alias("digest")).join(same.where("n > 1"), "digest")
+    copies = staged(same.where("doc_id > low").select("doc_id"), "copies")
+    texts = docs.join(small_or_shuffled(copies), "doc_id", "left_anti")
+    key = Window.partitionBy("key")
+    shared = (
+        _runs(texts, length)
+        .select("*", F.min("doc_id").over(key).alias("low"), F.max("doc_id").over(key).alias("high"))
+        .where("low < high")
+        .select("doc_id", "run", "key")
+    )
+    spans = _compare(_passages(texts, shared, length), length)
+    size = F.octet_length("text").cast("long")
+    whole = docs.join(small_or_shuffled(copies), "doc_id", "left_semi").where(size >= length)
+    whole = whole.select("doc_id", F.array(F.lit(0).cast("long")).alias("starts"), F.array(size).alias("ends"))
+    return _merged(spans).union(whole)
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte that a `length`-byte string covers which also starts in a
     document with a smaller doc_id. Strings are judged on the texts as given.
@@ -234,22 +256,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
     fields = F.struct(*carry) if carry else F.struct(F.lit(None).cast("int").alias("none"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", fields.alias("carried"))
     docs = rows.drop("carried")
-    same = docs.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("doc_id").alias("low"), F.count("*").alias("n"))
-    same = docs.select("doc_id", F.sha2("text", 256).alias("digest")).join(same.where("n > 1"), "digest")
-    copies = staged(same.where("doc_id > low").select("doc_id"), "copies")
-    texts = docs.join(small_or_shuffled(copies), "doc_id", "left_anti")
-    key = Window.partitionBy("key")
-    shared = (
-        _runs(texts, length)
-        .select("*", F.min("doc_id").over(key).alias("low"), F.max("doc_id").over(key).alias("high"))
-        .where("low < high")
-        .select("doc_id", "run", "key")
-    )
-    spans = _compare(_passages(texts, shared, length), length)
-    size = F.octet_length("text").cast("long")
-    whole = docs.join(small_or_shuffled(copies), "doc_id", "left_semi").where(size >= length)
-    whole = whole.select("doc_id", F.array(F.lit(0).cast("long")).alias("starts"), F.array(size).alias("ends"))
-    removed = staged(_merged(spans).union(whole), "removed")
+    removed = removed_runs(docs, length)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

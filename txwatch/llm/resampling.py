@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.llm import text
-from txwatch.llm.staging import small_or_shuffled, staged
+from txwatch.llm.staging import small_or_shuffled, staged, tidy
 
 BUCKET_BITS = 14
 SHARE = 0.8
@@ -66,6 +66,7 @@ def kth_largest(rows: DataFrame, k: int) -> tuple[float, int] | None:
             return row.key, row.doc_id
 
 
+@tidy
 def resample(docs: DataFrame, target_ids: DataFrame, share: float = SHARE, seed: int = 42) -> DataFrame:
     """Select `share` of the texts as if drawn from the distribution of the target texts.
 

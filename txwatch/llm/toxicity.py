@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.llm import text
-from txwatch.llm.staging import small_or_shuffled, staged
+from txwatch.llm.staging import small_or_shuffled, staged, tidy
 
 # Insults that vote for "toxic" wherever they occur.
 INSULTS = (
@@ -191,6 +191,7 @@ def fit_linear(x: np.ndarray, target: np.ndarray, penalty: float = 0.01, steps:
     return w
 
 
+@tidy
 def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:
     """Score every whole text for toxicity, 0 to 1.
 
