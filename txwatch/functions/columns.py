@@ -51,10 +51,11 @@ def parse_wall_time(text: Column | str) -> Column:
 def format_wall_time(ts: Column | str) -> Column:
     """Write a TIMESTAMP_NTZ as ISO-8601 text, with a dot and six digits only
     when the microseconds are not zero (the payload's wire form)."""
-    t = _col(ts)
-    fraction = F.date_format(t, "SSSSSS")
-    base = F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss")
-    return F.when(fraction == "000000", base).otherwise(F.concat(base, F.lit("."), fraction))
+    # The cast to text involves no time zone, unlike date_format.
+    text = _col(ts).cast("string")
+    base = F.replace(F.substring(text, 1, 19), F.lit(" "), F.lit("T"))
+    fraction = F.rpad(F.substring(text, 21, 6), 6, "0")
+    return F.when(F.length(text) <= 19, base).otherwise(F.concat(base, F.lit("."), fraction))
 
 
 def format_amount(x: Column | str) -> Column:

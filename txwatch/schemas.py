@@ -122,7 +122,3 @@ WIRE_TEXT = T.StructType(
     [T.StructField(name, T.StringType()) for name in WIRE_FIELDS]
     + [T.StructField("anomaly", T.StringType()), T.StructField("message", T.StringType())]
 )
-# The same with a field that receives the text of anything that is not a
-# JSON object (malformed text, arrays, scalars).
-CORRUPT_FIELD = "_corrupt_record"
-WIRE_TEXT_CHECKED = T.StructType(list(WIRE_TEXT.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txwatch import schemas
 from txwatch.functions import columns as C
@@ -30,16 +31,16 @@ def value_text(col: str = "value") -> Column:
 
 
 def parse_object(text: Column) -> Column:
-    """A one-element array holding the message fields of `text` as a struct,
-    or an empty array when `text` is not one JSON object. The JSON is parsed
-    once: the parser sends anything that is not an object (malformed text,
-    arrays, scalars) to the corrupt-record field, and the element is kept
-    only when that field is empty."""
-    parsed = F.from_json(
-        text, schemas.WIRE_TEXT_CHECKED, {"columnNameOfCorruptRecord": schemas.CORRUPT_FIELD}
-    )
-    closed = F.rtrim(text).endswith("}")
-    return F.filter(F.array(parsed), lambda m: m[schemas.CORRUPT_FIELD].isNull() & closed)
+    """An array holding the message fields of `text` as a struct, or an empty array when
+    `text` is not exactly one JSON object in valid UTF-8, with white space around it.
+
+    The text is parsed once, as the only element of a JSON array: whatever follows the
+    object then breaks the array or adds a second element. The parser gives null for
+    broken arrays."""
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    parsed = F.from_json(wrapped, T.ArrayType(schemas.WIRE_TEXT), {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    braced = text.rlike(r"(?s)^\s*\{.*\}\s*$")
+    return F.when((F.size(parsed) == 1) & braced & F.is_valid_utf8(text), parsed).otherwise(F.array())
 
 
 def decode(bus: DataFrame) -> DataFrame:
