@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 1 << 20
+SHORT_BYTES = 1 << 12
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER_ASCII = np.arange(256, dtype=np.uint8)
@@ -61,16 +62,20 @@ def pieces(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 
 def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, kept between calls up to the piece size."""
+    """Powers of the hash base and of its inverse, kept between calls up to the piece size.
+
+    Short spans keep nothing: functions sent to executors carry this module's state, which
+    must stay small where queries are built.
+    """
     if len(_powers[0]) >= n:
         return _powers[0][:n], _powers[1][:n]
-    size = max(n, PIECE_BYTES + 1)
+    size = max(n, PIECE_BYTES + 1) if n > SHORT_BYTES else n
     made = []
     for base in (_BASE, _BASE_INVERSE):
         p = np.full(size, base, np.uint64)
         p[0] = 1
         made.append(np.cumprod(p, dtype=np.uint64))
-    if size <= 4 * PIECE_BYTES:
+    if SHORT_BYTES < size <= 4 * PIECE_BYTES:
         _powers[:] = made
     return made[0][:n], made[1][:n]
 
