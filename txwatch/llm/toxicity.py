@@ -145,7 +145,7 @@ class LabelModel:
         )
 
     def update(self, together: np.ndarray, sizes: np.ndarray) -> None:
-        self.share = float(np.clip(sizes[1] / sizes.sum(), 1e-4, 0.5))
+        self.share = float(np.clip(sizes[1] / max(sizes.sum(), 1), 1e-4, 0.5))
         self.fires = np.clip((together[:, :, -1] + 0.01) / (sizes[:, None] + 1), 1e-5, 1 - 1e-5)
         mean = self.fires[1]
         cov = together[1, :, :-1] / max(sizes[1], 1) - np.outer(mean, mean)
@@ -227,8 +227,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column) -> D
     examples, target = _features(n, hits), odds / (1 + odds)
     if not toxic.any() or toxic.all():
         one = np.eye(len(markers), dtype=int)
-        examples = np.vstack([_features(np.full(len(one), 100), one), _features(np.full(1, 100), one[:1] * 0)])
-        target = np.append(np.ones(len(one)), 0.0)
+        examples = _features(np.full(2 * len(one), 100), np.vstack([one, 0 * one]))
+        target = np.repeat([1.0, 0.0], len(one))
     weights = fit_linear(examples, target)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
