@@ -169,6 +169,8 @@ def fit_label_model(counts: DataFrame, start: np.ndarray, share: float, steps: i
             yield pa.RecordBatch.from_pydict({"sums": [np.append(together, sizes).tobytes()]})
 
         rows = counts.select("n_words", "hits").mapInArrow(gather, "sums binary").rdd
+        if rows.getNumPartitions() == 0:
+            return model
         sums = rows.map(lambda r: np.frombuffer(r.sums)).treeReduce(np.add)
         k = start.shape[1]
         model.update(sums[:-2].reshape(2, k, k + 1), sums[-2:])
