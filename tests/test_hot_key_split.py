@@ -17,6 +17,8 @@ from txwatch.sources.tables import card_events, rule_input
 SMALL_PARTS = 400
 
 CASES = {
+    "limit_breaches": lambda ev, pr: rules.limit_breaches(ev, part_rows=pr),
+    "window_breach_counts": lambda ev, pr: rules.window_breach_counts(ev, part_rows=pr),
     "moving_average": lambda ev, pr: rules.moving_average(ev, part_rows=pr),
     "location_changes": lambda ev, pr: rules.location_changes(ev, part_rows=pr),
     "card_sequence_alarms": lambda ev, pr: rules.card_sequence_alarms(ev, part_rows=pr),
@@ -46,7 +48,7 @@ def test_split_really_splits(spark, tables):
     # Every part of a hot card stays near the part size, and the fleet card
     # is spread over several parts.
     biggest = parts.agg({"count": "max"}).first()[0]
-    assert biggest <= 4 * SMALL_PARTS
+    assert biggest <= 2 * SMALL_PARTS
     per_card = parts.groupBy("card_id").count().agg({"count": "max"}).first()[0]
     assert per_card > 3
 
@@ -107,3 +109,19 @@ def test_halo_spans_several_tiny_parts(spark):
     assert ((got["moving_avg"] - want["moving_avg"]).abs() < 1e-9).all()
     split = S.plan_split(df, "card_id", "seq", 100)
     assert "B" in [h[0] for h in split.hot]
+
+
+def test_parts_are_even_when_the_numbering_jumps(spark):
+    """One card's rows 0 to 9,999 with a single far value: equal row counts, not widths."""
+    seq = F.when(F.col("id") == 9_999, F.lit(10**12)).otherwise(F.col("id"))
+    rows = spark.range(10_000).select(F.lit("A").alias("card_id"), seq.alias("seq"))
+    for key in ("card_id", None):
+        split = S.plan_split(rows, key, "seq", SMALL_PARTS)
+        sizes = [r["count"] for r in S.with_parts(rows, key, "seq", split).groupBy(S.PART).count().collect()]
+        assert len(sizes) == 25
+        assert max(sizes) <= 2 * SMALL_PARTS
+
+
+def test_a_global_order_is_always_split(spark):
+    split = S.plan_split(spark.range(1000).withColumnRenamed("id", "seq"), None, "seq")
+    assert split.max_hot_parts >= spark.sparkContext.defaultParallelism

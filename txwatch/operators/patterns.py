@@ -100,11 +100,11 @@ def late_arrivals(events: DataFrame, delay_seconds: int = 60, part_rows: int | N
     before = spec.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_seen", F.max("event_time").over(before))
     if split.active:
-        rows = S.stable(rows, pcols)
+        rows = S.stable(rows, pcols, split)
         parts = rows.groupBy(S.PART).agg(F.max("event_time").alias("_part_max"))
         earlier = Window.orderBy(S.PART).rowsBetween(Window.unboundedPreceding, -1)
         parts = parts.select(S.PART, F.max("_part_max").over(earlier).alias("_carried"))
-        rows = rows.join(F.broadcast(parts), S.PART, "left").withColumn(
+        rows = rows.join(S.broadcast_rows(parts, split.max_hot_parts), S.PART, "left").withColumn(
             "_seen", F.greatest("_seen", "_carried")
         )
     watermark = F.col("_seen") - F.make_dt_interval(secs=F.lit(delay_seconds))

@@ -14,8 +14,9 @@ alarms: the transaction's columns plus `anomaly`, the rule's label.
 
 The order-sensitive rules run on `sequence.ordered_by_key`, so a hot card is
 split across tasks by ranges of arrival order. The limit rule groups by card
-and 5-minute window, whose time bucket already spreads a busy card over many
-groups; one exchange serves its copy removal and both window aggregates.
+and 5-minute window; one exchange serves its copy removal and both window
+aggregates. The windows of hot cards, which may be huge, are put together from
+partial aggregates of those ranges.
 """
 
 from __future__ import annotations
@@ -72,15 +73,14 @@ def _with_window(df: DataFrame, window: str) -> DataFrame:
     return df.withColumn("window_start", w.start).withColumn("window_end", w.end)
 
 
-def _flag_breaches(events: DataFrame, window: str) -> DataFrame:
+def _flag_breaches(rows: DataFrame, window: str) -> DataFrame:
     """Rows of each (card, window) with the window's governing limit (that of
     its lowest-seq row, breaching or not), a breach flag and the window's
     breach count.
 
     One exchange on (card, window start) serves the copy removal and both
-    window aggregates. The time bucket bounds each group: a busy card is
-    spread over its windows rather than gathered in one task."""
-    rows = _with_window(rule_input(events), window)
+    window aggregates."""
+    rows = _with_window(rows, window)
     keys = ["card_id", "window_start"]
     rows = rows.repartition(*keys).dropDuplicates([*keys, "seq"])
     group = Window.partitionBy(*keys)
@@ -91,25 +91,44 @@ def _flag_breaches(events: DataFrame, window: str) -> DataFrame:
     return rows.withColumn("breaches", F.count_if("breach").over(group))
 
 
-def window_breach_counts(events: DataFrame, window: str = schemas.BREACH_WINDOW) -> DataFrame:
+def _hot_cards_apart(rows: DataFrame, part_rows: int | None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary cards, and the staged parts of hot cards if there are any."""
+    split = S.plan_split(rows, "card_id", "seq", part_rows)
+    if not split.hot:
+        return rows, None
+    cold, hot = S.separate(rows, "card_id", split)
+    return cold, S.stage(hot, "card_id", "seq", split)
+
+
+def window_breach_counts(
+    events: DataFrame, window: str = schemas.BREACH_WINDOW, part_rows: int | None = None
+) -> DataFrame:
     """Per card and window: its governing limit, its rows and how many exceed the limit."""
-    flagged = _flag_breaches(events, window)
-    return flagged.groupBy("card_id", "window_start", "window_end").agg(
+    rows, parts = _hot_cards_apart(rule_input(events), part_rows)
+    counts = _flag_breaches(rows, window).groupBy("card_id", "window_start", "window_end").agg(
         F.first("first_limit").alias("first_limit"),
         F.count(F.lit(1)).alias("rows"),
         F.first("breaches").cast("long").alias("breaches"),
     )
+    if parts is None:
+        return counts
+    windows, _, breaches = _split_windows(parts, window)
+    hot = windows.join(breaches, ["card_id", "window_start"], "left")
+    return counts.unionByName(hot.withColumn("breaches", F.coalesce("breaches", F.lit(0).cast("long"))))
 
 
 def limit_breaches(
     events: DataFrame,
     window: str = schemas.BREACH_WINDOW,
     min_count: int = schemas.BREACH_MIN_COUNT,
+    part_rows: int | None = None,
 ) -> DataFrame:
     """Every over-limit row of a card window that holds at least `min_count` of them."""
-    flagged = _flag_breaches(events, window)
+    rows, parts = _hot_cards_apart(rule_input(events), part_rows)
+    flagged = _flag_breaches(rows, window)
     hits = flagged.filter(F.col("breach") & (F.col("breaches") >= min_count))
-    return _alarm(hits, schemas.LIMIT_BREACH)
+    alarms = _alarm(hits, schemas.LIMIT_BREACH)
+    return alarms if parts is None else alarms.unionByName(_split_limit_breaches(parts, window, min_count))
 
 
 # --- per-card sequence rules ------------------------------------------------
@@ -212,10 +231,24 @@ def detect_all(
 
     All three rules run on one exchange by card. The limit windows are
     grouped inside each card's partition, which is exact for every card kept
-    in one part; the rows of split (hot) cards, whose windows may straddle
-    parts, take the limit rule's own exchange on (card, window)."""
+    in one part; the windows of split (hot) cards may straddle parts and are
+    put together from partial aggregates."""
     rows = rule_input(events)
     split = S.plan_split(rows, "card_id", "seq", part_rows)
+    if not split.hot:
+        return _one_pass(rows, split, None, window, min_count)
+    cold, hot = S.separate(rows, "card_id", split)
+    parts = S.stage(hot, "card_id", "seq", split)
+    return (
+        _one_pass(cold, S.Split(), None, window, min_count)
+        .unionByName(_one_pass(hot, split, parts, window, min_count))
+        .unionByName(_split_limit_breaches(parts, window, min_count))
+    )
+
+
+def _one_pass(rows: DataFrame, split: S.Split, staged: DataFrame | None, window: str, min_count: int) -> DataFrame:
+    """Alarms of the three rules from one pass over each card; for split cards, those
+    of the two sequence rules."""
     hot = S.is_hot(split)
 
     def all_three(r, w, pcols):
@@ -227,7 +260,6 @@ def detect_all(
         r = r.withColumn("breach", breach).withColumn("breaches", F.count_if("breach").over(group))
         return r.withColumn("limit_hit", ~hot & F.col("breach") & (F.col("breaches") >= min_count))
 
-    staged = S.stage(rows, "card_id", "seq", split)
     out = S.ordered_by_key(
         rows, "card_id", "seq", all_three, lookback=schemas.AVERAGE_SIZE - 1, split=split, staged=staged
     )
@@ -242,28 +274,32 @@ def detect_all(
         )
     )
     fired = out.filter(F.col("limit_hit") | spike | F.col("moved")).withColumn("anomaly", F.explode(labels))
-    alarms = _alarm(fired)
-    if split.active and split.hot:
-        alarms = alarms.unionByName(_split_limit_breaches(staged.filter(S.is_hot(split)), window, min_count))
-    return alarms
+    return _alarm(fired)
 
 
-def _split_limit_breaches(rows: DataFrame, window: str, min_count: int) -> DataFrame:
-    """Limit breaches of split cards from their staged rows, whose (card,
-    window) groups may straddle parts. Each step aggregates per (card, window,
-    part) inside the staged partitioning first, so only one small row per part
-    and window is shuffled; the per-window results join back to the rows by
-    broadcast when a count shows them small."""
+def _split_windows(rows: DataFrame, window: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Windows of split cards from their staged rows, whose (card, window) groups may
+    straddle parts: each window's limit and row count, the rows above the limit, and
+    their number per window.
+
+    Each step aggregates per (card, window, part) inside the staged partitioning
+    first, so only one small row per part and window is shuffled."""
     keys = ["card_id", "window_start"]
     rows = _with_window(rows, window)
-    partial = rows.groupBy(*keys, S.PART).agg(F.min_by(F.struct("seq", "card_limit"), "seq").alias("_first"))
-    firsts = partial.groupBy(*keys).agg(F.min("_first").alias("_first")).select(
-        *keys, F.col("_first.card_limit").alias("first_limit")
+    partial = rows.groupBy(*keys, "window_end", S.PART).agg(
+        F.min_by(F.struct("seq", "card_limit"), "seq").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
-    flagged = rows.join(S.broadcast_if_small(firsts), keys).filter(
-        F.col("transaction_value") > F.col("first_limit")
-    )
-    per_part = flagged.groupBy(*keys, S.PART).agg(F.count(F.lit(1)).alias("_n"))
-    qualified = per_part.groupBy(*keys).agg(F.sum("_n").alias("_n")).filter(F.col("_n") >= min_count)
-    hits = flagged.join(S.broadcast_if_small(qualified.select(*keys)), keys, "left_semi")
+    windows = partial.groupBy(*keys, "window_end").agg(F.min("_first").alias("_first"), F.sum("_n").alias("rows"))
+    windows = windows.select(*keys, "window_end", F.col("_first.card_limit").alias("first_limit"), "rows")
+    limits = S.broadcast_if_small(windows.select(*keys, "first_limit"))
+    over = rows.join(limits, keys).filter(F.col("transaction_value") > F.col("first_limit"))
+    per_part = over.groupBy(*keys, S.PART).agg(F.count(F.lit(1)).alias("_n"))
+    return windows, over, per_part.groupBy(*keys).agg(F.sum("_n").alias("breaches"))
+
+
+def _split_limit_breaches(rows: DataFrame, window: str, min_count: int) -> DataFrame:
+    """Limit breaches of split cards from their staged rows."""
+    _, over, breaches = _split_windows(rows, window)
+    qualified = breaches.filter(F.col("breaches") >= min_count).select("card_id", "window_start")
+    hits = over.join(S.broadcast_if_small(qualified), ["card_id", "window_start"], "left_semi")
     return _alarm(hits, schemas.LIMIT_BREACH)

@@ -7,11 +7,11 @@ one task. A fleet card can hold a large share of all rows, so that task would
 hold a large share of the whole job.
 
 This module splits such keys. Keys with more than `part_rows` rows are *hot*;
-their rows are cut into about count / `part_rows` parts of equal width in the
-order column (a card's arrivals spread over time, so equal widths give parts
-of similar size). A cold key keeps one part. Every (key, part) group is then
-small enough for one task, and one hash exchange on (key, part) serves every
-window a rule needs.
+their rows are cut into about count / `part_rows` parts at quantiles of the
+order column, so parts have similar row counts however the numbering jumps.
+Cold keys stay on the plain window; only the rows of hot keys are staged. Every
+(key, part) group is small enough for one task, and one hash exchange on
+(key, part) serves every window a rule needs.
 
 Windows that reach back across a part boundary need the last rows of the
 previous parts: the *halo*. A rule declares how far back it looks; the first
@@ -20,11 +20,10 @@ plus a halo copied from the parts before it, and replace the values the main
 pass computed without it. Positions within the key (1, 2, ...) come from a
 prefix sum over the per-part counts of hot keys.
 
-The hot keys (at most total rows / `part_rows` of them, with their order
-range and part count) form a small table that is broadcast to attach each
-row's part; the per-part table of hot keys is bounded the same way. When the
-whole input is at most `part_rows` rows nothing is split and the plan is a
-plain window.
+The hot keys (at most total rows / `part_rows` of them, with the ends of their
+parts) form a small table that is broadcast to attach each row's part; the
+per-part table of hot keys is bounded the same way. A global order, without a
+key, is always cut into at least as many parts as the session has task slots.
 """
 
 from __future__ import annotations
@@ -63,15 +62,13 @@ def part_rows_setting(spark, part_rows: int | None = None) -> int:
 class Split:
     """How rows are cut into parts.
 
-    `hot` lists the hot keys as (key, low, high, parts): rows of that key
-    with order value v go to part 1 + floor((v - low) * parts / (high - low + 1)).
-    With `whole`, every row is one key (a global order) with range `low`..`high`."""
+    `hot` lists the hot keys as (key, ends): `ends` are the last order values of
+    all parts but the last. With `whole`, every row belongs to one key (a global
+    order) that is cut at `ends`."""
 
     hot: list = field(default_factory=list)
     whole: bool = False
-    low: int = 0
-    high: int = 0
-    parts: int = 1
+    ends: list = field(default_factory=list)
 
     @property
     def active(self) -> bool:
@@ -81,48 +78,81 @@ class Split:
     def max_hot_parts(self) -> int:
         """Upper bound on the number of (hot key, part) groups."""
         if self.whole:
-            return self.parts
-        return sum(h[3] for h in self.hot)
+            return len(self.ends) + 1
+        return sum(len(ends) + 1 for _, ends in self.hot)
 
 
-def _equal_width(order: Column, low, high, parts) -> Column:
-    """1 + the index of `order` among `parts` equal ranges of low..high,
-    computed in double so large order values cannot overflow; the mapping is
-    monotone in `order`."""
-    span = (high - low + 1).cast("double") if isinstance(high, Column) else F.lit(float(high - low + 1))
-    offset = (order - low).cast("double")
-    return (F.floor(offset / span * parts) + 1).cast("long")
+def _part_of(order: Column, ends: Column, most: int) -> Column:
+    """1 + how many of the sorted `ends`, at most `most`, lie below `order`, by
+    binary search."""
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(most.bit_length()))])
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(ends, found + step - 1) < order, found + step).otherwise(found)
+
+    return (F.reduce(steps, F.lit(0), advance) + 1).cast("long")
+
+
+def _quantiles(order: str, parts: int) -> Column:
+    """The order values that end `parts` parts of about equal row counts, but the last."""
+    shares = [i / parts for i in range(1, parts)]
+    return F.percentile_approx(order, shares, max(10_000, 20 * parts))
 
 
 def plan_split(
     df: DataFrame, key: str | None, order: str, part_rows: int | None = None
 ) -> Split:
-    """Decide the split for `df`: one aggregate for the row count and order
-    range and, when that exceeds `part_rows`, one for the hot keys (at most
-    total / part_rows of them, collected with their ranges)."""
-    part_rows = part_rows_setting(df.sparkSession, part_rows)
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    total = row["n"]
-    if total <= part_rows or row["lo"] is None:
-        return Split()
+    """Decide the split for `df` from a row count and, for the rows to be cut,
+    quantiles of `order`. At most total / part_rows keys are hot.
+
+    A global order gets one part per task slot or more, unless `part_rows` is
+    given."""
+    spark = df.sparkSession
+    slots = 1 if part_rows or key else max(2, spark.sparkContext.defaultParallelism)
+    part_rows = part_rows_setting(spark, part_rows)
+    total = df.count()
     if key is None:
-        return Split(whole=True, low=row["lo"], high=row["hi"], parts=math.ceil(total / part_rows))
-    hot = (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi"))
-        .filter(F.col("n") > part_rows)
-        .collect()
+        parts = max(math.ceil(total / part_rows), slots)
+        if parts == 1 or total == 0:
+            return Split()
+        return Split(whole=True, ends=df.agg(_quantiles(order, parts)).first()[0])
+    if total <= part_rows:
+        return Split()
+    sizes = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = [(r[key], math.ceil(r["_n"] / part_rows)) for r in sizes.filter(F.col("_n") > part_rows).collect()]
+    if not sizes:
+        return Split()
+    # One fine grid of quantiles serves all hot keys; each takes those nearest to its own.
+    grid = 4 * max(parts for _, parts in sizes)
+    key_type = df.schema[key].dataType.simpleString()
+    hot = broadcast_rows(spark.createDataFrame(sizes, f"`{key}` {key_type}, _parts int"), len(sizes))
+    ends = df.join(hot, key).groupBy(key, "_parts").agg(_quantiles(order, grid).alias("_grid"))
+    nearest = F.transform(
+        F.sequence(F.lit(1), F.col("_parts") - 1),
+        lambda i: F.get("_grid", F.round(i * grid / F.col("_parts")).cast("int") - 1),
     )
-    return Split(hot=[(r[key], r["lo"], r["hi"], math.ceil(r["n"] / part_rows)) for r in hot])
+    return Split(hot=[(r[key], r["_ends"]) for r in ends.select(key, nearest.alias("_ends")).collect()])
+
+
+def broadcast_rows(df: DataFrame, rows: int) -> DataFrame:
+    """Mark `df`, known to have `rows` rows, for broadcast if that is within the limit."""
+    max_rows = int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+    return F.broadcast(df) if rows <= max_rows else df
 
 
 def hot_table(df: DataFrame, key: str, split: Split) -> DataFrame:
-    """The hot keys of `df` with their order range and part count, as a small
-    table (at most total rows / part_rows entries)."""
+    """The hot keys of `df` with the ends of their parts, as a small table (at
+    most total rows / part_rows keys and ends)."""
     key_type = df.schema[key].dataType.simpleString()
-    fields = f"{key} {key_type}, _lo long, _hi long, _parts long"
-    return df.sparkSession.createDataFrame(split.hot, fields)
+    table = df.sparkSession.createDataFrame(split.hot, f"`{key}` {key_type}, _ends array<long>")
+    return broadcast_rows(table, split.max_hot_parts)
+
+
+def separate(df: DataFrame, key: str, split: Split) -> tuple[DataFrame, DataFrame]:
+    """The rows of cold keys (null keys included) and those of hot keys."""
+    hot = hot_table(df, key, split).select(key)
+    cold, rest = df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
+    return cold.select(*df.columns), rest.select(*df.columns)
 
 
 def is_hot(split: Split) -> Column:
@@ -134,17 +164,21 @@ def with_parts(df: DataFrame, key: str | None, order: str, split: Split) -> Data
     """Attach `_part`: 0 for a cold key, 1.. for the parts of a hot key, and
     `_hot` (whether the row's key is split)."""
     if split.whole or key is None:
-        part = _equal_width(F.col(order), split.low, split.high, split.parts)
-        return df.withColumn(PART, part).withColumn(HOT, F.lit(True))
-    hot = hot_table(df, key, split)
-    max_rows = int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    if len(split.hot) <= max_rows:
-        hot = F.broadcast(hot)
-    joined = df.join(hot, key, "left")
-    part = F.when(
-        F.col("_parts").isNull(), F.lit(0).cast("long")
-    ).otherwise(_equal_width(F.col(order), F.col("_lo"), F.col("_hi"), F.col("_parts")))
-    return joined.withColumn(PART, part).withColumn(HOT, F.col("_parts").isNotNull()).drop("_lo", "_hi", "_parts")
+        ends = F.lit(split.ends).cast("array<long>")
+        return df.withColumn(PART, _part_of(F.col(order), ends, len(split.ends))).withColumn(HOT, F.lit(True))
+    joined = df.join(hot_table(df, key, split), key, "left")
+    most = max(len(ends) for _, ends in split.hot)
+    part = F.when(F.col("_ends").isNull(), F.lit(0).cast("long")).otherwise(
+        _part_of(F.col(order), F.col("_ends"), most)
+    )
+    return joined.withColumn(PART, part).withColumn(HOT, F.col("_ends").isNotNull()).drop("_ends")
+
+
+def partition_count(df: DataFrame, split: Split) -> int:
+    """Partitions of staged rows: the session's number, or one per part if there are
+    more parts, up to the number of buckets that Spark allows a table."""
+    most = int(df.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(most, max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), split.max_hot_parts))
 
 
 def partition_columns(key: str | None, split: Split) -> list:
@@ -174,8 +208,7 @@ def partitioned(
     elif split.active:
         # A fixed count keeps the hash partitioning through the checkpoint
         # (AQE leaves explicit counts alone).
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartition(n, *cols)
+        out = out.repartition(partition_count(df, split), *cols)
     else:
         out = out.repartition(*cols)
     if dedup:
@@ -183,17 +216,16 @@ def partitioned(
     return out
 
 
-def stable(df: DataFrame, cols: list) -> DataFrame:
+def stable(df: DataFrame, cols: list, split: Split) -> DataFrame:
     """Write `df` as a table bucketed on `cols` below the session's shared
     checkpoint folder and read it back. This cuts the lineage (a lost executor
     re-reads the table instead of recomputing the shuffle), and the bucketed
     scan reports its hash partitioning, so windows and aggregates on `cols`
     run without another exchange."""
     spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"txwatch_parts_{uuid.uuid4().hex[:12]}"
     path = scratch_path(spark, "sequence-parts")
-    df.write.format("parquet").bucketBy(n, *cols).option("path", path).saveAsTable(name)
+    df.write.format("parquet").bucketBy(partition_count(df, split), *cols).option("path", path).saveAsTable(name)
     return spark.table(name)
 
 
@@ -202,8 +234,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     to a shuffle (and AQE, which may still broadcast it at run time)."""
     if max_rows is None:
         max_rows = int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 Compute = Callable[[DataFrame, WindowSpec, list], DataFrame]
@@ -226,7 +257,7 @@ def stage(
     pcols = partition_columns(key, split)
     window = (Window.partitionBy(*pcols) if pcols else Window).orderBy(order)
     rows = rows.withColumn(RN, F.row_number().over(window))
-    return stable(rows, pcols) if split.active else rows
+    return stable(rows, pcols, split) if split.active else rows
 
 
 def ordered_by_key(
@@ -257,6 +288,12 @@ def ordered_by_key(
     """
     if split is None:
         split = plan_split(df, key, order, part_rows)
+    if staged is None and split.hot:
+        cold, hot = separate(df, key, split)
+        staged = stage(hot, key, order, split, dedup)
+        return ordered_by_key(cold, key, order, compute, lookback, dedup=dedup, split=Split()).unionByName(
+            ordered_by_key(hot, key, order, compute, lookback, dedup=dedup, split=split, staged=staged)
+        )
     if staged is None:
         staged = stage(df, key, order, split, dedup)
     rows = staged
@@ -288,9 +325,7 @@ def ordered_by_key(
                 by_key.rowsBetween(1, lookback)
             ),
         )
-    max_rows = int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    if split.max_hot_parts <= max_rows:
-        parts = F.broadcast(parts)
+    parts = broadcast_rows(parts, split.max_hot_parts)
     rows = rows.join(parts, pcols, "left").withColumn(
         POS, (F.col(RN) + F.coalesce(F.col("_offset"), F.lit(0))).cast("long")
     )
