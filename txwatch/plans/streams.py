@@ -1,9 +1,10 @@
 """Named streaming jobs over a folder of captured topic records.
 
 Each function reads `bus_records` below `tables_dir` as a stream from the
-earliest offset, drains it into output folders below the session's
-checkpoint root (with a checkpoint beside them) and returns the job's main
-result table read back as a batch DataFrame.
+earliest offset, drains it into output folders with a checkpoint beside them
+and returns the job's main result table read back as a batch DataFrame. With
+`txwatch.jobs.dir` set, a later run takes only the records that came since.
+Alarm jobs also publish each alarm as one JSON message.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch import schemas
-from txwatch.session import scratch_path
+from txwatch.session import job_path
 from txwatch.sources.tables import table_path
 from txwatch.streaming import blocks as B
 from txwatch.streaming import jobs as J
@@ -26,14 +27,21 @@ def _bus(spark: SparkSession, tables_dir: str, topics=(schemas.TRANSACTIONS_TOPI
 
 
 def _output(spark: SparkSession, name: str) -> J.StreamOutput:
-    root = scratch_path(spark, name)
+    root = job_path(spark, name)
     return J.StreamOutput(path=f"{root}/out", checkpoint=f"{root}/checkpoint")
 
 
+def publish(spark: SparkSession, table: str, out: J.StreamOutput) -> None:
+    """Pass on the alarms that a job added to its `table` as JSON messages, one a line."""
+    alarms = spark.readStream.schema("value string").parquet(table)
+    J.finish(J.write_alarm_stream(alarms, f"{out.checkpoint}-messages", path=f"{out.path}-messages"))
+
+
 def detect_anomalies_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The main streaming detector, writing typed alarms (with their JSON) to a folder."""
+    """The main streaming detector, publishing typed alarms."""
     out = _output(spark, "detect-anomalies")
     J.finish(J.to_files(J.detect_anomalies(_bus(spark, tables_dir, (schemas.TRANSACTIONS_TOPIC,))), out))
+    publish(spark, out.path, out)
     return spark.read.parquet(out.path).select(*ALARM_COLUMNS)
 
 
@@ -42,6 +50,7 @@ def threshold_alarm_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     bus = _bus(spark, tables_dir, (schemas.TRANSACTIONS_TOPIC,))
     alarms, bad = _output(spark, "threshold-alarms"), _output(spark, "threshold-quarantine")
     J.finish(J.to_files(J.threshold_alarms(bus), alarms), J.to_files(J.undecodable(bus), bad))
+    publish(spark, alarms.path, alarms)
     return spark.read.parquet(alarms.path).select(*MESSAGE_ALARM_COLUMNS)
 
 
@@ -51,6 +60,7 @@ def zscore_alarm_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _output(spark, "zscore-alarms")
     tx = J.decoded_transactions(_bus(spark, tables_dir, (schemas.TRANSACTIONS_TOPIC,)))
     J.finish(B.start_block_zscore(tx, "partition", "offset", J.MESSAGE_COLUMNS, out.path, out.checkpoint))
+    publish(spark, f"{out.path}/alarms", out)
     return spark.read.parquet(f"{out.path}/alarms").select(*MESSAGE_ALARM_COLUMNS)
 
 
@@ -68,14 +78,14 @@ def land_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monitor_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard job; returns the totals row (the other tables sit beside it)."""
-    root = scratch_path(spark, "monitor")
+    root = job_path(spark, "monitor")
     J.finish(*J.start_monitor(_bus(spark, tables_dir), f"{root}/out", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/out/totals")
 
 
 def fraud_type_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alarm counts per label, kept current from the alarm topic."""
-    root = scratch_path(spark, "fraud-types")
+    root = job_path(spark, "fraud-types")
     bus = _bus(spark, tables_dir, (schemas.ALARM_TOPIC,))
     J.finish(J.start_alarm_label_counts(bus, f"{root}/out", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/out").select("label", "alarms")
@@ -83,14 +93,14 @@ def fraud_type_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_monitor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per topic and label, kept current in complete mode."""
-    root = scratch_path(spark, "monitor-counts")
+    root = job_path(spark, "monitor-counts")
     J.finish(J.start_label_counts(_bus(spark, tables_dir), f"{root}/out", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/out/counts")
 
 
 def stream_latest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five latest feed messages, kept current as a snapshot per batch."""
-    root = scratch_path(spark, "latest")
+    root = job_path(spark, "latest")
     feed = J.monitor_feed(_bus(spark, tables_dir))
     J.finish(J.each_batch(feed, J.write_latest(f"{root}/out"), f"{root}/checkpoint"))
     snap = J.latest_snapshot(spark, f"{root}/out")

@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Shared folder for the outputs and checkpoints of named streaming jobs.
+JOBS_DIR_CONF = "txwatch.jobs.dir"
+
 # Settings every txwatch job expects. The UTC zone keeps zone-less payload
 # text and day/hour boundaries stable; AQE re-plans joins and splits skewed
 # join partitions at run time.
@@ -70,3 +73,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_path(spark: SparkSession, name: str) -> str:
+    """The folder of a named job: the same for every run below `txwatch.jobs.dir`,
+    so that a stopped stream goes on where it was. Without that setting each run
+    gets a fresh folder."""
+    root = spark.conf.get(JOBS_DIR_CONF, None)
+    return f"{root.rstrip('/')}/{name}" if root else scratch_path(spark, name)

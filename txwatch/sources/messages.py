@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from txwatch import schemas
 from txwatch.functions import columns as C
-from txwatch.sources.tables import spread
 
 # The message time of the capture, renamed so it cannot clash with the
 # payload's own `timestamp` field.
@@ -54,7 +53,7 @@ def decode(bus: DataFrame) -> DataFrame:
     The parsed struct comes out of a generator (`explode_outer`), so later
     filters on decoded fields stay above the parse instead of being pushed
     onto the raw text, where they would parse it a second time."""
-    out = spread(bus).select(
+    out = bus.select(
         "topic", "partition", "offset", F.col("timestamp").alias(MESSAGE_TIME), value_text().alias("text")
     )
     out = out.select("*", F.explode_outer(parse_object(F.col("text"))).alias("_msg"))

@@ -32,24 +32,6 @@ def bus_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.BUS_RECORD).parquet(table_path(tables_dir, "bus_records"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's parallelism before CPU-heavy row work
-    (JSON decoding) when the scan yields fewer splits than that, as a small
-    capture stored in one row group does. Large inputs already arrive in
-    many splits and pass unchanged; streams are left to their source."""
-    if df.isStreaming:
-        return df
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's splits.
-        return df
-    if splits >= parallelism:
-        return df
-    return df.repartition(parallelism)
-
-
 def unique_transactions(events: DataFrame, columns: list | None = None) -> DataFrame:
     """One row per transaction. Rows that share `seq` are whole-row copies of
     one delivery, so a distinct over the selected columns drops them with a

@@ -37,17 +37,11 @@ CARRIED = "key_value string, n long, mean double, m2 double, last long"
 
 
 def _read_carried(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """What the batch before left open. Fails if that table is missing, since every
+    block would start anew without it."""
     if batch_id == 0:
         return None
-    try:
-        prev = spark.read.parquet(f"{root}/batch_id={batch_id - 1}")
-        prev.schema
-        return prev
-    except Exception as err:
-        text = str(err)
-        if "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text:
-            return None
-        raise
+    return spark.read.schema(CARRIED).parquet(f"{root}/batch_id={batch_id - 1}")
 
 
 def block_alarms(
@@ -77,7 +71,7 @@ def block_alarms(
         F.col("last").alias("_l0"),
     )
     keyed = rows.withColumn("_k", F.col(key).cast("string"))
-    keyed = keyed.join(F.broadcast(carried), keyed["_k"] == carried["_ck"], "left").drop("_ck")
+    keyed = keyed.join(S.broadcast_if_small(carried), keyed["_k"] == carried["_ck"], "left").drop("_ck")
     if dedup:
         keyed = keyed.filter(F.col("_l0").isNull() | (F.col(order) > F.col("_l0")))
     keyed = keyed.fillna({"_n0": 0, "_m0": 0.0, "_q0": 0.0})
@@ -164,12 +158,14 @@ def start_block_zscore(
     def handler(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         carried = _read_carried(spark, state_root, batch_id)
+        batch = batch.persist()
         scored, nxt = block_alarms(batch, carried, key, order, block, k, dedup)
         alarms = scored.filter("fires").select(*cols, F.lit(schemas.ZSCORE_OUTLIER).alias(label_col))
         fields = schemas.TYPED_ALARM_FIELDS if label_col == "anomaly" else schemas.MESSAGE_ALARM_FIELDS
         alarms = alarms.withColumn("value", C.encode_json(*fields))
         alarms.write.mode("overwrite").parquet(f"{out_dir}/alarms/batch_id={batch_id}")
         nxt.write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
+        batch.unpersist()
 
     writer = usable.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

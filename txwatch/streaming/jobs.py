@@ -224,13 +224,14 @@ def write_counts(out_dir: str) -> Callable[[DataFrame, int], None]:
     the per-label alarm table and the totals table, each replaced per batch."""
 
     def handler(counts: DataFrame, batch_id: int) -> None:
-        counts = counts.select("topic", "label", "messages")
+        counts = counts.select("topic", "label", "messages").persist()
         counts.write.mode("overwrite").parquet(f"{out_dir}/counts")
         alarms = counts.filter(F.col("topic") == schemas.ALARM_TOPIC).select(
             "label", F.col("messages").alias("alarms")
         )
         alarms.write.mode("overwrite").parquet(f"{out_dir}/alarms_by_type")
         totals_from_counts(counts).write.mode("overwrite").parquet(f"{out_dir}/totals")
+        counts.unpersist()
 
     return handler
 
