@@ -1,6 +1,7 @@
 """Links and groups of vectors against a comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from txwatch.llm import near_vectors
@@ -24,9 +25,9 @@ def expected(rows, cosine):
     return {i: (links[i], group[i], group[i] == i) for i in group}
 
 
-@pytest.mark.parametrize("cell", [2000, 60])
-def test_matches_all_pairs(spark, monkeypatch, cell):
-    monkeypatch.setattr(near_vectors, "CELL_ROWS", cell)
+@pytest.mark.parametrize("chunk_rows", [500_000, 300])
+def test_matches_all_pairs(spark, monkeypatch, chunk_rows):
+    monkeypatch.setattr(near_vectors, "CHUNK_BYTES", chunk_rows * 16 * 8)
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 16))
     x = np.repeat(base, rng.integers(1, 40, 40), axis=0)
@@ -37,10 +38,18 @@ def test_matches_all_pairs(spark, monkeypatch, cell):
     got = {r.vec_id: tuple(r)[1:] for r in near_vectors.near_duplicate_vectors(table).collect()}
     want = expected(rows, 0.9)
     assert len(got) == len(rows)
-    assert sum(got[i] == want[i] for i in want) >= (1.0 if cell == 2000 else 0.95) * len(want)
-    assert all(got[i][0] <= want[i][0] for i in want)
+    assert got == want
 
 
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert near_vectors.near_duplicate_vectors(empty).count() == 0
+
+
+def test_large_group_keeps_every_link(spark):
+    n = 24_000
+    noise = np.random.default_rng(5).normal(size=(n, 15))
+    x = np.hstack([np.ones((n, 1)), 0.2 * noise / np.linalg.norm(noise, axis=1, keepdims=True)])
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(n), "embedding": list(x)}))
+    got = near_vectors.near_duplicate_vectors(table).groupBy("n_links", "component_id").count().collect()
+    assert [tuple(r) for r in got] == [(n - 1, 0, n)]

@@ -1,8 +1,9 @@
-"""Near-duplicate embeddings by range search in a pruned neighbour graph."""
+"""Near-duplicate embeddings by comparing every vector with every other one."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,171 +14,60 @@ from txwatch.llm.components import connected_components
 from txwatch.llm.staging import staged, tidy
 
 COSINE = 0.9
-SAMPLE_ROWS = 20_000  # vectors that the cell centres are fitted on
-CELL_ROWS = 2_000
-MAX_CELLS = 4_096
-HOMES, PROBES = 2, 6  # cells that hold a vector, cells that it searches
-SHARD_ROWS = 250
-DEGREE, CANDIDATES, BEAM = 16, 48, 12
-AUDIT_EVERY, RECALL = 40, 0.999
-BLOCK = 512
-
-
-def fit_centres(x: np.ndarray, k: int, steps: int = 5) -> np.ndarray:
-    """Spherical k-means from evenly spaced rows; an empty centre keeps its place."""
-    centres = x[np.linspace(0, len(x) - 1, k).astype(int)]
-    for _ in range(steps):
-        nearest = (x @ centres.T).argmax(1)
-        total = np.zeros_like(centres)
-        np.add.at(total, nearest, x)
-        norm = np.linalg.norm(total, axis=1, keepdims=True)
-        centres = np.where(norm > 0, total / np.maximum(norm, 1e-300), centres)
-    return centres
-
-
-def _prune(similar: np.ndarray, alpha: float = 1.2) -> np.ndarray:
-    """Robust pruning within one shard: each row's neighbours, nearest first, without
-    those that a nearer neighbour already leads to; -1 fills up."""
-    n = len(similar)
-    width = min(CANDIDATES, n - 1)
-    out = np.full((n, DEGREE), -1)
-    if width < 1:
-        return out
-    rows = np.arange(n)
-    order = similar.copy()
-    order[rows, rows] = -np.inf
-    near = np.argpartition(-order, width - 1, axis=1)[:, :width]
-    near = np.take_along_axis(near, np.argsort(-np.take_along_axis(order, near, 1), axis=1), 1)
-    far = 1 - np.take_along_axis(similar, near, 1)
-    alive = np.ones_like(near, bool)
-    for k in range(DEGREE):
-        some = alive.any(1)
-        if not some.any():
-            break
-        pick = near[rows, alive.argmax(1)]
-        out[some, k] = pick[some]
-        alive &= alpha * (1 - similar[pick[:, None], near]) > far
-        alive &= near != pick[:, None]
-    return out
-
-
-def build_graph(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Neighbour lists and entry points: pruned graphs of overlapping shards, united.
-
-    Every vector is in the shards of its two nearest pivots, so lists of different
-    shards meet in it. The medoid of each shard is an entry point.
-    """
-    pivots = x[np.linspace(0, len(x) - 1, max(1, len(x) // SHARD_ROWS)).astype(int)]
-    shards = np.argsort(-(x @ pivots.T), axis=1)[:, :2]
-    lists = np.full((len(x), shards.shape[1], DEGREE), -1)
-    medoids = []
-    for s in range(len(pivots)):
-        rows, slot = np.nonzero(shards == s)
-        if len(rows):
-            own = x[rows]
-            near = _prune(own @ own.T)
-            lists[rows, slot] = np.where(near >= 0, rows[near], -1)
-            medoids.append(rows[(own @ own.mean(0)).argmax()])
-    return lists.reshape(len(x), -1), np.unique(medoids)
-
-
-def _cosines(q: np.ndarray, x: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    parts = [np.einsum("ij,ij->i", q[rows[k : k + 65536]], x[nodes[k : k + 65536]]) for k in range(0, len(rows), 65536)]
-    return np.concatenate([np.zeros(0), *parts])
-
-
-def range_search(x: np.ndarray, lists: np.ndarray, medoids: np.ndarray, q: np.ndarray, cosine: float) -> np.ndarray:
-    """Which vectors of `x` each of `q` is similar to, as a table of booleans.
-
-    A greedy beam search from the medoids finds the query's surroundings; then every
-    vector in range hands on its neighbours until no new one is in range.
+CHUNK_BYTES = 64_000_000  # vectors that each executor holds at a time
+QUERIES, SPAN = 512, 4096  # vectors compared in one product
+
+
+def unit(column: pa.Array, width: int) -> np.ndarray:
+    """Rows of length one, filled up with zeros to `width`."""
+    x = np.zeros((len(column), width))
+    for i, row in enumerate(column):
+        x[i, : len(row)] = row.values.to_numpy()
+    x /= np.abs(x).max(1, keepdims=True, initial=0)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of a[i] and b[i]; `root` maps each node to its group's smallest."""
+    while len(a):
+        a, b = root[a], root[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while ((up := root[root]) != root).any():
+            root[:] = up
+
+
+def compare(
+    batches: Iterable[tuple[np.ndarray, np.ndarray]], ids: np.ndarray, copies: np.ndarray, x: np.ndarray, cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Compare batches of (ids, vectors) with all of `x`, whose `ids` ascend.
+
+    Gives for each vector with partners its id, one partner and their number, and then
+    pairs with number 0 that connect those partners which a vector has in common.
     """
-    everyone = np.arange(len(q))
-    seen = np.zeros((len(q), len(x)), bool)
-    seen[:, medoids] = True
-    hits = np.zeros_like(seen)
-    nodes = np.tile(medoids, (len(q), 1))
-    near = q @ x[medoids].T
-    rows, cols = np.nonzero(near >= cosine)
-    hits[rows, medoids[cols]] = True
-    open_ = np.ones(nodes.shape, bool)
-    while True:
-        best = np.where(open_, near, -np.inf).argmax(1)
-        busy = open_[everyone, best]
-        if not busy.any():
-            break
-        open_[everyone, best] = False
-        found = np.where(busy[:, None], lists[nodes[everyone, best]], -1)
-        new = (found >= 0) & ~seen[everyone[:, None], found]
-        rows, cols = np.nonzero(new)
-        close = np.full(found.shape, -np.inf)
-        close[rows, cols] = _cosines(q, x, rows, found[rows, cols])
-        seen[rows, found[rows, cols]] = True
-        inside = close >= cosine
-        hits[np.nonzero(inside)[0], found[inside]] = True
-        nodes, near, open_ = np.hstack([nodes, found]), np.hstack([near, close]), np.hstack([open_, new])
-        top = np.argpartition(-near, min(BEAM, near.shape[1]) - 1, axis=1)[:, :BEAM]
-        nodes, near, open_ = (np.take_along_axis(a, top, 1) for a in (nodes, near, open_))
-    rows, cols = np.nonzero(hits)
-    while len(rows):
-        found = lists[cols]
-        rows, found = np.repeat(rows, found.shape[1])[found.ravel() >= 0], found.ravel()[found.ravel() >= 0]
-        flat = np.unique(rows * len(x) + found)
-        rows, found = flat // len(x), flat % len(x)
-        new = ~hits[rows, found]
-        rows, found = rows[new], found[new]
-        inside = _cosines(q, x, rows, found) >= cosine
-        rows, cols = rows[inside], found[inside]
-        hits[rows, cols] = True
-    return hits
-
-
-def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A star of links with the connectivity of the given ones."""
-    ids, at = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b = at[: len(a)], at[len(a) :]
-    root = np.arange(len(ids))
-    while True:
-        low = np.minimum(root[a], root[b])
-        before = root.copy()
-        for end in (a, b):
-            np.minimum.at(root, before[end], low)
-            np.minimum.at(root, end, low)
-        root = root[root]
-        if (root == before).all():
-            return ids, ids[root]
-
-
-def _search_cell(cell: pa.Table, cosine: float) -> pa.Table:
-    """Links of the queries in one cell: their number per query, and a star of links."""
-    ids, weights = (cell.column(c).to_numpy() for c in ("vec_id", "copies"))
-    v = np.stack(cell.column("v").to_numpy())
-    probes = np.stack(cell.column("probes").to_numpy())
-    members = np.flatnonzero(cell.column("member").to_numpy())
-    here = cell.column("cell")[0].as_py()
-    x, homes = v[members], probes[members, :HOMES]
-    out = []
-    if len(members):
-        graph = build_graph(x)
-        audit = np.arange(0, len(v), AUDIT_EVERY)
-        true = v[audit] @ x.T >= cosine
-        found = np.vstack([range_search(x, *graph, v[audit[k : k + BLOCK]], cosine) for k in range(0, len(audit), BLOCK)])
-        exact = (found & true).sum() < RECALL * true.sum()
-        for k in range(0, len(v), BLOCK):
-            q, own = v[k : k + BLOCK], probes[k : k + BLOCK]
-            hits = q @ x.T >= cosine if exact else range_search(x, *graph, q, cosine)
-            rows, cols = np.nonzero(hits)
-            other = ids[k + rows] != ids[members[cols]]
-            rows, cols = rows[other], cols[other]
-            # A vector that lies in two of the query's cells counts in the first of them.
-            place = np.where(own[rows][:, :, None] == homes[cols][:, None, :], np.arange(own.shape[1])[None, :, None], PROBES)
-            first = own[rows, np.minimum(place.min((1, 2)), own.shape[1] - 1)] == here
-            links = np.bincount(rows[first], weights[members[cols[first]]], len(q)).astype(np.int64)
-            some = np.flatnonzero(links)
-            node, root = _roots(ids[k + rows], ids[members[cols]])
-            out += [(ids[k + some], ids[k + some], links[some]), (node, root, np.zeros(len(node), np.int64))]
-    columns = [np.concatenate([np.zeros(0, np.int64), *(o[c] for o in out)]) for c in range(3)]
-    return pa.table(columns, ["a", "b", "links"])
+    root = np.arange(len(x))
+    for own, q in batches:
+        links, partner = np.zeros(len(q)), np.full(len(q), -1)
+        itself = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
+        itself[ids[itself] != own] = -1
+        for start in range(0, len(x), SPAN):
+            near = q @ x[start : start + SPAN].T >= cosine
+            here = np.flatnonzero((itself >= start) & (itself < start + SPAN))
+            near[here, itself[here] - start] = False
+            rows = np.flatnonzero(near.any(1))
+            if not len(rows):
+                continue
+            near = near[rows]
+            links[rows] += near @ copies[start : start + SPAN]
+            partner[rows] = np.where(partner[rows] < 0, start + near.argmax(1), partner[rows])
+            near &= root[partner[rows]][:, None] != root[start : start + SPAN]
+            of, to = np.nonzero(near)
+            unite(root, partner[rows[of]], start + to)
+        some = np.flatnonzero(partner >= 0)
+        yield own[some], ids[partner[some]], links[some].astype(np.int64)
+    moved = np.flatnonzero(root != np.arange(len(x)))
+    yield ids[moved], ids[root[moved]], np.zeros(len(moved), np.int64)
 
 
 @tidy
@@ -190,49 +80,40 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
     non-finite components link with nothing; a shorter vector counts as filled up with
     zeros. Equal vectors are compared as one. An empty table gives an empty table.
 
-    Cells around centres fitted on a sample of at most SAMPLE_ROWS vectors hold each
-    vector twice; each vector searches its PROBES nearest cells. Cells with more than
-    CELL_ROWS * 2 vectors are split and every query searches all parts. In each part a
-    sample of the queries is checked against all its vectors; below a recall of RECALL
-    the part is compared in full.
+    No link is missed: chunks of about CHUNK_BYTES go to all executors one after another,
+    and each time every task compares its share of the table with the chunk. Time
+    grows with the square of the number of distinct vectors; the memory of a task and
+    the work per vector do not depend on how many vectors are alike.
     """
     ids = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("v"))
     usable = F.size("v") > 0
     usable &= F.forall("v", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))) & F.exists("v", lambda c: c != 0)
     distinct = staged(ids.where(usable).groupBy("v").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
-    size = distinct.agg(F.max(F.size("v")), F.count("*")).first()
-    if not size[1]:
+    width, count = distinct.agg(F.max(F.size("v")), F.count("*")).first()
+    if not count:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 
-    def unit(column: pa.Array) -> np.ndarray:
-        x = np.zeros((len(column), size[0]))
-        for i, row in enumerate(column):
-            x[i, : len(row)] = row.values.to_numpy()
-        x /= np.abs(x).max(1, keepdims=True)
-        return x / np.linalg.norm(x, axis=1, keepdims=True)
-
-    sample = distinct.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("v").toArrow().column(0).combine_chunks()
-    sample = unit(sample)
-    centres = fit_centres(sample, min(MAX_CELLS, len(sample), -(-size[1] // CELL_ROWS)))
-
-    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = unit(batch.column(0))
-            near = np.argsort(-(x @ centres.T), axis=1, kind="stable")[:, :PROBES]
-            columns = [pa.array(list(x), pa.list_(pa.float64())), pa.array(list(near.astype(np.int32)), pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays([*columns, *batch.columns[1:]], ["v", "probes", "vec_id", "copies"])
-
-    routed = staged(distinct.select("v", "vec_id", "copies").mapInArrow(route, "v array<double>, probes array<int>, vec_id long, copies long"), "routed")
-    rows = routed.select("*", F.posexplode("probes").alias("rank", "cell"))
-    parts = rows.where(F.col("rank") < HOMES).groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL_ROWS)).cast("int").alias("parts"))
-    rows = rows.join(F.broadcast(parts), "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    member = (F.col("rank") < HOMES) & (F.pmod(F.xxhash64("vec_id"), "parts") == F.col("part"))
-    rows = rows.select("cell", "part", "vec_id", "copies", "v", "probes", member.alias("member"))
-    found = staged(
-        rows.groupBy("cell", "part").applyInArrow(lambda t: _search_cell(t, cosine), "a long, b long, links long"), "vector-links"
-    )
+    context = distinct.sparkSession.sparkContext
+    chunks = -(-count * width * 8 // CHUNK_BYTES)
+    found = []
+    for chunk in range(chunks):
+        rows = distinct.where(F.pmod(F.xxhash64("vec_id"), F.lit(chunks)) == chunk).select("v", "vec_id", "copies").toArrow()
+        if not rows.num_rows:
+            continue
+        rows = rows.sort_by("vec_id").combine_chunks()
+        shared = context.broadcast((rows["vec_id"].to_numpy(), rows["copies"].to_numpy().astype(float), unit(rows["v"].chunk(0), width)))
+
+        def search(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            parts = (b.slice(k, QUERIES) for b in batches for k in range(0, b.num_rows, QUERIES))
+            queries = ((p.column(1).to_numpy(), unit(p.column(0), width)) for p in parts)
+            for links in compare(queries, *shared.value, cosine):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in links], ["a", "b", "links"])
+
+        found.append(staged(distinct.select("v", "vec_id").mapInArrow(search, "a long, b long, links long"), "vector-links"))
+        shared.destroy()
+    found = reduce(DataFrame.union, found)
     links = found.where("links > 0").groupBy(F.col("a").alias("one")).agg(F.sum("links").alias("links"))
-    groups = connected_components(found.where("links = 0").select("a", "b"))
+    groups = connected_components(found.select("a", "b"))
     groups = (
         distinct.withColumnRenamed("vec_id", "one")
         .join(links, "one", "left")
