@@ -53,3 +53,18 @@ def test_large_group_keeps_every_link(spark):
     table = spark.createDataFrame(pa.table({"vec_id": np.arange(n), "embedding": list(x)}))
     got = near_vectors.near_duplicate_vectors(table).groupBy("n_links", "component_id").count().collect()
     assert [tuple(r) for r in got] == [(n - 1, 0, n)]
+
+
+def test_queries_are_taken_batch_by_batch():
+    x = np.tile([[0.6, 0.8]], (9, 1))
+    taken = []
+
+    def batches():
+        for k in range(0, 9, 3):
+            taken.append(k)
+            yield np.arange(k, k + 3), x[k : k + 3]
+
+    found = near_vectors.compare(batches(), np.arange(9), np.ones(9), x, 0.9)
+    for k in range(0, 9, 3):
+        own, _, links = next(found)
+        assert taken[-1] == k and own.tolist() == [k, k + 1, k + 2] and links.tolist() == [8, 8, 8]
