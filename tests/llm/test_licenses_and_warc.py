@@ -1,5 +1,9 @@
 """Licence look-up and WARC derivatives on small rows made up for the test."""
 
+import textwrap
+
+import pytest
+
 from txwatch.llm import licenses, warc
 
 
@@ -11,6 +15,16 @@ def test_license_matches(spark):
     assert got == {0: (None, []), 1: (None, []), 2: ("MIT", []), 3: (None, ["MIT"]), 4: (None, [])}
 
 
+@pytest.mark.parametrize("width", [60, 72, 78, 79, 80])
+def test_wrapped_texts_below_a_copyright_line(spark, width):
+    heads = ["(c) 2024 Jane Doe", "© Jane Doe", "Copyright Jane Doe\nAll rights reserved.", "# Copyright (C) 2001, 2024 Jane Doe"]
+    whole = [(name, text) for name, text in licenses.KNOWN if len(text) > 600]
+    texts = [(name, heads[i % 4] + "\n\n" + textwrap.fill(text, width)) for i, (name, text) in enumerate(whole * 4 + whole[:1])]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.text_license for r in licenses.license_matches(docs, licenses.known_licenses(spark)).collect()}
+    assert got == {i: name for i, (name, _) in enumerate(texts)}
+
+
 def test_derivatives(spark):
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<title>T</title><script>x</script><p>a &amp; b</p>"
     rows = [("<urn:1>", "http://a", "2026", block), (None, None, None, None)]

@@ -58,12 +58,19 @@ KNOWN = (
 )
 # Spellings that the licence matching guidelines treat as the same word.
 EQUIVALENT = (("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"), ("copyright owner", "copyright holder"))
+# Lines that state a copyright: a sign, year, placeholder or name follows the word. Other
+# lines may start with it where a licence text is wrapped, or with (c) in a list.
+COPYRIGHT = (
+    r"(?m)^[^\w\n(©]*(?:(?i:copyright)[^\w\n]*(?:(?i:\(c\))|©|\d{4}|[\[<{])"
+    r"|Copyright[ \t:,]+(?:by[ \t]+)?(?!Holder|Owner|Notice|License|Law|Act|Statement)\p{Lu}"
+    r"|(?i:\(c\))[^\n]*\b(?:19|20)\d{2}\b|(?i:\(c\))[ \t]*(?i:copyright)\b|©|(?i:all rights reserved)[. \t]*$).*$"
+)
 
 
 def canonical_lines(column: str | Column) -> Column:
     """Text without what may differ between copies of one licence: case, lines that
     state a copyright, punctuation, spaces and equivalent spellings. Line breaks stay."""
-    c = F.regexp_replace(F.lower(column), r"(?m)^[^\w\n]*+(?:copyright\b|\(c\)|©).*$", "")
+    c = F.lower(F.regexp_replace(column, COPYRIGHT, ""))
     c = F.regexp_replace(c, r"[^\p{L}\p{N}\n]+", " ")
     for other, usual in EQUIVALENT:
         c = F.replace(c, F.lit(other), F.lit(usual))
