@@ -25,6 +25,22 @@ def test_wrapped_texts_below_a_copyright_line(spark, width):
     assert got == {i: name for i, (name, _) in enumerate(texts)}
 
 
+def test_long_texts_and_standard_headers(spark):
+    apache = (licenses.TEXTS / "Apache-2.0.txt").read_text()
+    header = apache[apache.index("   Copyright [") :].replace("[yyyy] [name of copyright owner]", "2024 Jane Doe")
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,"""
+    texts = [apache.replace("[yyyy] [name of copyright owner]", "2024 Jane Doe"), (licenses.TEXTS / "GPL-3.0-only.txt").read_text(), header, gpl]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text_license, r.line_licenses) for r in licenses.license_matches(docs, licenses.known_licenses(spark)).collect()}
+    assert (got[0][0], got[1][0]) == ("Apache-2.0", "GPL-3.0-only")
+    assert got[2] == (None, ["Apache-2.0"]) and got[3] == (None, ["GPL-3.0-or-later"])
+
+
 def test_derivatives(spark):
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<title>T</title><script>x</script><p>a &amp; b</p>"
     rows = [("<urn:1>", "http://a", "2026", block), (None, None, None, None)]

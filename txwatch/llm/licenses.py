@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Published licence texts and notices by SPDX identifier.
+# Published licence texts and notices by SPDX identifier. Longer texts are in the files
+# of TEXTS, named <identifier>.txt; further wordings of one licence end in ~2, ~3 and so on.
+TEXTS = Path(__file__).parent / "license_texts"
 _WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
 WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
 PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
@@ -38,26 +42,37 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
 COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_GNU = """This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public
+License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
 KNOWN = (
     ("MIT", _MIT),
     ("MIT", "MIT License\n" + _MIT),
+    ("MIT", "The MIT License\n" + _MIT),
     ("MIT", "The MIT License (MIT)\n" + _MIT),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("ISC", _ISC.format(", provided that the above copyright notice and this permission notice appear in all copies")),
-    ("0BSD", _ISC.format("")),
-    ("BSD-2-Clause", _BSD2 + _WARRANTY),
-    ("BSD-3-Clause", _BSD2 + _BSD3 + _WARRANTY),
+    *(("ISC", title + _ISC.format(", provided that the above copyright notice and this permission notice appear in all copies")) for title in ("", "ISC License\n", "The ISC License\n")),
+    *(("0BSD", title + _ISC.format("")) for title in ("", "BSD Zero Clause License\n", "Zero-Clause BSD\n")),
+    *(("BSD-2-Clause", title + _BSD2 + _WARRANTY) for title in ("", "BSD 2-Clause License\n")),
+    *(("BSD-3-Clause", title + _BSD2 + _BSD3 + _WARRANTY) for title in ("", "BSD 3-Clause License\n")),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at"""),
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    *((f"GPL-{v}.0-or-later", _GNU.format(what, "", v)) for v in "23" for what in ("program", "library", "file")),
+    *((f"LGPL-{v}-or-later", _GNU.format(what, "Lesser ", v.removesuffix(".0"))) for v in ("2.1", "3.0") for what in ("program", "library", "file")),
+    ("AGPL-3.0-or-later", _GNU.format("program", "Affero ", 3)),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
 )
 # Spellings that the licence matching guidelines treat as the same word.
-EQUIVALENT = (("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"), ("copyright owner", "copyright holder"))
+EQUIVALENT = (("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"), ("copyright owner", "copyright holder"), ("https", "http"))
 # Lines that state a copyright: a sign, year, placeholder or name follows the word. Other
 # lines may start with it where a licence text is wrapped, or with (c) in a list.
 COPYRIGHT = (
@@ -86,16 +101,18 @@ def license_matches(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     `docs` has doc_id and text, `known` license and text; other columns are ignored.
     Returns per document doc_id, text_license (the whole text is that licence) and
-    line_licenses (sorted licences that single lines state; empty without any). Null
+    line_licenses (sorted licences that single lines or paragraphs state; empty without any). Null
     and empty texts match nothing, repeated known texts count once, and of several
     licences with one canonical text the first by name is taken. An empty table gives an empty table.
 
-    Only digests are compared, so the join is one hash lookup per text or line.
+    Only digests are compared, so the join is one hash lookup per text, paragraph or line.
     """
     catalogue = known.select("license", whole(canonical_lines("text")).alias("text")).where("text <> ''")
     catalogue = catalogue.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("license").alias("license"))
     lines = docs.select("doc_id", canonical_lines("text").alias("text"))
-    parts = lines.select("doc_id", F.posexplode(F.concat(F.array(whole("text")), F.split("text", "\n"))).alias("part", "text"))
+    paragraphs = F.transform(F.filter(F.split("text", r"\n *\n[ \n]*"), lambda p: p.contains("\n")), whole)
+    paragraphs = F.array_remove(paragraphs, whole("text"))
+    parts = lines.select("doc_id", F.posexplode(F.concat(F.array(whole("text")), F.split("text", "\n"), paragraphs)).alias("part", "text"))
     found = (
         parts.select("doc_id", "part", F.trim("text").alias("text"))
         .where("text <> ''")
@@ -115,5 +132,15 @@ def license_matches(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def known_licenses(spark) -> DataFrame:
-    """The licence texts and notices that this module states."""
-    return spark.createDataFrame(KNOWN, "license string, text string")
+    """The licence texts and notices that this module and its text files state.
+
+    Texts also count without the instructions after their terms, and without the
+    line that ends the terms.
+    """
+    known = list(KNOWN)
+    for path in sorted(TEXTS.glob("*.txt")):
+        name, text = path.stem.split("~")[0], path.read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        known += [(name, text), (name, terms), (name, terms + end)]
+    known += [(name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in known})]
+    return spark.createDataFrame(known, "license string, text string")
