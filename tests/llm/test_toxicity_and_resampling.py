@@ -52,3 +52,10 @@ def test_resampling_prefers_texts_like_the_target(spark):
     assert sorted(got) == sorted(resample(docs, target, share=0.5).collect())
     assert resample(docs.limit(0), target).count() == 0
     assert resample(docs, target.limit(0)).where("log_weight <> 0").count() == 0
+
+
+def test_log_weight_adds_up_over_words_and_pairs(spark):
+    texts = ["good", "good good", "good good good", "bad bad bad bad"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    one, two, three, _ = (r.log_weight for r in resample(docs, docs.where("doc_id < 3").select("doc_id")).orderBy("doc_id").collect())
+    assert one > 0 and abs((three - two) - (two - one)) < 1e-9

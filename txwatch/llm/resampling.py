@@ -72,8 +72,7 @@ def resample(docs: DataFrame, target_ids: DataFrame, share: float = SHARE, seed:
 
     Target texts are those of `docs` whose doc_id is in `target_ids`. Both models are
     bags of hashed words and word pairs, counted over all texts. A text's log weight is
-    the mean log ratio of target to raw probability over its n-grams, times their
-    number's square root, so that long texts do not outweigh all chance. Adding Gumbel
+    the log ratio of its probabilities in the target and the raw model. Adding Gumbel
     noise and keeping the largest keys draws without replacement in proportion to the
     weights; the noise comes from `seed` and doc_id alone, so a rerun selects the same.
 
@@ -94,8 +93,7 @@ def resample(docs: DataFrame, target_ids: DataFrame, share: float = SHARE, seed:
         for batch in batches:
             weights = []
             for words in text.word_lists(batch.column(1)):
-                found = shared.value[_buckets(words)]
-                weights.append(float(found.sum() / np.sqrt(len(found))) if len(found) else 0.0)
+                weights.append(float(shared.value[_buckets(words)].sum()))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights, pa.float64())], ["doc_id", "log_weight"])
 
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / (1 << 52)
