@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.llm.contamination import contamination
+from txwatch.llm.infilling import fill_in_middle
 from txwatch.llm.jaccard_join import similar_groups
 from txwatch.llm.lattice_lm import score_texts
 from txwatch.llm.licenses import known_licenses, license_matches
 from txwatch.llm.near_vectors import near_duplicate_vectors
+from txwatch.llm.repeated_lines import drop_repeated_lines
 from txwatch.llm.repeats import remove_repeats
 from txwatch.llm.resampling import resample
+from txwatch.llm.source_divergence import source_divergence
 from txwatch.llm.subwords import encode_and_decode
 from txwatch.llm.toxicity import toxicity_scores
 from txwatch.sources.tables import table_path
@@ -77,3 +80,21 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more."""
     return near_duplicate_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def fill_in_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-middle example, cut at line ends."""
+    made = fill_in_middle(table(spark, tables_dir, "documents"))
+    digests = (F.sha2(c, 256).alias(f"{c}_sha256") for c in ("output", "restored"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the lines that five or more share."""
+    kept = drop_repeated_lines(table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def divergent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the word use of each source is from its peers and its language."""
+    return source_divergence(table(spark, tables_dir, "documents"))
