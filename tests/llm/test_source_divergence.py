@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
+from txwatch.llm import source_divergence as module
 from txwatch.llm.source_divergence import source_divergence
 
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -43,7 +46,9 @@ def expected(rows, min_docs, ranks):
     return out
 
 
-def test_matches_plain_version(spark):
+@pytest.mark.parametrize("slab", [1_000_000, 50])
+def test_matches_plain_version(spark, monkeypatch, slab):
+    monkeypatch.setattr(module, "SLAB_POSTINGS", slab)
     draw = random.Random(5)
     words = [*"abcdefghijklm", "Éa", "éa", "ZZ", "zz", "straße", "𝄞", "naïve"]
     rows = [

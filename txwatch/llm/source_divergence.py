@@ -16,6 +16,7 @@ MIN_DOCS = 3
 TERM_RANKS = 200
 SCALE = 1_000_000_000
 SLAB_POSTINGS = 1_000_000
+SLAB_GAIN = 16
 NOT_LETTERS = np.zeros(256, bool)
 NOT_LETTERS[[*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
 
@@ -154,16 +155,16 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, ranks: int = TE
     index = staged(index.where(F.col("docs") >= min_docs).drop("docs"), "term_index")
 
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = index.agg(F.sum(F.size("postings"))).first()[0] or 0
-    slab_size = min(SLAB_POSTINGS, 1 + size // (2 * tasks))
-    langs = index.groupBy("lang").agg(
-        F.count("*").alias("terms"),
-        F.sum("total").alias("lang_total"),
-        F.ceil(F.sum(F.size("postings")) / slab_size).alias("slabs"),
-    )
+    size = F.sum(F.size("postings"))
+    share = 1 + (index.agg(size).first()[0] or 0) // (2 * tasks)
+    langs = index.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("total").alias("lang_total"), size.alias("size"))
     used = index.select("lang", F.explode("postings").alias("p")).groupBy("lang", "p.source").agg(F.sum("p.count").alias("total"))
     groups = docs.select("lang", "source").distinct().join(used, ["lang", "source"], "left").join(langs, "lang", "left")
-    groups = staged(groups.fillna({"total": 0, "terms": 0, "lang_total": 0, "slabs": 1}), "sources")
+    # A slab returns at most n * (n + ranks) rows for n sources, and takes in far more.
+    n = F.count("*").over(Window.partitionBy("lang"))
+    slab_size = F.least(F.lit(SLAB_POSTINGS), F.greatest(F.lit(share), SLAB_GAIN * n * (n + ranks)))
+    groups = groups.fillna(0).withColumn("slabs", F.greatest(F.lit(1), F.ceil(F.col("size") / slab_size))).drop("size")
+    groups = staged(groups, "sources")
 
     slabs = small_or_shuffled(groups.select("lang", "slabs").distinct())
     terms = index.join(slabs, "lang").withColumn("slab", F.pmod(F.xxhash64("term"), "slabs")).drop("slabs")
