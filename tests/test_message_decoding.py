@@ -33,3 +33,16 @@ def test_wall_time_ignores_session_zone(spark, zone):
         assert [r[0] for r in df.select(format_wall_time(parse_wall_time("t"))).collect()] == texts
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_only_strings_are_labels(spark):
+    labels = ['"x"', "5", "true", '{"a": "x"}', '["x"]', "null", '""', '"5"']
+    values = [f'{{"card_id": "A", "{field}": {label}}}' for field in ("anomaly", "message") for label in labels]
+    values += ['{"anomaly": 5, "message": "y"}', '{"card_id": "A"}']
+    time = dt.datetime(2026, 3, 2)
+    bus = spark.createDataFrame([(None, v.encode(), "Alarm", 0, i, time, 0) for i, v in enumerate(values)], schemas.BUS_RECORD)
+    rows = messages.route_topic(bus).orderBy("offset").collect()
+    text = ["x", None, None, None, None, None, "", "5"]
+    assert [r["label"] for r in rows] == [*text, *text, "y", None]
+    assert [r["shape"] for r in rows] == ["typed"] * 8 + ["message"] * 8 + ["typed", None]
+    assert messages.typed_alarms_as_messages(bus).count() == 3

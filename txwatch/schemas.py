@@ -117,8 +117,9 @@ BUS_RECORD = T.StructType(
 )
 
 # Message fields as decoded text; numbers are cast afterwards so that a
-# number and a numeric string give the same double.
+# number and a numeric string give the same double. Labels keep their JSON type,
+# since only strings count as labels.
 WIRE_TEXT = T.StructType(
     [T.StructField(name, T.StringType()) for name in WIRE_FIELDS]
-    + [T.StructField("anomaly", T.StringType()), T.StructField("message", T.StringType())]
+    + [T.StructField("anomaly", T.VariantType()), T.StructField("message", T.VariantType())]
 )

@@ -42,13 +42,18 @@ def parse_object(text: Column) -> Column:
     return F.when((F.size(parsed) == 1) & braced & F.is_valid_utf8(text), parsed).otherwise(F.array())
 
 
+def label_text(field: Column) -> Column:
+    """A label field's text; null when the field is missing or not a JSON string."""
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
+
+
 def decode(bus: DataFrame) -> DataFrame:
     """Decode message values.
 
     Returns topic, partition, offset, `message_time`, `text` (the value as
     text), `decoded`, the seven transaction fields (numbers coerced, all null
-    when not decoded), the alarm fields `anomaly` and `message`, and
-    `has_anomaly` / `has_message` (whether those keys are present).
+    when not decoded), the alarm fields `anomaly` and `message` where they are
+    strings, and `has_anomaly` / `has_message` (whether those keys are present).
 
     The parsed struct comes out of a generator (`explode_outer`), so later
     filters on decoded fields stay above the parse instead of being pushed
@@ -61,7 +66,6 @@ def decode(bus: DataFrame) -> DataFrame:
     for name in schemas.WIRE_FIELDS:
         raw = F.col(f"_msg.{name}")
         fields.append((C.as_amount(raw) if name in schemas.NUMERIC_WIRE_FIELDS else raw).alias(name))
-    keys = F.when(F.col("_msg").isNotNull(), F.json_object_keys(F.col("text")))
     return out.select(
         "topic",
         "partition",
@@ -70,10 +74,10 @@ def decode(bus: DataFrame) -> DataFrame:
         "text",
         F.col("_msg").isNotNull().alias("decoded"),
         *fields,
-        F.col("_msg.anomaly").alias("anomaly"),
-        F.col("_msg.message").alias("message"),
-        F.coalesce(F.array_contains(keys, "anomaly"), F.lit(False)).alias("has_anomaly"),
-        F.coalesce(F.array_contains(keys, "message"), F.lit(False)).alias("has_message"),
+        label_text(F.col("_msg.anomaly")).alias("anomaly"),
+        label_text(F.col("_msg.message")).alias("message"),
+        F.col("_msg.anomaly").isNotNull().alias("has_anomaly"),
+        F.col("_msg.message").isNotNull().alias("has_message"),
     )
 
 
