@@ -80,6 +80,21 @@ def zscore_outliers(
     return hits.select(*schemas.TRANSACTION_COLUMNS, F.lit(schemas.ZSCORE_OUTLIER).alias("anomaly"))
 
 
+def partition_outliers(
+    rows: DataFrame,
+    by: str,
+    block: int = schemas.BLOCK_SIZE,
+    k: float = schemas.ZSCORE_K,
+    part_rows: int | None = None,
+) -> DataFrame:
+    """Outliers in blocks of the rows that share `by`, such as a topic partition. Rows
+    without a card count too."""
+    usable = rows.filter(C.usable_amount("transaction_value"))
+    stats = S.ordered_by_key(usable, by, "seq", _block_stats(block), lookback=block - 1, part_rows=part_rows)
+    hits = stats.filter(_outlier(k))
+    return hits.select(*schemas.TRANSACTION_COLUMNS, F.lit(schemas.ZSCORE_OUTLIER).alias("anomaly"))
+
+
 def amount_deviation(
     events: DataFrame, block: int = schemas.BLOCK_SIZE, part_rows: int | None = None
 ) -> DataFrame:

@@ -86,9 +86,9 @@ def limit_changes(events: DataFrame, part_rows: int | None = None) -> DataFrame:
     )
 
 
-def late_arrivals(events: DataFrame, delay_seconds: int = 60, part_rows: int | None = None) -> DataFrame:
-    """Transactions whose event time is behind the watermark at their arrival:
-    the greatest event time among earlier arrivals minus `delay_seconds`.
+def watermarks(events: DataFrame, delay_seconds: int = 60, part_rows: int | None = None) -> DataFrame:
+    """seq, card_id, event_time and the watermark of each transaction at its arrival: the
+    greatest event time among earlier arrivals minus `delay_seconds`, null for the first.
 
     The running maximum over arrival order is computed per range of `seq`
     and carried across ranges by a prefix maximum over one row per range."""
@@ -108,6 +108,11 @@ def late_arrivals(events: DataFrame, delay_seconds: int = 60, part_rows: int | N
             "_seen", F.greatest("_seen", "_carried")
         )
     watermark = F.col("_seen") - F.make_dt_interval(secs=F.lit(delay_seconds))
-    late = rows.withColumn("watermark", watermark).filter(F.col("event_time") < F.col("watermark"))
+    return rows.select("seq", "card_id", "event_time", watermark.alias("watermark"))
+
+
+def late_arrivals(events: DataFrame, delay_seconds: int = 60, part_rows: int | None = None) -> DataFrame:
+    """Transactions whose event time is behind the watermark at their arrival."""
+    late = watermarks(events, delay_seconds, part_rows).filter(F.col("event_time") < F.col("watermark"))
     lateness = (F.unix_micros("watermark") - F.unix_micros("event_time")) / F.lit(1e6)
     return late.select("seq", "card_id", "event_time", "watermark", lateness.alias("lateness_seconds"))

@@ -9,10 +9,11 @@ their output location from the session's checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txwatch.operators import blocks, enrich, monitor, patterns, reports, rules
-from txwatch.session import scratch_path
-from txwatch.sources import messages, registry, sinks
+from txwatch.operators import blocks, cases, enrich, monitor, patterns, reports, rules
+from txwatch.session import job_path, scratch_path
+from txwatch.sources import messages, registry, sinks, versions
 from txwatch.sources.tables import bus_records, card_events, card_holders
 
 # --- transactions: rules --------------------------------------------------
@@ -309,23 +310,51 @@ def recent_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed alarms of the main rules as JSON messages, also written to an alarm folder."""
-    out = sinks.alarm_messages(rules.detect_all(card_events(spark, tables_dir)))
-    staged = sinks.write_table(out, scratch_path(spark, "alarm-messages"))
-    sinks.write_messages(staged, sinks.MessageSink(path=scratch_path(spark, "alarm-folder")))
-    return staged
+    """Typed alarms of the main rules as JSON messages, also published to an alarm folder."""
+    root = job_path(spark, "alarms")
+    out = versions.replace_table(sinks.alarm_messages(rules.detect_all(card_events(spark, tables_dir))), f"{root}/table")
+    sinks.publish_once(out, f"{root}/messages")
+    return out
 
 
 def write_message_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Threshold alarms in the message shape, also written to an alarm folder."""
-    out = sinks.message_alarm_messages(rules.amount_threshold(card_events(spark, tables_dir)))
-    staged = sinks.write_table(out, scratch_path(spark, "message-alarms"))
-    sinks.write_messages(staged, sinks.MessageSink(path=scratch_path(spark, "message-folder")))
-    return staged
+    """Threshold alarms in the message shape, also published to an alarm folder."""
+    root = job_path(spark, "message-alarms")
+    alarms = rules.amount_threshold(card_events(spark, tables_dir))
+    out = versions.replace_table(sinks.message_alarm_messages(alarms), f"{root}/table")
+    sinks.publish_once(out, f"{root}/messages")
+    return out
 
 
 def backfill_detect_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch backfill: the main rules over the landed history, written as one
     alarm table (a rerun replaces it) and read back."""
-    alarms = rules.detect_all(card_events(spark, tables_dir))
-    return sinks.write_table(alarms, scratch_path(spark, "backfill-alarms"))
+    return versions.replace_table(rules.detect_all(card_events(spark, tables_dir)), job_path(spark, "backfill-alarms"))
+
+
+# --- case work -----------------------------------------------------------------
+
+
+def alarm_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alarms of the main rules gathered into one case per card and busy spell."""
+    cards = registry.flatten_registry(card_holders(spark, tables_dir))
+    found = cases.alarm_cases(rules.detect_all(card_events(spark, tables_dir)), cards)
+    return versions.replace_table(found, job_path(spark, "alarm-cases"))
+
+
+def recover_missed_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Limit breaches that live detection missed, published as alarm messages once."""
+    root = job_path(spark, "missed-breaches")
+    missed = versions.replace_table(cases.missed_breaches(card_events(spark, tables_dir)), f"{root}/table")
+    sinks.publish_once(sinks.alarm_messages(missed), f"{root}/messages")
+    return missed
+
+
+def audit_alarm_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected alarms of all five rules against the published ones, with a table of
+    alarms per label and status beside it."""
+    root = job_path(spark, "alarm-audit")
+    audit = versions.replace_table(cases.audit_alarms(bus_records(spark, tables_dir)), f"{root}/alarms")
+    counts = audit.groupBy("label", "status").agg(F.count(F.lit(1)).alias("alarms"))
+    versions.replace_table(counts, f"{root}/counts")
+    return audit

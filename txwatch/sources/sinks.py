@@ -3,14 +3,15 @@
 Typed alarms are JSON objects with the transaction's fields and `anomaly`;
 message alarms put `user_id` first and the label under `message`. Nulls are
 written as JSON null, numbers as JSON numbers. A sink is a message topic
-(Spark's Kafka writer) or a folder of JSON lines; folder writes replace their
-output, so a rerun never duplicates messages.
+(Spark's Kafka writer) or a folder of JSON lines. `publish_once` adds to a folder only
+what it lacks, so a rerun never duplicates messages.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,20 @@ def write_messages(messages: DataFrame, sink: MessageSink) -> None:
     messages.select("value").write.mode("overwrite").options(**sink.options).text(sink.path)
 
 
+def publish_once(messages: DataFrame, path: str) -> None:
+    """Append to a folder of JSON lines those `messages` that it does not hold yet.
+
+    Equal messages count: what stands there n times is left out n times. A rerun, also one
+    after a failure half-way, therefore publishes nothing a second time."""
+    values = messages.select("value")
+    try:
+        values = values.exceptAll(values.sparkSession.read.schema("value string").text(path))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    values.write.mode("append").text(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list | None = None) -> DataFrame:
     """Write a result table, replacing any earlier run, and read it back."""
     writer = df.write.mode("overwrite")
