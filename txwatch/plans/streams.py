@@ -1,9 +1,10 @@
 """Named streaming jobs over a folder of captured topic records.
 
 Each function reads `bus_records` below `tables_dir` as a stream from the
-earliest offset, drains it into output folders with a checkpoint beside them
+earliest offset, takes all there is into output folders with a checkpoint beside them
 and returns the job's main result table read back as a batch DataFrame. With
-`txwatch.jobs.dir` set, a later run takes only the records that came since.
+`txwatch.jobs.dir` set, a later run takes only the records that came since. Jobs
+look for new records each second; with `txwatch.jobs.follow` they keep running.
 Alarm jobs also publish each alarm as one JSON message.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from txwatch import schemas
 from txwatch.session import job_path
@@ -31,17 +33,24 @@ def _output(spark: SparkSession, name: str) -> J.StreamOutput:
     return J.StreamOutput(path=f"{root}/out", checkpoint=f"{root}/checkpoint")
 
 
-def publish(spark: SparkSession, table: str, out: J.StreamOutput) -> None:
-    """Pass on the alarms that a job added to its `table` as JSON messages, one a line."""
+def publisher(spark: SparkSession, table: str, out: J.StreamOutput, trigger: dict | None = None) -> StreamingQuery:
+    """Start passing on the alarms that a job adds to its `table` as JSON messages, one a line."""
     alarms = spark.readStream.schema("value string").parquet(table)
-    J.finish(J.write_alarm_stream(alarms, f"{out.checkpoint}-messages", path=f"{out.path}-messages"))
+    return J.write_alarm_stream(alarms, f"{out.checkpoint}-messages", path=f"{out.path}-messages", trigger=trigger)
+
+
+def publish(spark: SparkSession, table: str, out: J.StreamOutput) -> None:
+    """Pass on the alarms that stand in a job's `table` now."""
+    J.finish(publisher(spark, table, out))
 
 
 def detect_anomalies_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main streaming detector, publishing typed alarms."""
     out = _output(spark, "detect-anomalies")
-    J.finish(J.to_files(J.detect_anomalies(_bus(spark, tables_dir, (schemas.TRANSACTIONS_TOPIC,))), out))
-    publish(spark, out.path, out)
+    alarms = J.detect_anomalies(_bus(spark, tables_dir, (schemas.TRANSACTIONS_TOPIC,)))
+    J.keep_current(
+        lambda: J.to_files(alarms, out, J.EVERY_SECOND), lambda: publisher(spark, out.path, out, J.EVERY_SECOND)
+    )
     return spark.read.parquet(out.path).select(*ALARM_COLUMNS)
 
 
@@ -49,8 +58,11 @@ def threshold_alarm_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Threshold message alarms; undecodable messages go to a quarantine folder."""
     bus = _bus(spark, tables_dir, (schemas.TRANSACTIONS_TOPIC,))
     alarms, bad = _output(spark, "threshold-alarms"), _output(spark, "threshold-quarantine")
-    J.finish(J.to_files(J.threshold_alarms(bus), alarms), J.to_files(J.undecodable(bus), bad))
-    publish(spark, alarms.path, alarms)
+    J.keep_current(
+        lambda: J.to_files(J.threshold_alarms(bus), alarms, J.EVERY_SECOND),
+        lambda: J.to_files(J.undecodable(bus), bad, J.EVERY_SECOND),
+        lambda: publisher(spark, alarms.path, alarms, J.EVERY_SECOND),
+    )
     return spark.read.parquet(alarms.path).select(*MESSAGE_ALARM_COLUMNS)
 
 
@@ -68,9 +80,9 @@ def land_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed transaction table partitioned by event date, plus a quarantine table."""
     bus = _bus(spark, tables_dir, (schemas.TRANSACTIONS_TOPIC,))
     typed, bad = _output(spark, "landed"), _output(spark, "landed-quarantine")
-    J.finish(
-        J.to_files(J.landed_transactions(bus), typed, partition_by=["event_date"]),
-        J.to_files(J.undecodable(bus), bad),
+    J.keep_current(
+        lambda: J.to_files(J.landed_transactions(bus), typed, J.EVERY_SECOND, partition_by=["event_date"]),
+        lambda: J.to_files(J.undecodable(bus), bad, J.EVERY_SECOND),
     )
     cols = ("partition", "offset", *schemas.TRANSACTION_COLUMNS[1:8], "seq", "event_time")
     return spark.read.parquet(typed.path).select(*cols)
@@ -79,7 +91,8 @@ def land_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monitor_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard job; returns the totals row (the other tables sit beside it)."""
     root = job_path(spark, "monitor")
-    J.finish(*J.start_monitor(_bus(spark, tables_dir), f"{root}/out", f"{root}/checkpoint"))
+    bus = _bus(spark, tables_dir)
+    J.keep_current(*J.monitor_starts(bus, f"{root}/out", f"{root}/checkpoint", J.EVERY_SECOND))
     return spark.read.parquet(f"{root}/out/totals")
 
 
@@ -87,14 +100,15 @@ def fraud_type_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alarm counts per label, kept current from the alarm topic."""
     root = job_path(spark, "fraud-types")
     bus = _bus(spark, tables_dir, (schemas.ALARM_TOPIC,))
-    J.finish(J.start_alarm_label_counts(bus, f"{root}/out", f"{root}/checkpoint"))
+    J.keep_current(lambda: J.start_alarm_label_counts(bus, f"{root}/out", f"{root}/checkpoint", J.EVERY_SECOND))
     return spark.read.parquet(f"{root}/out").select("label", "alarms")
 
 
 def stream_monitor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per topic and label, kept current in complete mode."""
     root = job_path(spark, "monitor-counts")
-    J.finish(J.start_label_counts(_bus(spark, tables_dir), f"{root}/out", f"{root}/checkpoint"))
+    bus = _bus(spark, tables_dir)
+    J.keep_current(lambda: J.start_label_counts(bus, f"{root}/out", f"{root}/checkpoint", J.EVERY_SECOND))
     return spark.read.parquet(f"{root}/out/counts")
 
 
@@ -102,6 +116,7 @@ def stream_latest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five latest feed messages, kept current as a snapshot per batch."""
     root = job_path(spark, "latest")
     feed = J.monitor_feed(_bus(spark, tables_dir))
-    J.finish(J.each_batch(feed, J.write_latest(f"{root}/out"), f"{root}/checkpoint"))
+    latest = J.write_latest(f"{root}/out")
+    J.keep_current(lambda: J.each_batch(feed, latest, f"{root}/checkpoint", J.EVERY_SECOND))
     snap = J.latest_snapshot(spark, f"{root}/out")
     return snap.select(*J.monitor.FEED_COLUMNS, F.col("rank").cast("int").alias("rank"))

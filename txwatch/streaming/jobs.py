@@ -29,6 +29,9 @@ from txwatch.streaming import detectors as D
 DRAIN = {"availableNow": True}
 EVERY_SECOND = {"processingTime": "1 second"}
 
+# Keep named jobs running once they are up to date.
+FOLLOW_CONF = "txwatch.jobs.follow"
+
 # Columns of an alarm decoded from a topic message: its position, then fields.
 MESSAGE_COLUMNS = ("partition", "offset", *schemas.TRANSACTION_COLUMNS[1:8])
 
@@ -140,6 +143,24 @@ def each_batch(
     return writer.outputMode(output_mode).trigger(**(trigger or DRAIN)).start()
 
 
+def keep_current(*starts: Callable[[], StreamingQuery]) -> None:
+    """Start queries one after another, each once the one before has taken all there is, so
+    that a query may read what an earlier one writes.
+
+    With the setting `txwatch.jobs.follow` they then run until someone stops them, each on
+    its own trigger. Otherwise they stop once all are up to date; their checkpoints let a
+    later run go on from there."""
+    queries = []
+    for start in starts:
+        queries.append(start())
+        queries[-1].processAllAvailable()
+    if SparkSession.active().conf.get(FOLLOW_CONF, "false") == "true":
+        while not any(q.awaitTermination(1) for q in queries):
+            pass
+    for q in queries:
+        q.stop()
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait for drained queries to stop, and raise what any of them raised."""
     for q in queries:
@@ -159,14 +180,33 @@ def message_alarm_json(alarms: DataFrame) -> DataFrame:
     return alarms.withColumn("value", C.encode_json(*schemas.MESSAGE_ALARM_FIELDS))
 
 
-def detect_anomalies(bus: DataFrame) -> DataFrame:
+def detect_anomalies(bus: DataFrame, columns: Sequence[str] = MESSAGE_COLUMNS) -> DataFrame:
     """The main detector on the transaction topic: limit breaches, spikes and
     location changes per card in (partition, offset) order, as typed alarms."""
     tx = decoded_transactions(bus)
-    alarms = D.detect_all_stream(tx, columns=MESSAGE_COLUMNS, order=("partition", "offset"), dedup=False)
+    alarms = D.detect_all_stream(tx, columns=columns, order=("partition", "offset"), dedup=False)
     return typed_alarm_json(alarms)
 
 
+def alarm_records(bus: DataFrame) -> DataFrame:
+    """The main detector's alarms as records of the alarm topic.
+
+    A record carries its transaction's message time. Its offset follows from that of the
+    transaction and the rule, so a restarted detector writes each record with the same one;
+    a broker gives offsets of its own."""
+    alarms = detect_anomalies(bus, (*MESSAGE_COLUMNS, "event_time"))
+    labels = F.array(*[F.lit(x) for x in (schemas.LIMIT_BREACH, schemas.AVERAGE_SPIKE, schemas.LOCATION_CHANGE)])
+    return alarms.select(
+        F.col("card_id").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(schemas.ALARM_TOPIC).alias("topic"),
+        "partition",
+        (F.col("offset") * 3 + F.array_position(labels, F.col("anomaly")) - 1).alias("offset"),
+        F.col("event_time").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+
+
 def threshold_alarms(bus: DataFrame, threshold: float = schemas.THRESHOLD) -> DataFrame:
     """Message alarms for every decoded transaction message above `threshold`."""
     tx = decoded_transactions(bus)
@@ -305,18 +345,66 @@ def monitor_feed(bus: DataFrame) -> DataFrame:
     return monitor.activity_feed(bus)
 
 
+def monitor_starts(
+    bus: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None, n: int = 5
+) -> list[Callable[[], StreamingQuery]]:
+    """The two queries of the dashboard job, ready to start: complete-mode label counts
+    with totals and alarm percentage, and the latest-messages snapshot with the
+    recent-activity table and histograms, each refreshed per trigger."""
+    feed = monitor_feed(bus)
+    counts, latest = write_counts(out_dir), write_latest(out_dir, n)
+    return [
+        lambda: each_batch(label_counts(feed), counts, f"{checkpoint_dir}/counts", trigger, output_mode="complete"),
+        lambda: each_batch(feed, latest, f"{checkpoint_dir}/latest", trigger),
+    ]
+
+
 def start_monitor(
     bus: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None, n: int = 5
 ) -> list[StreamingQuery]:
-    """The dashboard job: complete-mode label counts with totals and alarm
-    percentage, and the latest-messages snapshot with the recent-activity
-    table and histograms, each refreshed per trigger."""
-    feed = monitor_feed(bus)
-    counts = each_batch(
-        label_counts(feed), write_counts(out_dir), f"{checkpoint_dir}/counts", trigger, output_mode="complete"
+    """Start the dashboard job."""
+    return [start() for start in monitor_starts(bus, out_dir, checkpoint_dir, trigger, n)]
+
+
+def alarm_rates(counts: DataFrame) -> DataFrame:
+    """Per published label: its alarms, all transactions, and alarms per 100 transactions."""
+    transactions = totals_from_counts(counts).select("transactions")
+    alarms = counts.filter(F.col("topic") == schemas.ALARM_TOPIC).join(F.broadcast(transactions))  # one row
+    return alarms.select(
+        F.col("label").alias("anomaly"),
+        F.col("messages").alias("alarms"),
+        "transactions",
+        monitor.percentage("messages", "transactions").alias("alarm_percentage"),
+    )
+
+
+def detect_and_monitor(
+    bus: DataFrame, out_dir: str, monitored: DataFrame | None = None, trigger: dict | None = None
+) -> DataFrame:
+    """Detect anomalies on the transaction topic, publish them to an alarm folder, and keep
+    the dashboard tables current from the transactions and the published alarms.
+
+    Three queries run side by side with checkpoints below `out_dir`: detector, counts and
+    latest messages. The monitors read the alarm folder as a stream and see only what the
+    detector has committed, so after a stop at any point no alarm is lost, published twice
+    or counted twice. `monitored` is the transaction topic as the monitors see it, by default
+    `bus` itself. Returns `alarm_rates` of the current counts."""
+    spark = bus.sparkSession
+    trigger = trigger or EVERY_SECOND
+    folder = f"{out_dir}/alarm-topic"
+
+    figures, checkpoints = f"{out_dir}/figures", f"{out_dir}/checkpoints"
+
+    def monitors(which: int) -> StreamingQuery:
+        feed = (bus if monitored is None else monitored).unionByName(topic_stream(spark, folder))
+        return monitor_starts(feed, figures, checkpoints, trigger)[which]()
+
+    keep_current(
+        lambda: to_files(alarm_records(bus), StreamOutput(folder, f"{checkpoints}/detector"), trigger),
+        lambda: monitors(0),
+        lambda: monitors(1),
     )
-    latest = each_batch(feed, write_latest(out_dir, n), f"{checkpoint_dir}/latest", trigger)
-    return [counts, latest]
+    return alarm_rates(spark.read.parquet(f"{figures}/counts"))
 
 
 def start_label_counts(
