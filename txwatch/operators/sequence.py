@@ -164,7 +164,8 @@ def with_parts(df: DataFrame, key: str | None, order: str, split: Split) -> Data
     """Attach `_part`: 0 for a cold key, 1.. for the parts of a hot key, and
     `_hot` (whether the row's key is split)."""
     if split.whole or key is None:
-        ends = F.lit(split.ends).cast("array<long>")
+        # One literal, not one per part, so the plan has as many nodes for any number of parts.
+        ends = F.split(F.lit(",".join(map(str, split.ends))), ",").cast("array<long>")
         return df.withColumn(PART, _part_of(F.col(order), ends, len(split.ends))).withColumn(HOT, F.lit(True))
     joined = df.join(hot_table(df, key, split), key, "left")
     most = max(len(ends) for _, ends in split.hot)
