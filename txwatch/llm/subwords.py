@@ -11,7 +11,8 @@ scores of the prefix that it shares with the word before it.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -28,7 +29,7 @@ SPACE = np.zeros(256, bool)
 SPACE[0x20] = True
 CONTROL = np.zeros(256, bool)
 CONTROL[:0x20] = True
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 250_000
 
 
 @dataclass
@@ -193,32 +194,61 @@ def marked_words(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.
         yield data, starts, np.append(starts[1:], len(data)), np.searchsorted(starts, offsets)
 
 
+def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
+    """A function that turns a column of texts into lists of piece ids, some texts at a time."""
+    # A word's ids are kept as packed bytes, a fraction of a list of numbers.
+    table = WordTable(lambda words: (array("i", ids).tobytes() for ids in vocabulary.best_paths(words)))
+
+    def encoded(column: pa.Array) -> Iterator[pa.ListArray]:
+        for data, starts, ends, texts in marked_words(column):
+            rows = table.index(data, starts, ends)
+            used, rows = np.unique(rows, return_inverse=True)
+            packed = [table.values[k] for k in used.tolist()]
+            sizes = np.array([len(x) // 4 for x in packed], np.int64)
+            flat = np.frombuffer(b"".join(packed), np.int32)
+            heads = np.cumsum(sizes) - sizes
+            ends_at = np.concatenate([[0], np.cumsum(sizes[rows])]).astype(np.int64)
+            within = np.arange(ends_at[-1]) - np.repeat(ends_at[:-1], sizes[rows])
+            ids = flat[np.repeat(heads[rows], sizes[rows]) + within]
+            yield pa.ListArray.from_arrays(ends_at[texts].astype(np.int32), pa.array(ids))
+
+    return encoded
+
+
+def _decoder(surface: list[bytes]) -> Callable[[pa.Array], pa.Array]:
+    """A function that turns lists of piece ids into the texts they spell."""
+    sizes = np.array([len(x) for x in surface], np.int64)
+    heads = np.cumsum(sizes) - sizes
+    flat = np.frombuffer(b"".join(surface), np.uint8)
+
+    def decoded(column: pa.Array) -> pa.Array:
+        texts = []
+        for ids in column:
+            ids = ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else np.zeros(0, np.int64)
+            n = sizes[ids]
+            within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            texts.append(flat[np.repeat(heads[ids], n) + within].tobytes()[1:].decode(errors="replace"))
+        return pa.array(texts, pa.string())
+
+    return decoded
+
+
 def encode(docs: DataFrame, model_file: str, *kept: str) -> DataFrame:
     """`kept` columns and `piece_ids`, the best-scoring segmentation of each text.
 
-    Whole texts of any length; null and empty texts have no pieces. The model file is
-    read once, where the query is built.
+    Whole texts of any length; null and empty texts have no pieces, and repeated rows come
+    back as often as they occur. The model file is read once, where the query is built.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(vars(Vocabulary.load(model_file)))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(Vocabulary(**vocabulary.value).best_paths)
+        encoded = _encoder(Vocabulary(**vocabulary.value))
         for batch in batches:
             done = 0
-            for data, starts, ends, texts in marked_words(batch.column(0)):
-                rows = table.index(data, starts, ends)
-                used, rows = np.unique(rows, return_inverse=True)
-                lists = [table.values[k] for k in used.tolist()]
-                sizes = np.array([len(x) for x in lists], np.int64)
-                flat = np.array([i for x in lists for i in x], np.int32)
-                heads = np.cumsum(sizes) - sizes
-                ends_at = np.concatenate([[0], np.cumsum(sizes[rows])]).astype(np.int64)
-                within = np.arange(ends_at[-1]) - np.repeat(ends_at[:-1], sizes[rows])
-                ids = flat[np.repeat(heads[rows], sizes[rows]) + within]
-                column = pa.ListArray.from_arrays(ends_at[texts].astype(np.int32), pa.array(ids))
-                others = [c.slice(done, len(column)) for c in batch.columns[1:]]
-                done += len(column)
-                yield pa.RecordBatch.from_arrays([*others, column], [*kept, "piece_ids"])
+            for ids in encoded(batch.column(0)):
+                others = [c.slice(done, len(ids)) for c in batch.columns[1:]]
+                done += len(ids)
+                yield pa.RecordBatch.from_arrays([*others, ids], [*kept, "piece_ids"])
 
     fields = "".join(f"`{name}` {kind}, " for name, kind in docs.select(*kept).dtypes)
     return docs.select("text", *kept).mapInArrow(run, f"{fields}piece_ids array<int>")
@@ -229,28 +259,31 @@ def decode(encoded: DataFrame, model_file: str, *kept: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(Vocabulary.load(model_file).surface)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = np.array([len(x) for x in shared.value], np.int64)
-        heads = np.cumsum(sizes) - sizes
-        flat = np.frombuffer(b"".join(shared.value), np.uint8)
+        decoded = _decoder(shared.value)
         for batch in batches:
-            texts = []
-            for ids in batch.column(0):
-                ids = ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else np.zeros(0, np.int64)
-                n = sizes[ids]
-                within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                texts.append(flat[np.repeat(heads[ids], n) + within].tobytes()[1:].decode(errors="replace"))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(texts, pa.string())], [*kept, "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], decoded(batch.column(0))], [*kept, "decoded"])
 
     fields = "".join(f"`{name}` {kind}, " for name, kind in encoded.select(*kept).dtypes)
     return encoded.select("piece_ids", *kept).mapInArrow(run, f"{fields}decoded string")
 
 
 def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
-    """doc_id, piece_ids, n_pieces and `exact`, whether decoding them gives the text back."""
-    encoded = encode(docs.select("doc_id", "text"), model_file, "doc_id", "text")
-    return decode(encoded, model_file, "doc_id", "piece_ids", "text").select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").alias("n_pieces"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"),
-    )
+    """doc_id, piece_ids, n_pieces and `exact`, whether decoding them gives the text back.
+
+    Ids are decoded where they were made, so a text passes through one Python process."""
+    vocabulary = docs.sparkSession.sparkContext.broadcast(vars(Vocabulary.load(model_file)))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Vocabulary(**vocabulary.value)
+        encoded, decoded = _encoder(model), _decoder(model.surface)
+        for batch in batches:
+            done = 0
+            for ids in encoded(batch.column(1)):
+                doc_id, texts = (c.slice(done, len(ids)) for c in batch.columns)
+                done += len(ids)
+                exact = pc.equal(decoded(ids), texts.fill_null(""))
+                columns = [doc_id, ids, pc.list_value_length(ids), exact]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece_ids", "n_pieces", "exact"])
+
+    kind = dict(docs.dtypes)["doc_id"]
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, piece_ids array<int>, n_pieces int, exact boolean")
