@@ -14,8 +14,10 @@
 
 Inside a state function the rows of a micro-batch arrive in chunks in no
 particular order, so they are concatenated and sorted by the order columns;
-everything else is vectorised pandas over the card's rows. Rows whose order
-value was already seen (redelivered copies) are skipped when `dedup` is on.
+everything else is vectorised pandas over the card's rows. With `dedup`, redelivered
+copies are skipped. So are rows that arrive in a later micro-batch than a newer row of
+their key, since the rules have moved on; with `keep_skipped` these come out with a
+null label, so that none disappears without a record.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ CARD_STATE = T.StructType(
         T.StructField("has_place", T.BooleanType()),
         T.StructField("latitude", T.DoubleType()),
         T.StructField("longitude", T.DoubleType()),
+        T.StructField("orders", T.ArrayType(T.LongType())),
     ]
 )
 
@@ -49,9 +52,14 @@ BLOCK_STATE = T.StructType(
         T.StructField("n", T.LongType()),
         T.StructField("mean", T.DoubleType()),
         T.StructField("m2", T.DoubleType()),
+        T.StructField("orders", T.ArrayType(T.LongType())),
     ]
 )
 
+# Order values kept per key, to tell a redelivered copy from a row that arrives late.
+# A copy of an older row counts as late.
+REMEMBERED = 99
+
 
 def stream_watermark(tx: DataFrame, delay: str = schemas.WATERMARK_DELAY, column: str = "event_time") -> DataFrame:
     """Event time with bounded disorder: the watermark trails the largest
@@ -84,6 +92,20 @@ def _sorted_batch(order: list):
     return batch
 
 
+def _fresh_rows(last: str):
+    """A function that parts a key's sorted rows into those to judge, those that arrive
+    after a newer row, and the order values to remember."""
+
+    def split(pdf, last_order, orders):
+        pdf = pdf.drop_duplicates(subset=[last], keep="first")
+        seen = pdf[last] <= last_order if last_order is not None else pdf[last] != pdf[last]
+        late = pdf[seen & ~pdf[last].isin(orders or [])]
+        fresh = pdf[~seen].reset_index(drop=True)
+        return fresh, late, [*(orders or []), *late[last].tolist(), *fresh[last].tolist()][-REMEMBERED:]
+
+    return split
+
+
 def card_rules(
     tx: DataFrame,
     order: Sequence[str] = ("seq",),
@@ -93,6 +115,7 @@ def card_rules(
     factor: float = schemas.AVERAGE_FACTOR,
     min_rows: int = schemas.AVERAGE_MIN_ROWS,
     dedup: bool = True,
+    keep_skipped: bool = False,
 ) -> DataFrame:
     """Moving-average spikes and/or location changes per card on a stream.
 
@@ -100,7 +123,8 @@ def card_rules(
     and the `order` columns; rows without a card or a usable amount are
     skipped. Output: `columns` plus `anomaly`, one row per firing rule.
     With `dedup`, the last order column must be a unique arrival number
-    and a row at or below the card's last one is skipped."""
+    and a row at or below the card's last one is skipped; `keep_skipped`
+    returns those that are no copies, with a null `anomaly`."""
     rows = tx.filter(F.col("card_id").isNotNull() & C.usable_amount("transaction_value"))
     out_schema = _schema_of(rows, columns, [T.StructField("anomaly", T.StringType())])
     last = list(order)[-1]
@@ -109,6 +133,7 @@ def card_rules(
     out_cols = list(columns)
     batch = _sorted_batch(list(order))
     spike_label, move_label = schemas.AVERAGE_SPIKE, schemas.LOCATION_CHANGE
+    fresh_rows = _fresh_rows(last)
 
     def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         import numpy as np
@@ -119,16 +144,17 @@ def card_rules(
 
         pdf = batch(pdfs)
         if state.exists:
-            last_order, seen, amounts, has_place, lat, lon = state.get
+            last_order, seen, amounts, has_place, lat, lon, orders = state.get
             amounts = list(amounts or [])
         else:
-            last_order, seen, amounts, has_place, lat, lon = None, 0, [], False, None, None
+            last_order, seen, amounts, has_place, lat, lon, orders = None, 0, [], False, None, None, []
         if dedup:
-            pdf = pdf.drop_duplicates(subset=[last], keep="first")
-            if last_order is not None:
-                pdf = pdf[pdf[last] > last_order]
-            pdf = pdf.reset_index(drop=True)
+            pdf, late, orders = fresh_rows(pdf, last_order, orders)
+            if keep_skipped and len(late):
+                yield late[out_cols].assign(anomaly=None)
         if pdf.empty:
+            if state.exists:
+                state.update((last_order, seen, amounts, has_place, lat, lon, orders))
             return
         values = pdf["transaction_value"].astype("float64").to_numpy()
         fired = []
@@ -158,7 +184,7 @@ def card_rules(
             lon = None if pd.isna(tail["longitude"]) else float(tail["longitude"])
             has_place = True
         new_last = int(pdf[last].iloc[-1]) if dedup else last_order
-        state.update((new_last, int(seen + len(pdf)), amounts, bool(has_place), lat, lon))
+        state.update((new_last, int(seen + len(pdf)), amounts, bool(has_place), lat, lon, orders))
         if fired:
             yield pd.concat(fired, ignore_index=True)
 
@@ -176,10 +202,12 @@ def block_zscore(
     block: int = schemas.BLOCK_SIZE,
     k: float = schemas.ZSCORE_K,
     dedup: bool = True,
+    keep_skipped: bool = False,
 ) -> DataFrame:
     """Block z-score outliers on a stream, keyed by `key` (a card, or a topic
     partition for arrival order per partition). Blocks of `block` rows carry
-    across micro-batches; a block's statistics are dropped after its last row."""
+    across micro-batches; a block's statistics are dropped after its last row.
+    `dedup` and `keep_skipped` are those of `card_rules`."""
     rows = tx.filter(F.col(key).isNotNull() & C.usable_amount("transaction_value"))
     out_schema = _schema_of(rows, columns, [T.StructField(label_col, T.StringType())])
     last = list(order)[-1]
@@ -187,18 +215,20 @@ def block_zscore(
     min_row = int(k * k) + 1
     batch = _sorted_batch(list(order))
     label = schemas.ZSCORE_OUTLIER
+    fresh_rows = _fresh_rows(last)
 
     def step(key_value, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         import numpy as np
 
         pdf = batch(pdfs)
-        last_order, n, mean, m2 = state.get if state.exists else (None, 0, 0.0, 0.0)
+        last_order, n, mean, m2, orders = state.get if state.exists else (None, 0, 0.0, 0.0, [])
         if dedup:
-            pdf = pdf.drop_duplicates(subset=[last], keep="first")
-            if last_order is not None:
-                pdf = pdf[pdf[last] > last_order]
-            pdf = pdf.reset_index(drop=True)
+            pdf, late, orders = fresh_rows(pdf, last_order, orders)
+            if keep_skipped and len(late):
+                yield late[out_cols].assign(**{label_col: None})
         if pdf.empty:
+            if state.exists:
+                state.update((last_order, n, mean, m2, orders))
             return
         values = pdf["transaction_value"].astype("float64")
         if n >= block:
@@ -227,7 +257,7 @@ def block_zscore(
         else:
             n, mean, m2 = last_row, float(run_mean[-1]), float(run_m2[-1])
         new_last = int(pdf[last].iloc[-1]) if dedup else last_order
-        state.update((new_last, int(n), float(mean), float(m2)))
+        state.update((new_last, int(n), float(mean), float(m2), orders))
         if flags.any():
             yield pdf.loc[flags, out_cols].assign(**{label_col: label})
 
@@ -278,9 +308,10 @@ def detect_all_stream(
     dedup: bool = True,
     window: str = schemas.BREACH_WINDOW,
     delay: str = schemas.WATERMARK_DELAY,
+    keep_skipped: bool = False,
 ) -> DataFrame:
     """One source, three rules, one alarm stream: the windowed limit rule
     unioned with the stateful average and location rules."""
     limits = windowed_limit_breaches(tx, columns, list(order)[-1], window, delay, dedup=dedup)
-    keyed = card_rules(tx, order, columns, dedup=dedup)
+    keyed = card_rules(tx, order, columns, dedup=dedup, keep_skipped=keep_skipped)
     return limits.unionByName(keyed)

@@ -126,6 +126,7 @@ def write_alarm_stream(
 ) -> StreamingQuery:
     """Publish a stream of alarms that carries a JSON `value`: to a topic with
     `kafka_options` (servers and topic), else as JSON lines in `path`."""
+    alarms = alarms.filter(F.col("value").isNotNull())
     if kafka_options is not None:
         return to_kafka(alarms, kafka_options, checkpoint, trigger)
     writer = alarms.select("value").writeStream.format("text").option("checkpointLocation", checkpoint)
@@ -173,7 +174,9 @@ def finish(*queries: StreamingQuery) -> None:
 
 
 def typed_alarm_json(alarms: DataFrame) -> DataFrame:
-    return alarms.withColumn("value", C.encode_json(*schemas.TYPED_ALARM_FIELDS))
+    """Typed alarms with their JSON message; rows without a label have none."""
+    value = F.when(F.col("anomaly").isNotNull(), C.encode_json(*schemas.TYPED_ALARM_FIELDS))
+    return alarms.withColumn("value", value)
 
 
 def message_alarm_json(alarms: DataFrame) -> DataFrame:
