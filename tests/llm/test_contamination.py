@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 import pytest
 
@@ -47,3 +48,12 @@ def test_matches_plain_search(spark, length):
     assert got == expected(list(enumerate(TEXTS)), ITEMS, length)
     assert contamination(docs, items.limit(0)).where("contaminated").count() == 0
     assert contamination(docs.limit(0), items).count() == 0
+
+
+def test_one_word_a_million_times(spark):
+    docs = spark.createDataFrame([(1, "the " * 1_000_000), (2, "the " * 9)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "the " * 10)], "item_id long, text string")
+    began = time.monotonic()
+    got = {r.doc_id: (r.n_words, r.n_hit) for r in contamination(docs, items).collect()}
+    assert got == {1: (1_000_000, 1_000_000), 2: (9, 0)}
+    assert time.monotonic() - began < 120

@@ -66,8 +66,14 @@ def phrase_matches(index: DataFrame, windows: DataFrame, slack: int = SLACK) ->
         .select("doc_id", "window", "start", F.col("b.term").alias("term"), (F.col("start") + F.col("b.place")).alias("due"))
     )
     second = index.join(small_or_shuffled(ranked.select(F.col("b.term").alias("term")).distinct()), "term", "left_semi")
+    # Rows also meet by stretch of the text, so a word that fills a long text costs no more
+    # than its length. A due place reaches into two stretches at most.
+    stretch = 2 * slack + 1
+    reach = F.array_distinct(F.array(*(F.floor((F.col("due") + d) / stretch) for d in (-slack, slack))))
+    first = first.select("*", F.explode(reach).alias("stretch"))
+    second = second.withColumn("stretch", F.floor(F.col("position") / stretch))
     return (
-        first.join(second, ["doc_id", "term"])
+        first.join(second, ["doc_id", "term", "stretch"])
         .withColumn("off", F.abs(F.col("position") - F.col("due")))
         .where(F.col("off") <= slack)
         .groupBy("doc_id", "window", "start")
@@ -93,12 +99,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW, s
     index = staged(postings(docs, vocabulary.distinct()), "postings")
     near = staged(phrase_matches(index.where(F.col("term") != END), windows, slack), "near")
 
-    phrases = windows.select("window", "terms").dropDuplicates(["window"])
+    phrases = windows.select("window", F.size("terms").alias("n")).distinct()
     candidates = (
         near.where("off = 0")
         .join(phrases, "window")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "window", "terms")).alias("places"))
+        .agg(F.collect_list(F.struct("start", "window", "n")).alias("places"))
     )
     candidates = staged(candidates, "candidates")
     texts = docs.join(small_or_shuffled(candidates.select("doc_id")), "doc_id", "left_semi")
@@ -106,8 +112,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW, s
     checked = texts.join(candidates, "doc_id").select("doc_id", "places", F.explode(F.array(words("text"))).alias("all"))
     hits = checked.select(
         "doc_id",
-        F.explode(F.filter("places", lambda p: F.slice("all", p.start + 1, F.size(p.terms)) == p.terms)).alias("at"),
-    ).select("doc_id", "at.start", "at.window", F.size("at.terms").alias("n"))
+        F.explode(F.filter("places", lambda p: F.xxhash64(F.slice("all", p.start + 1, p.n)) == p.window)).alias("at"),
+    ).select("doc_id", "at.*")
     hits = staged(hits, "hits")
 
     covered = hits.select("doc_id", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("word")).distinct()
