@@ -116,3 +116,11 @@ def utc_hour(ts: Column | str) -> Column:
 def same_place(lat1, lon1, lat2, lon2) -> Column:
     """Exact coordinate equality where null equals null and differs from a number."""
     return _col(lat1).eqNullSafe(_col(lat2)) & _col(lon1).eqNullSafe(_col(lon2))
+
+
+def great_circle_km(lat1, lon1, lat2, lon2) -> Column:
+    """Distance in km between two places in degrees, on a sphere of radius 6371 km. The
+    haversine form stays exact for small distances and across longitude 180."""
+    lat1, lon1, lat2, lon2 = (F.radians(_col(c)) for c in (lat1, lon1, lat2, lon2))
+    chord = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lon2 - lon1) / 2), 2)
+    return F.asin(F.least(F.sqrt(chord), F.lit(1.0))) * (2 * 6371.0)

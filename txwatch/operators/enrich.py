@@ -56,6 +56,20 @@ def away_from_home(events: DataFrame, cards: DataFrame) -> DataFrame:
     return out.filter(away).select(*schemas.TRANSACTION_COLUMNS, "home_latitude", "home_longitude")
 
 
+def away_from_home_by_distance(events: DataFrame, cards: DataFrame, tolerance_km: float = 0.001) -> DataFrame:
+    """Transactions away from home with the great-circle distance, without those at most
+    `tolerance_km` away, whose coordinates differ by rounding or float noise alone.
+
+    The distance is null, and the row stays, when a coordinate is missing or not finite."""
+    places = ("latitude", "longitude", "home_latitude", "home_longitude")
+    finite = F.lit(True)
+    for place in places:
+        finite = finite & F.coalesce(F.abs(place) < float("inf"), F.lit(False))
+    distance = F.when(finite, C.great_circle_km(*places))
+    out = away_from_home(events, cards).withColumn("distance_km", distance)
+    return out.filter(F.col("distance_km").isNull() | (F.col("distance_km") > tolerance_km))
+
+
 def unknown_cards(events: DataFrame, cards: DataFrame) -> DataFrame:
     """Card ids seen in transactions but absent from the registry, with their activity."""
     rows = events.filter(F.col("card_id").isNotNull()).select("card_id", "seq", "event_time")

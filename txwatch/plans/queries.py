@@ -191,6 +191,11 @@ def away_from_home(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.away_from_home(card_events(spark, tables_dir), cards)
 
 
+def away_from_home_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cards = registry.flatten_registry(card_holders(spark, tables_dir))
+    return enrich.away_from_home_by_distance(card_events(spark, tables_dir), cards)
+
+
 def unknown_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     cards = registry.flatten_registry(card_holders(spark, tables_dir))
     return enrich.unknown_cards(card_events(spark, tables_dir), cards)
