@@ -17,8 +17,7 @@ from txwatch.llm.suffix_array import common_prefix, suffix_array
 LENGTH = 50
 GRAM = 16
 SHARD_BYTES = 1 << 20
-RUN_BITS = 8  # a run is packed as its first start, shifted by this, and its length
-LONGEST_RUN = (1 << RUN_BITS) - 1
+LONGEST_RUN = 255
 _HASH_SHIFT = np.uint64(16)
 
 
@@ -63,18 +62,50 @@ def shard_keys(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
     return starts, np.minimum(np.repeat(n, parts) - done, LONGEST_RUN), keys[starts]
 
 
-def _runs(docs: DataFrame, length: int) -> DataFrame:
+def _keys(docs: DataFrame, length: int) -> DataFrame:
+    """The distinct shard keys of each document's strings."""
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, data, offsets in text.pieces(batch.column(1)):
-                starts, n, keys = shard_keys(data, offsets, length)
+                starts, _, keys = shard_keys(data, offsets, length)
                 owner = np.searchsorted(offsets, starts, "right") - 1
-                run = (starts - offsets[owner]) << RUN_BITS | n
-                columns = [keys.view(np.int64), ids[first + owner], run]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc_id", "run"])
+                order = np.lexsort((keys, owner))
+                keys, owner = keys[order], owner[order]
+                new = np.append(True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]))[: len(keys)]
+                columns = [keys[new].view(np.int64), ids[first + owner[new]]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc_id"])
+
+    return docs.mapInArrow(cut, "key long, doc_id long")
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """Documents with their bytes compressed, for a shuffle of whole texts."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text.text_bytes(batch.column(1))
+            packed = [
+                pa.compress(data[a:b].tobytes(), "zstd", asbytes=True) for a, b in zip(offsets, offsets[1:], strict=False)
+            ]
+            columns = [batch.column(0), pa.array(np.diff(offsets)), pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "packed"])
+
+    return docs.select("doc_id", "text").mapInArrow(pack, "doc_id long, size long, packed binary")
+
 
-    return docs.mapInArrow(cut, "key long, doc_id long, run long")
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(index of the first text, bytes, starts) for runs of whole texts of packed documents."""
+    sizes = batch.column("size").to_numpy()
+    ends, first = np.cumsum(sizes), 0
+    while first < len(sizes):
+        before = ends[first] - sizes[first]
+        last = max(int(np.searchsorted(ends, before + text.PIECE_BYTES, "right")), first + 1)
+        packed = batch.column("packed")[first:last]
+        texts = [pa.decompress(p.as_buffer(), int(n), "zstd", asbytes=True) for p, n in zip(packed, sizes[first:last], strict=True)]
+        yield first, np.frombuffer(b"".join(texts), np.uint8), np.append(0, ends[first:last] - before)
+        first = last
 
 
 def _ragged(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,32 +121,31 @@ def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def _passages(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
     """The bytes of each run that may repeat, with the places where they occur (pairs of
-    document and start, 8 bytes each); equal passages of a batch travel once."""
+    document and start, 8 bytes each); equal passages of a batch travel once.
+
+    `shared` has the keys that several documents have, for each of those documents."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs, ids = batch.column(2), batch.column(0).to_numpy(zero_copy_only=False)
-            bounds = np.append(0, np.cumsum([len(r) for r in runs]))
-            flat = runs.flatten()
-            run, keys = (flat.field(k).to_numpy(zero_copy_only=False) for k in range(2))
-            at, n = run >> RUN_BITS, run & LONGEST_RUN
-            for first, data, offsets in text.pieces(batch.column(1)):
-                a, b = bounds[first], bounds[first + len(offsets) - 1]
-                owner = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds[first : first + len(offsets)]))
-                starts, sizes = offsets[owner] + at[a:b], n[a:b] + length - 1
-                hashes = text.span_hashes(data, starts, starts + sizes)
+            ids, wanted = batch.column("doc_id").to_numpy(), batch.column("keys")
+            for first, data, offsets in _unpacked(batch):
+                at, n, keys = shard_keys(data, offsets, length)
+                keys = keys.view(np.int64)
+                found = np.isin(keys, wanted[first : first + len(offsets) - 1].flatten().to_numpy())
+                at, n, keys = at[found], n[found], keys[found]
+                owner = np.searchsorted(offsets, at, "right") - 1
+                hashes = text.span_hashes(data, at, at + n + length - 1)
                 order = np.argsort(hashes, kind="stable")
-                heads = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1])) if b > a else order
+                heads = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1])[: len(order)])
                 one = order[heads]
                 places = np.append(heads, len(order)).astype(np.int32)
-                where = np.column_stack([ids[first + owner[order]], at[a:b][order]]).astype("<i8").view(np.uint8).ravel()
-                passages = _binary(*_ragged(data, starts[one], sizes[one]))
-                columns = [pa.array(keys[a:b][one]), passages, _binary(where, 16 * places)]
+                where = np.column_stack([ids[first + owner], at - offsets[owner]])[order]
+                passages = _binary(*_ragged(data, at[one], n[one] + length - 1))
+                columns = [pa.array(keys[one]), passages, _binary(where.astype("<i8").view(np.uint8).ravel(), 16 * places)]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "passage", "places"])
 
-    runs = shared.groupBy("doc_id").agg(F.collect_list(F.struct("run", "key")).alias("runs"))
-    rows = docs.join(runs, "doc_id").select("doc_id", "text", "runs")
-    return rows.mapInArrow(cut, "key long, passage binary, places binary")
+    keys = shared.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    return _packed(docs).join(keys, "doc_id").mapInArrow(cut, "key long, passage binary, places binary")
 
 
 def repeated_spans(
@@ -227,10 +257,10 @@ def removed_runs(docs: DataFrame, length: int) -> DataFrame:
     texts = docs.join(small_or_shuffled(copies), "doc_id", "left_anti")
     key = Window.partitionBy("key")
     shared = (
-        _runs(texts, length)
+        _keys(texts, length)
         .select("*", F.min("doc_id").over(key).alias("low"), F.max("doc_id").over(key).alias("high"))
         .where("low < high")
-        .select("doc_id", "run", "key")
+        .select("doc_id", "key")
     )
     spans = _compare(_passages(texts, shared, length), length)
     size = F.octet_length("text").cast("long")
