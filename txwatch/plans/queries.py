@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txwatch.operators import blocks, cases, enrich, monitor, patterns, reports, rules
+from txwatch.operators import blocks, cases, enrich, history, monitor, patterns, reports, rules
 from txwatch.session import job_path, scratch_path
 from txwatch.sources import messages, registry, sinks, versions
 from txwatch.sources.tables import bus_records, card_events, card_holders
@@ -363,3 +363,29 @@ def audit_alarm_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = audit.groupBy("label", "status").agg(F.count(F.lit(1)).alias("alarms"))
     versions.replace_table(counts, f"{root}/counts")
     return audit
+
+
+# --- history ---------------------------------------------------------------------
+
+
+def clean_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A clean transaction table by date, with the unusable transactions in a table beside it."""
+    root = job_path(spark, "clean-history")
+    events = card_events(spark, tables_dir)
+    cards = registry.flatten_registry(card_holders(spark, tables_dir))
+    versions.replace_table(history.quarantined(events), f"{root}/quarantine")
+    return versions.replace_table(history.clean_history(events, cards), f"{root}/transactions", "event_date")
+
+
+def repair_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The card registry with lost cards, limits and homes restored from the history. It is
+    a new version of its own, so a failed run leaves the old registry as it was."""
+    users = card_holders(spark, tables_dir)
+    repaired = history.repair_registry(clean_history(spark, tables_dir), users)
+    return versions.replace_table(repaired, job_path(spark, "repaired-registry"))
+
+
+def simulate_card_blocking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges that blocking each card for an hour after an alarm would have refused."""
+    events = card_events(spark, tables_dir)
+    return history.simulate_card_blocking(events, rules.detect_all(events))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def newest_version(spark: SparkSession, root: str) -> str | None:
@@ -19,10 +20,16 @@ def newest_version(spark: SparkSession, root: str) -> str | None:
     return max((str(f.getPath().getParent().toString()) for f in found), default=None)
 
 
-def replace_table(df: DataFrame, root: str) -> DataFrame:
-    """Write `df` as the newest version of the table in `root` and read it back."""
+def replace_table(df: DataFrame, root: str, partition_by: str | None = None) -> DataFrame:
+    """Write `df` as the newest version of the table in `root` and read it back.
+
+    With `partition_by`, its last column, each value has its own folder. Rows are dealt so
+    that a folder gets few files, and a large one several."""
     path = f"{root}/version-{time.time_ns():020d}"
-    df.write.parquet(path)
+    if partition_by is None:
+        df.write.parquet(path)
+    else:
+        df.hint("rebalance", F.col(partition_by)).write.partitionBy(partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
