@@ -52,3 +52,9 @@ def test_scans_read_only_needed_columns(spark, tables):
     plan = physical_plan(queries.approx_active_cards(spark, tables["sf0.01"]))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert sorted(f.split(":")[0] for f in schema.split(",")) == ["card_id", "event_time", "transaction_value"]
+
+
+@pytest.mark.parametrize("name", ["alarm_topic_reconciliation", "alarm_latency"])
+def test_topics_meet_by_shuffle(spark, tables, name):
+    plan = physical_plan(getattr(queries, name)(spark, tables["sf0.001"]))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan, plan

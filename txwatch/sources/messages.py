@@ -232,7 +232,10 @@ def duplicate_deliveries(bus: DataFrame, name: str = schemas.TRANSACTIONS_TOPIC)
 
 def alarm_topic_reconciliation(bus: DataFrame) -> DataFrame:
     """For each decoded alarm message: does a decoded transaction message with
-    the same card, payload time text and amount exist? Nulls never match."""
+    the same card, payload time text and amount exist? Nulls never match.
+
+    Both sides grow with the topics, so they always meet by shuffle: size estimates are too
+    low after decoding and would send every transaction to the driver."""
     d = decode(bus).filter("decoded")
     keys = ["card_id", "timestamp", "transaction_value"]
     tx = (
@@ -246,7 +249,7 @@ def alarm_topic_reconciliation(bus: DataFrame) -> DataFrame:
     alarms = d.filter(F.col("topic") == schemas.ALARM_TOPIC).select(
         "partition", "offset", C.alarm_label("anomaly", "message", None).alias("label"), *keys
     )
-    return alarms.join(tx, keys, "left").select(
+    return alarms.join(tx.hint("merge"), keys, "left").select(
         "partition", "offset", "label", F.coalesce(F.col("matched"), F.lit(False)).alias("matched")
     )
 
@@ -272,4 +275,4 @@ def alarm_latency(bus: DataFrame) -> DataFrame:
         "partition", "offset", MESSAGE_TIME, C.alarm_label("anomaly", "message", None).alias("label"), *keys
     )
     seconds = (F.unix_micros(MESSAGE_TIME) - F.unix_micros("transaction_time")) / F.lit(1e6)
-    return alarms.join(tx, keys, "inner").select("partition", "offset", "label", seconds.alias("latency_seconds"))
+    return alarms.join(tx.hint("merge"), keys, "inner").select("partition", "offset", "label", seconds.alias("latency_seconds"))
