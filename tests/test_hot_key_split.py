@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
+from tests.rows import amounts
 from txwatch.operators import blocks, patterns, rules
 from txwatch.operators import sequence as S
 from txwatch.sources.tables import card_events, rule_input
@@ -125,3 +126,15 @@ def test_parts_are_even_when_the_numbering_jumps(spark):
 def test_a_global_order_is_always_split(spark):
     split = S.plan_split(spark.range(1000).withColumnRenamed("id", "seq"), None, "seq")
     assert split.max_hot_parts >= spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("rows", [1_000, 10_000])
+def test_rows_of_a_task_stay_the_same_in_larger_tables(spark, rows):
+    spark.conf.set(S.PART_ROWS_CONF, "100")
+    try:
+        events = amounts(spark, [1.0] * rows).withColumn("card_id", F.col("seq").cast("string"))
+        split = S.plan_split(events, "card_id", "seq")
+        sizes = S.partitioned(events, "card_id", "seq", split).groupBy(F.spark_partition_id()).count()
+        assert not split.hot and sizes.agg(F.max("count")).first()[0] <= 100
+    finally:
+        spark.conf.unset(S.PART_ROWS_CONF)

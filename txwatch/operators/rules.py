@@ -73,8 +73,8 @@ def _with_window(df: DataFrame, window: str) -> DataFrame:
     return df.withColumn("window_start", w.start).withColumn("window_end", w.end)
 
 
-def _flag_breaches(rows: DataFrame, window: str) -> DataFrame:
-    """Rows of each (card, window) with the window's governing limit (that of
+def _flag_breaches(rows: DataFrame, size: int, window: str) -> DataFrame:
+    """Rows (at most `size`) of each (card, window) with the window's governing limit (that of
     its lowest-seq row, breaching or not), a breach flag and the window's
     breach count.
 
@@ -82,7 +82,7 @@ def _flag_breaches(rows: DataFrame, window: str) -> DataFrame:
     window aggregates."""
     rows = _with_window(rows, window)
     keys = ["card_id", "window_start"]
-    rows = rows.repartition(*keys).dropDuplicates([*keys, "seq"])
+    rows = S.spread(rows, size, *keys).dropDuplicates([*keys, "seq"])
     group = Window.partitionBy(*keys)
     rows = rows.withColumn("first_limit", F.min_by("card_limit", "seq").over(group))
     rows = rows.withColumn(
@@ -91,21 +91,22 @@ def _flag_breaches(rows: DataFrame, window: str) -> DataFrame:
     return rows.withColumn("breaches", F.count_if("breach").over(group))
 
 
-def _hot_cards_apart(rows: DataFrame, part_rows: int | None) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary cards, and the staged parts of hot cards if there are any."""
+def _hot_cards_apart(rows: DataFrame, part_rows: int | None) -> tuple[DataFrame, int, DataFrame | None]:
+    """The rows of ordinary cards, the number of all rows, and the staged parts of hot cards
+    if there are any."""
     split = S.plan_split(rows, "card_id", "seq", part_rows)
     if not split.hot:
-        return rows, None
+        return rows, split.rows, None
     cold, hot = S.separate(rows, "card_id", split)
-    return cold, S.stage(hot, "card_id", "seq", split)
+    return cold, split.rows, S.stage(hot, "card_id", "seq", split)
 
 
 def window_breach_counts(
     events: DataFrame, window: str = schemas.BREACH_WINDOW, part_rows: int | None = None
 ) -> DataFrame:
     """Per card and window: its governing limit, its rows and how many exceed the limit."""
-    rows, parts = _hot_cards_apart(rule_input(events), part_rows)
-    counts = _flag_breaches(rows, window).groupBy("card_id", "window_start", "window_end").agg(
+    rows, size, parts = _hot_cards_apart(rule_input(events), part_rows)
+    counts = _flag_breaches(rows, size, window).groupBy("card_id", "window_start", "window_end").agg(
         F.first("first_limit").alias("first_limit"),
         F.count(F.lit(1)).alias("rows"),
         F.first("breaches").cast("long").alias("breaches"),
@@ -124,8 +125,8 @@ def limit_breaches(
     part_rows: int | None = None,
 ) -> DataFrame:
     """Every over-limit row of a card window that holds at least `min_count` of them."""
-    rows, parts = _hot_cards_apart(rule_input(events), part_rows)
-    flagged = _flag_breaches(rows, window)
+    rows, size, parts = _hot_cards_apart(rule_input(events), part_rows)
+    flagged = _flag_breaches(rows, size, window)
     hits = flagged.filter(F.col("breach") & (F.col("breaches") >= min_count))
     alarms = _alarm(hits, schemas.LIMIT_BREACH)
     return alarms if parts is None else alarms.unionByName(_split_limit_breaches(parts, window, min_count))
@@ -240,7 +241,7 @@ def detect_all(
     cold, hot = S.separate(rows, "card_id", split)
     parts = S.stage(hot, "card_id", "seq", split)
     return (
-        _one_pass(cold, S.Split(), None, window, min_count)
+        _one_pass(cold, S.Split(rows=split.rows), None, window, min_count)
         .unionByName(_one_pass(hot, split, parts, window, min_count))
         .unionByName(_split_limit_breaches(parts, window, min_count))
     )

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from txwatch.session import scratch_path
 
 PART_ROWS_CONF = "txwatch.sequence.partRows"
-DEFAULT_PART_ROWS = 4_000_000
+DEFAULT_PART_ROWS = 500_000
 # Largest row count of a side that is broadcast without further checks.
 BROADCAST_ROWS_CONF = "txwatch.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -60,7 +60,7 @@ def part_rows_setting(spark, part_rows: int | None = None) -> int:
 
 @dataclass
 class Split:
-    """How rows are cut into parts.
+    """How `rows` rows are cut into parts.
 
     `hot` lists the hot keys as (key, ends): `ends` are the last order values of
     all parts but the last. With `whole`, every row belongs to one key (a global
@@ -69,6 +69,7 @@ class Split:
     hot: list = field(default_factory=list)
     whole: bool = False
     ends: list = field(default_factory=list)
+    rows: int = 0
 
     @property
     def active(self) -> bool:
@@ -114,14 +115,14 @@ def plan_split(
     if key is None:
         parts = max(math.ceil(total / part_rows), slots)
         if parts == 1 or total == 0:
-            return Split()
-        return Split(whole=True, ends=df.agg(_quantiles(order, parts)).first()[0])
+            return Split(rows=total)
+        return Split(whole=True, ends=df.agg(_quantiles(order, parts)).first()[0], rows=total)
     if total <= part_rows:
-        return Split()
+        return Split(rows=total)
     sizes = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     sizes = [(r[key], math.ceil(r["_n"] / part_rows)) for r in sizes.filter(F.col("_n") > part_rows).collect()]
     if not sizes:
-        return Split()
+        return Split(rows=total)
     # One fine grid of quantiles serves all hot keys; each takes those nearest to its own.
     grid = 4 * max(parts for _, parts in sizes)
     key_type = df.schema[key].dataType.simpleString()
@@ -131,7 +132,16 @@ def plan_split(
         F.sequence(F.lit(1), F.col("_parts") - 1),
         lambda i: F.get("_grid", F.round(i * grid / F.col("_parts")).cast("int") - 1),
     )
-    return Split(hot=[(r[key], r["_ends"]) for r in ends.select(key, nearest.alias("_ends")).collect()])
+    return Split(hot=[(r[key], r["_ends"]) for r in ends.select(key, nearest.alias("_ends")).collect()], rows=total)
+
+
+def spread(df: DataFrame, rows: int, *cols: str) -> DataFrame:
+    """Hash-partition `df`, which has at most `rows` rows, on `cols`. The number of partitions
+    grows with the rows, so a task sorts about as many of them in a table of any size."""
+    parts = math.ceil(rows / part_rows_setting(df.sparkSession))
+    if parts <= 1:
+        return df.repartition(*cols)
+    return df.repartition(max(2 * parts, df.sparkSession.sparkContext.defaultParallelism), *cols)
 
 
 def broadcast_rows(df: DataFrame, rows: int) -> DataFrame:
@@ -176,10 +186,10 @@ def with_parts(df: DataFrame, key: str | None, order: str, split: Split) -> Data
 
 
 def partition_count(df: DataFrame, split: Split) -> int:
-    """Partitions of staged rows: the session's number, or one per part if there are
-    more parts, up to the number of buckets that Spark allows a table."""
+    """Partitions of staged rows: the session's number, or two per part if that is more,
+    so that few parts share one, up to the number of buckets that Spark allows a table."""
     most = int(df.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    return min(most, max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), split.max_hot_parts))
+    return min(most, max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * split.max_hot_parts))
 
 
 def partition_columns(key: str | None, split: Split) -> list:
@@ -211,7 +221,7 @@ def partitioned(
         # (AQE leaves explicit counts alone).
         out = out.repartition(partition_count(df, split), *cols)
     else:
-        out = out.repartition(*cols)
+        out = spread(out, split.rows, *cols)
     if dedup:
         out = out.dropDuplicates([*cols, order])
     return out
@@ -292,7 +302,7 @@ def ordered_by_key(
     if staged is None and split.hot:
         cold, hot = separate(df, key, split)
         staged = stage(hot, key, order, split, dedup)
-        return ordered_by_key(cold, key, order, compute, lookback, dedup=dedup, split=Split()).unionByName(
+        return ordered_by_key(cold, key, order, compute, lookback, dedup=dedup, split=Split(rows=split.rows)).unionByName(
             ordered_by_key(hot, key, order, compute, lookback, dedup=dedup, split=split, staged=staged)
         )
     if staged is None:
