@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
+from tests.rows import amounts, seqs
 from txwatch import schemas
 from txwatch.operators import monitor, rules
 from txwatch.sources.tables import bus_records, card_events
@@ -69,6 +70,14 @@ def test_card_rules_survive_restart(spark, tables, tmp_path, rule, batch):
     assert_same(got.select(*schemas.ALARM_COLUMNS), batch(events).toPandas())
 
 
+def test_endless_amount_counts_in_the_trailing_mean(spark, tmp_path):
+    events = amounts(spark, [50] * 60 + [float("inf")] + [50] * 20 + [5000] + [50] * 90 + [5000])
+    out = J.StreamOutput(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    ranges = [events.filter("seq <= 70").coalesce(1), events.filter("seq > 70").coalesce(1)]
+    got = run_replay(spark, ranges, str(tmp_path / "replay"), lambda s: D.card_rules(s, rules=("average",)), out)
+    assert seqs(got) == seqs(rules.moving_average_spikes(events)) == [173]
+
+
 def test_zscore_by_card_survives_restart(spark, tables, tmp_path):
     from txwatch.operators import blocks
 

@@ -13,11 +13,13 @@
   carried ones (Chan's parallel update).
 
 Inside a state function the rows of a micro-batch arrive in chunks in no
-particular order, so they are concatenated and sorted by the order columns;
-everything else is vectorised pandas over the card's rows. With `dedup`, redelivered
-copies are skipped. So are rows that arrive in a later micro-batch than a newer row of
-their key, since the rules have moved on; with `keep_skipped` these come out with a
-null label, so that none disappears without a record.
+particular order, so they are concatenated and sorted by the order columns. A batch
+may hold very many cards with few rows each, so the rules run on NumPy arrays, where a
+card costs little, and only rows that are returned are taken from the frame.
+
+With `dedup`, redelivered copies are skipped. So are rows that arrive in a later
+micro-batch than a newer row of their key, since the rules have moved on; with
+`keep_skipped` these come out with a null label, so that none disappears without a record.
 """
 
 from __future__ import annotations
@@ -76,34 +78,36 @@ def _schema_of(df: DataFrame, columns: Sequence[str], extra: Sequence[T.StructFi
     return T.StructType([T.StructField(c, fields[c].dataType, True) for c in columns] + list(extra))
 
 
-def _sorted_batch(order: list):
-    """A function that concatenates a group's chunks and sorts them by `order`.
+def _arrivals(order: list, dedup: bool):
+    """A function that returns a key's rows, the positions of those to judge in arrival
+    order, those of rows that arrive after a newer row, and the order values to remember.
 
     State functions below are built only from values and nested functions,
     so they travel to the Python workers by value and need no import of
     this package there."""
 
-    def batch(pdfs):
+    def arrivals(pdfs, last_order, orders):
+        import numpy
         import pandas
 
-        pdf = pandas.concat(list(pdfs), ignore_index=True)
-        return pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-
-    return batch
-
-
-def _fresh_rows(last: str):
-    """A function that parts a key's sorted rows into those to judge, those that arrive
-    after a newer row, and the order values to remember."""
-
-    def split(pdf, last_order, orders):
-        pdf = pdf.drop_duplicates(subset=[last], keep="first")
-        seen = pdf[last] <= last_order if last_order is not None else pdf[last] != pdf[last]
-        late = pdf[seen & ~pdf[last].isin(orders or [])]
-        fresh = pdf[~seen].reset_index(drop=True)
-        return fresh, late, [*(orders or []), *late[last].tolist(), *fresh[last].tolist()][-REMEMBERED:]
-
-    return split
+        chunks = list(pdfs)
+        pdf = chunks[0] if len(chunks) == 1 else pandas.concat(chunks, ignore_index=True)
+        at = numpy.lexsort([pdf[c].to_numpy() for c in reversed(order)])
+        if not dedup:
+            return pdf, at, at[:0], orders
+        numbers = pdf[order[-1]].to_numpy()[at]
+        first = numpy.sort(numpy.unique(numbers, return_index=True)[1])
+        at, numbers = at[first], numbers[first]
+        late, orders = at[:0], orders or []
+        if last_order is not None:
+            seen = numbers <= last_order
+            if seen.any():
+                unknown = seen & ~numpy.isin(numbers, orders)
+                late, orders = at[unknown], [*orders, *numbers[unknown].tolist()]
+                at, numbers = at[~seen], numbers[~seen]
+        return pdf, at, late, [*orders, *numbers[-REMEMBERED:].tolist()][-REMEMBERED:]
+
+    return arrivals
 
 
 def card_rules(
@@ -131,62 +135,49 @@ def card_rules(
     want_average = "average" in rules
     want_location = "location" in rules
     out_cols = list(columns)
-    batch = _sorted_batch(list(order))
+    arrivals = _arrivals(list(order), dedup)
     spike_label, move_label = schemas.AVERAGE_SPIKE, schemas.LOCATION_CHANGE
-    fresh_rows = _fresh_rows(last)
 
     def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         import numpy as np
-        import pandas as pd
 
-        def same(a, b):
-            return (a == b) | (a.isna() & b.isna())
+        def moves(column, before):
+            """Whether each value differs from the one before it; a missing one equals another."""
+            now = pdf[column].to_numpy(dtype="float64")[at]
+            previous = np.concatenate([[np.nan if before is None else before], now[:-1]])
+            return (now != previous) & ~(np.isnan(now) & np.isnan(previous)), None if np.isnan(now[-1]) else float(now[-1])
 
-        pdf = batch(pdfs)
         if state.exists:
             last_order, seen, amounts, has_place, lat, lon, orders = state.get
-            amounts = list(amounts or [])
         else:
             last_order, seen, amounts, has_place, lat, lon, orders = None, 0, [], False, None, None, []
-        if dedup:
-            pdf, late, orders = fresh_rows(pdf, last_order, orders)
-            if keep_skipped and len(late):
-                yield late[out_cols].assign(anomaly=None)
-        if pdf.empty:
+        pdf, at, late, orders = arrivals(pdfs, last_order, orders)
+        if keep_skipped and len(late):
+            yield pdf.iloc[late][out_cols].assign(anomaly=None)
+        if not len(at):
             if state.exists:
                 state.update((last_order, seen, amounts, has_place, lat, lon, orders))
             return
-        values = pdf["transaction_value"].astype("float64").to_numpy()
-        fired = []
         if want_average:
-            history = np.asarray(amounts, dtype="float64")
-            series = pd.Series(np.concatenate([history, values]))
-            means = series.rolling(size, min_periods=1).mean().to_numpy()[len(history):]
+            values = pdf["transaction_value"].to_numpy(dtype="float64")[at]
             held = np.minimum(seen + np.arange(1, len(values) + 1), size)
+            # The amounts held before this batch, with zeros in front where there are fewer.
+            history = np.concatenate([np.zeros(size - 1), np.asarray(amounts or [], dtype="float64"), values])
+            history = history[-(size - 1 + len(values)):]
+            means = np.lib.stride_tricks.sliding_window_view(history, size).sum(axis=1) / held
             spike = (held >= min_rows) & (values > factor * means)
             if spike.any():
-                fired.append(pdf.loc[spike, out_cols].assign(anomaly=spike_label))
-            amounts = series.to_numpy()[-(size - 1):].tolist() if size > 1 else []
+                yield pdf.iloc[at[spike]][out_cols].assign(anomaly=spike_label)
+            amounts = history[len(history) - min(seen + len(values), size - 1):].tolist()
         if want_location:
-            plat = pdf["latitude"].astype("float64").shift(1)
-            plon = pdf["longitude"].astype("float64").shift(1)
-            plat.iloc[0] = np.nan if lat is None else lat
-            plon.iloc[0] = np.nan if lon is None else lon
-            has_prev = pd.Series(True, index=pdf.index)
-            has_prev.iloc[0] = bool(has_place)
-            moved = has_prev & ~(
-                same(plat, pdf["latitude"].astype("float64")) & same(plon, pdf["longitude"].astype("float64"))
-            )
+            (moved_lat, lat), (moved_lon, lon) = moves("latitude", lat), moves("longitude", lon)
+            moved = moved_lat | moved_lon
+            moved[0] &= bool(has_place)
             if moved.any():
-                fired.append(pdf.loc[moved, out_cols].assign(anomaly=move_label))
-            tail = pdf.iloc[-1]
-            lat = None if pd.isna(tail["latitude"]) else float(tail["latitude"])
-            lon = None if pd.isna(tail["longitude"]) else float(tail["longitude"])
+                yield pdf.iloc[at[moved]][out_cols].assign(anomaly=move_label)
             has_place = True
-        new_last = int(pdf[last].iloc[-1]) if dedup else last_order
-        state.update((new_last, int(seen + len(pdf)), amounts, bool(has_place), lat, lon, orders))
-        if fired:
-            yield pd.concat(fired, ignore_index=True)
+        new_last = int(pdf[last].iloc[at[-1]]) if dedup else last_order
+        state.update((new_last, int(seen + len(at)), amounts, bool(has_place), lat, lon, orders))
 
     return rows.groupBy("card_id").applyInPandasWithState(
         step, out_schema, CARD_STATE, "append", GroupStateTimeout.NoTimeout
@@ -213,33 +204,40 @@ def block_zscore(
     last = list(order)[-1]
     out_cols = list(columns)
     min_row = int(k * k) + 1
-    batch = _sorted_batch(list(order))
+    arrivals = _arrivals(list(order), dedup)
     label = schemas.ZSCORE_OUTLIER
-    fresh_rows = _fresh_rows(last)
 
     def step(key_value, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         import numpy as np
 
-        pdf = batch(pdfs)
         last_order, n, mean, m2, orders = state.get if state.exists else (None, 0, 0.0, 0.0, [])
-        if dedup:
-            pdf, late, orders = fresh_rows(pdf, last_order, orders)
-            if keep_skipped and len(late):
-                yield late[out_cols].assign(**{label_col: None})
-        if pdf.empty:
+        pdf, at, late, orders = arrivals(pdfs, last_order, orders)
+        if keep_skipped and len(late):
+            yield pdf.iloc[late][out_cols].assign(**{label_col: None})
+        if not len(at):
             if state.exists:
                 state.update((last_order, n, mean, m2, orders))
             return
-        values = pdf["transaction_value"].astype("float64")
+        x = pdf["transaction_value"].to_numpy(dtype="float64")[at]
         if n >= block:
             n, mean, m2 = 0, 0.0, 0.0
         # Position of each row in its block: the carried rows come first.
-        pos = n + np.arange(1, len(values) + 1)
+        pos = n + np.arange(1, len(x) + 1)
         blk = (pos - 1) // block
-        grouped = values.groupby(blk)
-        c = grouped.cumcount().to_numpy() + 1
-        a = grouped.expanding().mean().to_numpy()
-        v = grouped.expanding().var(ddof=0).to_numpy()
+        start = np.maximum(blk * block - n, 0)
+
+        def running(values):
+            """Running sums within each block."""
+            cells = np.zeros((blk[-1] + 1) * block)
+            cells[n:n + len(x)] = values
+            return cells.reshape(-1, block).cumsum(axis=1).ravel()[n:n + len(x)]
+
+        # Distances from the block's first row here keep the sums of squares exact enough.
+        c = np.arange(len(x)) - start + 1
+        away = x - x[start]
+        total = running(away)
+        a = x[start] + total / c
+        v = np.maximum(running(away * away) - total * total / c, 0.0) / c
         # Rows of the continuing block merge the carried figures (Chan's update).
         n0 = np.where(blk == 0, n, 0)
         m0 = np.where(blk == 0, mean, 0.0)
@@ -249,17 +247,16 @@ def block_zscore(
         run_m2 = q0 + c * v + (a - m0) ** 2 * n0 * c / held
         std = np.sqrt(np.maximum(run_m2, 0.0) / held)
         row = (pos - 1) % block + 1
-        x = values.to_numpy()
         flags = (row > min_row) & (std > 0) & (np.abs(x - run_mean) > k * std)
         last_row = int(row[-1])
         if last_row == block:
             n, mean, m2 = 0, 0.0, 0.0
         else:
             n, mean, m2 = last_row, float(run_mean[-1]), float(run_m2[-1])
-        new_last = int(pdf[last].iloc[-1]) if dedup else last_order
+        new_last = int(pdf[last].iloc[at[-1]]) if dedup else last_order
         state.update((new_last, int(n), float(mean), float(m2), orders))
         if flags.any():
-            yield pdf.loc[flags, out_cols].assign(**{label_col: label})
+            yield pdf.iloc[at[flags]][out_cols].assign(**{label_col: label})
 
     return rows.groupBy(key).applyInPandasWithState(
         step, out_schema, BLOCK_STATE, "append", GroupStateTimeout.NoTimeout
