@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
-from tests.rows import amounts, seqs
+from tests.rows import amounts, seqs, tx_rows
 from txwatch import schemas
 from txwatch.operators import monitor, rules
 from txwatch.sources.tables import bus_records, card_events
@@ -78,6 +78,25 @@ def test_endless_amount_counts_in_the_trailing_mean(spark, tmp_path):
     assert seqs(got) == seqs(rules.moving_average_spikes(events)) == [173]
 
 
+def test_alarms_keep_whole_rows(spark, tmp_path):
+    odd = {"user_id": 'U "1"\n\\é', "timestamp": None, "card_limit": float("inf"), "sec": 7.000001}
+    events = tx_rows(spark, [{}, dict(odd, latitude=0.1 + 0.2), dict(odd, latitude=None, card_limit=float("nan"))])
+    out = J.StreamOutput(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    got = run_replay(spark, [events], str(tmp_path / "replay"), lambda s: D.card_rules(s, rules=("location",)), out)
+    assert_same(got.select(*schemas.ALARM_COLUMNS), rules.location_changes(events).toPandas())
+    assert {str(r["event_time"]) for r in got.collect()} == {"2024-01-01 00:00:07.000001"}
+
+
+def test_state_functions_get_only_the_columns_they_read(spark, tables, monkeypatch):
+    events = J.table_stream(spark, f"{tables['sf0.001']}/card_events.parquet", schemas.TRANSACTION)
+    grouped = type(events.groupBy("card_id"))
+    given, apply = [], grouped.applyInPandasWithState
+    monkeypatch.setattr(grouped, "applyInPandasWithState", lambda g, *a: given.append(g._df.columns) or apply(g, *a))
+    D.card_rules(events, rules=("average",))
+    D.block_zscore(events, "card_id")
+    assert given == [["card_id", "seq", "transaction_value", D.PACKED]] * 2
+
+
 def test_zscore_by_card_survives_restart(spark, tables, tmp_path):
     from txwatch.operators import blocks
 

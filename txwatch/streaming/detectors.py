@@ -14,8 +14,10 @@
 
 Inside a state function the rows of a micro-batch arrive in chunks in no
 particular order, so they are concatenated and sorted by the order columns. A batch
-may hold very many cards with few rows each, so the rules run on NumPy arrays, where a
-card costs little, and only rows that are returned are taken from the frame.
+may hold very many cards with few rows each, and every column of every card costs a
+conversion. So a rule is given only the columns that it reads, with the whole row packed
+into one text beside them; the rows that it returns are unpacked afterwards. The rules run
+on NumPy arrays, where a card costs little.
 
 With `dedup`, redelivered copies are skipped. So are rows that arrive in a later
 micro-batch than a newer row of their key, since the rules have moved on; with
@@ -24,7 +26,7 @@ micro-batch than a newer row of their key, since the rules have moved on; with
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -62,6 +64,14 @@ BLOCK_STATE = T.StructType(
 # A copy of an older row counts as late.
 REMEMBERED = 99
 
+# A whole row as one JSON text. Timestamps keep their microseconds, whatever the session's zone.
+PACKED = "_row"
+PACKED_FORMAT = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def stream_watermark(tx: DataFrame, delay: str = schemas.WATERMARK_DELAY, column: str = "event_time") -> DataFrame:
     """Event time with bounded disorder: the watermark trails the largest
@@ -73,9 +83,31 @@ def stream_watermark(tx: DataFrame, delay: str = schemas.WATERMARK_DELAY, column
     return tx.withWatermark(column, delay)
 
 
-def _schema_of(df: DataFrame, columns: Sequence[str], extra: Sequence[T.StructField]) -> T.StructType:
-    fields = {f.name: f for f in df.schema.fields}
-    return T.StructType([T.StructField(c, fields[c].dataType, True) for c in columns] + list(extra))
+def _by_key(
+    rows: DataFrame, key: str, reads: Sequence[str], columns: Sequence[str], label: str, step: Callable, state: T.StructType
+) -> DataFrame:
+    """Run a state function over the rows of each `key`. It is given the columns it `reads`
+    and the packed row, and returns packed rows with a label; these come out as `columns`
+    and `label`."""
+    whole = T.StructType([T.StructField(c, rows.schema[c].dataType) for c in columns])
+    packed = F.to_json(F.struct(*columns), PACKED_FORMAT).alias(PACKED)
+    labelled = (
+        rows.select(*dict.fromkeys([key, *reads]), packed)
+        .groupBy(key)
+        .applyInPandasWithState(step, f"{PACKED} string, {label} string", state, "append", GroupStateTimeout.NoTimeout)
+    )
+    return labelled.select(F.from_json(PACKED, whole, PACKED_FORMAT).alias(PACKED), label).select(f"{PACKED}.*", label)
+
+
+def _labelled(label_col: str):
+    """A function that returns the packed rows at some positions with a label."""
+
+    def labelled(pdf, at, label):
+        import pandas
+
+        return pandas.DataFrame({PACKED: pdf[PACKED].to_numpy()[at], label_col: label})
+
+    return labelled
 
 
 def _arrivals(order: list, dedup: bool):
@@ -130,12 +162,11 @@ def card_rules(
     and a row at or below the card's last one is skipped; `keep_skipped`
     returns those that are no copies, with a null `anomaly`."""
     rows = tx.filter(F.col("card_id").isNotNull() & C.usable_amount("transaction_value"))
-    out_schema = _schema_of(rows, columns, [T.StructField("anomaly", T.StringType())])
     last = list(order)[-1]
     want_average = "average" in rules
     want_location = "location" in rules
-    out_cols = list(columns)
-    arrivals = _arrivals(list(order), dedup)
+    reads = [*order, *(["transaction_value"] if want_average else []), *(["latitude", "longitude"] if want_location else [])]
+    arrivals, labelled = _arrivals(list(order), dedup), _labelled("anomaly")
     spike_label, move_label = schemas.AVERAGE_SPIKE, schemas.LOCATION_CHANGE
 
     def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -153,7 +184,7 @@ def card_rules(
             last_order, seen, amounts, has_place, lat, lon, orders = None, 0, [], False, None, None, []
         pdf, at, late, orders = arrivals(pdfs, last_order, orders)
         if keep_skipped and len(late):
-            yield pdf.iloc[late][out_cols].assign(anomaly=None)
+            yield labelled(pdf, late, None)
         if not len(at):
             if state.exists:
                 state.update((last_order, seen, amounts, has_place, lat, lon, orders))
@@ -167,21 +198,19 @@ def card_rules(
             means = np.lib.stride_tricks.sliding_window_view(history, size).sum(axis=1) / held
             spike = (held >= min_rows) & (values > factor * means)
             if spike.any():
-                yield pdf.iloc[at[spike]][out_cols].assign(anomaly=spike_label)
+                yield labelled(pdf, at[spike], spike_label)
             amounts = history[len(history) - min(seen + len(values), size - 1):].tolist()
         if want_location:
             (moved_lat, lat), (moved_lon, lon) = moves("latitude", lat), moves("longitude", lon)
             moved = moved_lat | moved_lon
             moved[0] &= bool(has_place)
             if moved.any():
-                yield pdf.iloc[at[moved]][out_cols].assign(anomaly=move_label)
+                yield labelled(pdf, at[moved], move_label)
             has_place = True
         new_last = int(pdf[last].iloc[at[-1]]) if dedup else last_order
         state.update((new_last, int(seen + len(at)), amounts, bool(has_place), lat, lon, orders))
 
-    return rows.groupBy("card_id").applyInPandasWithState(
-        step, out_schema, CARD_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    return _by_key(rows, "card_id", reads, columns, "anomaly", step, CARD_STATE)
 
 
 def block_zscore(
@@ -200,11 +229,9 @@ def block_zscore(
     across micro-batches; a block's statistics are dropped after its last row.
     `dedup` and `keep_skipped` are those of `card_rules`."""
     rows = tx.filter(F.col(key).isNotNull() & C.usable_amount("transaction_value"))
-    out_schema = _schema_of(rows, columns, [T.StructField(label_col, T.StringType())])
     last = list(order)[-1]
-    out_cols = list(columns)
     min_row = int(k * k) + 1
-    arrivals = _arrivals(list(order), dedup)
+    arrivals, labelled = _arrivals(list(order), dedup), _labelled(label_col)
     label = schemas.ZSCORE_OUTLIER
 
     def step(key_value, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -213,7 +240,7 @@ def block_zscore(
         last_order, n, mean, m2, orders = state.get if state.exists else (None, 0, 0.0, 0.0, [])
         pdf, at, late, orders = arrivals(pdfs, last_order, orders)
         if keep_skipped and len(late):
-            yield pdf.iloc[late][out_cols].assign(**{label_col: None})
+            yield labelled(pdf, late, None)
         if not len(at):
             if state.exists:
                 state.update((last_order, n, mean, m2, orders))
@@ -256,11 +283,9 @@ def block_zscore(
         new_last = int(pdf[last].iloc[at[-1]]) if dedup else last_order
         state.update((new_last, int(n), float(mean), float(m2), orders))
         if flags.any():
-            yield pdf.iloc[at[flags]][out_cols].assign(**{label_col: label})
+            yield labelled(pdf, at[flags], label)
 
-    return rows.groupBy(key).applyInPandasWithState(
-        step, out_schema, BLOCK_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    return _by_key(rows, key, [*order, "transaction_value"], columns, label_col, step, BLOCK_STATE)
 
 
 def windowed_limit_breaches(
