@@ -80,7 +80,7 @@ def test_endless_amount_counts_in_the_trailing_mean(spark, tmp_path):
 
 def test_alarms_keep_whole_rows(spark, tmp_path):
     odd = {"user_id": 'U "1"\n\\é', "timestamp": None, "card_limit": float("inf"), "sec": 7.000001}
-    events = tx_rows(spark, [{}, dict(odd, latitude=0.1 + 0.2), dict(odd, latitude=None, card_limit=float("nan"))])
+    events = tx_rows(spark, [{}, dict(odd, latitude=0.1 + 0.2), dict(odd, latitude=None, card_limit=float("nan"))]).coalesce(1)
     out = J.StreamOutput(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     got = run_replay(spark, [events], str(tmp_path / "replay"), lambda s: D.card_rules(s, rules=("location",)), out)
     assert_same(got.select(*schemas.ALARM_COLUMNS), rules.location_changes(events).toPandas())
@@ -108,6 +108,24 @@ def test_zscore_by_card_survives_restart(spark, tables, tmp_path):
     assert_same(got.select(*schemas.ALARM_COLUMNS), blocks.zscore_outliers(events, by="card_id").toPandas())
 
 
+@pytest.mark.parametrize("rule", ["both", "blocks"])
+def test_cards_share_calls_and_keep_apart(spark, tables, tmp_path, monkeypatch, rule):
+    from txwatch.operators import blocks
+
+    monkeypatch.setattr(D, "GROUPS", 3)
+    events = card_events(spark, tables["odd"])
+    assert events.select("card_id").distinct().count() > 3
+    for i, part in enumerate(stage_in_seq_order(events, 2)):
+        part.coalesce(1).write.parquet(str(tmp_path / "replay" / f"part={i}"))
+    stream = J.table_stream(spark, str(tmp_path / "replay"), schemas.TRANSACTION)
+    out = J.StreamOutput(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    query = J.to_files(D.card_rules(stream) if rule == "both" else D.block_zscore(stream, "card_id"), out)
+    J.finish(query)
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3
+    wanted = rules.card_sequence_alarms(events) if rule == "both" else blocks.zscore_outliers(events, by="card_id")
+    assert_same(spark.read.parquet(out.path).select(*schemas.ALARM_COLUMNS), wanted.toPandas())
+
+
 def test_windowed_limit_breaches_close_on_watermark(spark, tmp_path):
     """Lateness: a row behind the watermark but in an open window still
     counts; after the window closes it is dropped."""
