@@ -111,3 +111,11 @@ def test_limit_breach_blocks_a_minute_after_its_window(spark):
     (block,) = history.simulate_card_blocking(events, alarms).collect()
     assert (block.blocked_from, block.refused, block.refused_suspicious) == (T0 + dt.timedelta(minutes=6), 1, 0)
     assert history.simulate_card_blocking(events, alarms.limit(0)).count() == 0
+
+
+def test_a_refused_charge_counts_once_and_unusable_ones_never(spark):
+    rows = [{"sec": 0}, {"sec": 60}, {"sec": 120, "card_id": None}, {"sec": 180, "transaction_value": None}, {"sec": 240, "transaction_value": float("nan")}]
+    events = tx_rows(spark, rows)
+    alarms = rules.tag_alarm(events.filter("seq <= 2"), schemas.LOCATION_CHANGE)
+    (block,) = history.simulate_card_blocking(events.union(events), alarms.union(alarms)).collect()
+    assert (block.refused, block.refused_amount, block.refused_suspicious) == (1, 50.0, 1)

@@ -58,3 +58,9 @@ def test_scans_read_only_needed_columns(spark, tables):
 def test_topics_meet_by_shuffle(spark, tables, name):
     plan = physical_plan(getattr(queries, name)(spark, tables["sf0.001"]))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan, plan
+
+
+def test_only_charges_inside_a_block_are_shuffled(spark, tables):
+    plan = physical_plan(queries.simulate_card_blocking(spark, tables["sf0.001"]))
+    sides = plan.split("Exchange hashpartitioning(seq")[1:]
+    assert len(sides) == 2 and all("BroadcastHashJoin" in side.split("Exchange")[0] for side in sides), plan

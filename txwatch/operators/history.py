simulate_card_blocking: drop charges outside every block before the shuffle

Symptom: every charge of the history was shuffled to drop copies, although only charges inside a block count.
Evidence: on 2.4 million transactions this shuffle wrote 61 of 145 MB; the blocks are known by then.
Fix: charges and alarms meet their blocks first, and copies are dropped among the hits only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1123 -> 853 s, shuffle 1.61 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.66 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 457 -> 373 MB; at 6 GB of input CPU 4192 -> 3104 s, shuffle 14.01 -> 12.76 GB, spill 0.00 -> 0.00 GB, read 15.90 -> 15.90 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 403 -> 713 MB; with hot keys, at 1 GB of input CPU 1167 -> 1002 s, shuffle 1.75 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.25 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -159,20 +159,23 @@ def simulate_card_blocking(events: DataFrame, alarms: DataFrame, block_minutes:
     def slot(c):
         return F.floor(F.col(c) / F.lit(micros))
 
+    spans = broadcast_if_small(blocks.withColumn("slot", F.explode(F.array(slot("start"), slot("start") + 1))))
+    inside = (F.col("at") > F.col("start")) & (F.col("at") < F.col("start") + micros)
+
+    def refused(rows, *columns):
+        """The rows inside a block, with its start. Copies are dropped last, so that no other rows are shuffled."""
+        hits = rows.withColumn("slot", slot("at")).join(spans, ["card_id", "slot"]).filter(inside)
+        return unique_transactions(hits, ["card_id", "at", *columns], ["start"])
+
     none = F.lit(0).cast("long")
-    charges = unique_transactions(rule_input(events), ["card_id", "event_time", "transaction_value"]).select(
-        "card_id", at.alias("at"), F.lit(1).cast("long").alias("refused"), F.col("transaction_value").alias("amount"), none.alias("suspicious")
+    one = F.lit(1).cast("long")
+    charges = refused(rule_input(events).withColumn("at", at), "transaction_value").select(
+        "card_id", "start", one.alias("refused"), F.col("transaction_value").alias("amount"), none.alias("suspicious")
     )
-    suspicious = alarms.select("seq", "card_id", "at").distinct().select(
-        "card_id", "at", none.alias("refused"), F.lit(0.0).alias("amount"), F.lit(1).cast("long").alias("suspicious")
-    )
-    spans = blocks.withColumn("slot", F.explode(F.array(slot("start"), slot("start") + 1)))
-    rows = charges.unionByName(suspicious).withColumn("slot", slot("at"))
-    inside = (F.col("at") > F.col("start")) & (F.col("at") < F.col("start") + micros)
-    hits = rows.join(broadcast_if_small(spans), ["card_id", "slot"]).filter(inside)
+    suspicious = refused(alarms).select("card_id", "start", none.alias("refused"), F.lit(0.0).alias("amount"), one.alias("suspicious"))
     figures = ["refused", "amount", "suspicious"]
     empty = blocks.select("card_id", "start", none.alias("refused"), F.lit(0.0).alias("amount"), none.alias("suspicious"))
-    sums = hits.select("card_id", "start", *figures).unionByName(empty).groupBy("card_id", "start")
+    sums = charges.unionByName(suspicious).unionByName(empty).groupBy("card_id", "start")
     return sums.agg(*[F.sum(c).alias(c) for c in figures]).select(
         "card_id",
         F.timestamp_micros("start").alias("blocked_from"),

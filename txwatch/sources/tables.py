@@ -32,12 +32,15 @@ def bus_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.BUS_RECORD).parquet(table_path(tables_dir, "bus_records"))
 
 
-def unique_transactions(events: DataFrame, columns: list | None = None) -> DataFrame:
+def unique_transactions(events: DataFrame, columns: list | None = None, implied: list | None = None) -> DataFrame:
     """One row per transaction. Rows that share `seq` are whole-row copies of
     one delivery, so a distinct over the selected columns drops them with a
     hash aggregate (no sort) and partial aggregation before the shuffle.
     Naming the needed `columns` (with `seq`) prunes the scan and narrows the
-    shuffle to them."""
+    shuffle to them. `implied` columns follow from those, so they are carried
+    along without being compared."""
+    if implied:
+        return events.groupBy(*dict.fromkeys(["seq", *columns])).agg(*[F.first(c).alias(c) for c in implied])
     if columns is not None:
         events = events.select(*dict.fromkeys(["seq", *columns]))
     return events.distinct()
