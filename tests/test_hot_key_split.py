@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
-from tests.rows import amounts
+from tests.rows import amounts, tx_rows
+from txwatch import schemas
 from txwatch.operators import blocks, patterns, rules
 from txwatch.operators import sequence as S
 from txwatch.sources.tables import card_events, rule_input
@@ -88,8 +89,6 @@ def test_halo_spans_several_tiny_parts(spark):
 
     import pandas as pd
 
-    from txwatch import schemas
-
     t0 = dt.datetime(2024, 1, 1)
     rows = []
     for i in range(1000):
@@ -138,3 +137,21 @@ def test_rows_of_a_task_stay_the_same_in_larger_tables(spark, rows):
         assert not split.hot and sizes.agg(F.max("count")).first()[0] <= 100
     finally:
         spark.conf.unset(S.PART_ROWS_CONF)
+
+
+@pytest.mark.parametrize("part_rows", [10**12, 50])
+def test_rows_without_a_place_time_or_finite_amount(spark, part_rows):
+    rows = [{"transaction_value": 1.0} for _ in range(120)]
+    rows[20] = {"latitude": None}
+    rows[70] = {"transaction_value": 400.0}
+    rows[80] = {"transaction_value": float("inf")}
+    events = tx_rows(spark, rows)
+    found = rules.detect_all(events.union(events), part_rows=part_rows).select("seq", "anomaly").collect()
+    assert sorted(map(tuple, found)) == [
+        (21, schemas.LOCATION_CHANGE),
+        (22, schemas.LOCATION_CHANGE),
+        (71, schemas.AVERAGE_SPIKE),
+    ]
+    timeless = events.withColumn("event_time", F.when(F.col("seq") != 71, F.col("event_time")))
+    found = rules.detect_all(timeless, part_rows=part_rows).select("seq").collect()
+    assert sorted(r.seq for r in found) == [21, 22]

@@ -64,3 +64,12 @@ def test_only_charges_inside_a_block_are_shuffled(spark, tables):
     plan = physical_plan(queries.simulate_card_blocking(spark, tables["sf0.001"]))
     sides = plan.split("Exchange hashpartitioning(seq")[1:]
     assert len(sides) == 2 and all("BroadcastHashJoin" in side.split("Exchange")[0] for side in sides), plan
+
+
+def test_card_rules_share_their_windows(spark, tables):
+    """One window serves position, mean and place; only possible alarms reach the last one."""
+    plan = physical_plan(queries.detect_all(spark, tables["sf0.001"]))
+    windows = re.findall(r"(Filter|Project|Window|Sort|SortAggregate|Exchange)[ (]", plan[: plan.index("Exchange")])
+    assert windows.count("Window") == 3 and windows.count("Sort") == 2, plan
+    last = plan.split(" Window [")[1]
+    assert "first_limit" in last and "Filter" in last, plan

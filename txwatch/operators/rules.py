@@ -21,7 +21,7 @@ partial aggregates of those ranges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txwatch import schemas
@@ -135,17 +135,24 @@ def limit_breaches(
 # --- per-card sequence rules ------------------------------------------------
 
 
-def _average(rows: DataFrame, window, size: int) -> DataFrame:
-    frame = window.rowsBetween(-(size - 1), 0)
-    return rows.withColumn("moving_avg", F.avg("transaction_value").over(frame)).withColumn(
-        "rows_held", F.least(F.col(S.POS), F.lit(size)).cast("int")
-    )
+def _rows_held(size: int) -> Column:
+    """How many amounts the trailing mean of a row holds."""
+    return F.least(F.col(S.POS), F.lit(size)).cast("int")
+
+
+def _average(window: WindowSpec, size: int) -> Column:
+    """The trailing mean of the last `size` amounts. Its frame is added up anew for each row,
+    so it only sums; the row's position tells how many amounts that were."""
+    return F.sum("transaction_value").over(window.rowsBetween(-(size - 1), 0)) / _rows_held(size)
+
+
+def _spike(size: int, factor: float, min_rows: int) -> Column:
+    return (_rows_held(size) >= min_rows) & (F.col("transaction_value") > F.lit(factor) * F.col("moving_avg"))
 
 
-def _location(rows: DataFrame, window) -> DataFrame:
-    prev = F.lag(F.struct("latitude", "longitude"), 1).over(window)
-    moved = ~C.same_place(prev["latitude"], prev["longitude"], F.col("latitude"), F.col("longitude"))
-    return rows.withColumn("moved", (F.col(S.POS) > 1) & moved)
+def _moved(window: WindowSpec) -> Column:
+    before = [F.lag(c).over(window) for c in ("latitude", "longitude")]
+    return (F.col(S.POS) > 1) & ~C.same_place(*before, F.col("latitude"), F.col("longitude"))
 
 
 def moving_average(events: DataFrame, size: int = schemas.AVERAGE_SIZE, part_rows: int | None = None) -> DataFrame:
@@ -155,11 +162,11 @@ def moving_average(events: DataFrame, size: int = schemas.AVERAGE_SIZE, part_row
         rule_input(events),
         "card_id",
         "seq",
-        lambda rows, w, p: _average(rows, w, size),
+        lambda rows, w, p: rows.withColumn("moving_avg", _average(w, size)),
         lookback=size - 1,
         part_rows=part_rows,
     )
-    return out.select("seq", "card_id", "transaction_value", "moving_avg", "rows_held")
+    return out.select("seq", "card_id", "transaction_value", "moving_avg", _rows_held(size).alias("rows_held"))
 
 
 def moving_average_spikes(
@@ -174,20 +181,22 @@ def moving_average_spikes(
         rule_input(events),
         "card_id",
         "seq",
-        lambda rows, w, p: _average(rows, w, size),
+        lambda rows, w, p: rows.withColumn("moving_avg", _average(w, size)),
         lookback=size - 1,
         part_rows=part_rows,
     )
-    hits = out.filter(
-        (F.col("rows_held") >= min_rows) & (F.col("transaction_value") > F.lit(factor) * F.col("moving_avg"))
-    )
-    return _alarm(hits, schemas.AVERAGE_SPIKE)
+    return _alarm(out.filter(_spike(size, factor, min_rows)), schemas.AVERAGE_SPIKE)
 
 
 def location_changes(events: DataFrame, part_rows: int | None = None) -> DataFrame:
     """Transactions whose coordinates differ exactly from the card's previous one."""
     out = S.ordered_by_key(
-        rule_input(events), "card_id", "seq", lambda rows, w, p: _location(rows, w), lookback=1, part_rows=part_rows
+        rule_input(events),
+        "card_id",
+        "seq",
+        lambda rows, w, p: rows.withColumn("moved", _moved(w)),
+        lookback=1,
+        part_rows=part_rows,
     )
     return _alarm(out.filter("moved"), schemas.LOCATION_CHANGE)
 
@@ -198,19 +207,20 @@ def card_sequence_alarms(
     factor: float = schemas.AVERAGE_FACTOR,
     min_rows: int = schemas.AVERAGE_MIN_ROWS,
     part_rows: int | None = None,
+    split: S.Split | None = None,
+    staged: DataFrame | None = None,
 ) -> DataFrame:
     """Moving-average spikes and location changes from one pass over each card:
-    one exchange and one sort serve both rules."""
+    one exchange, one sort and one window serve both rules. `split` and `staged` are
+    those of `sequence.ordered_by_key`."""
 
     def both(rows, w, p):
-        return _location(_average(rows, w, size), w)
+        return rows.withColumns({"moving_avg": _average(w, size), "moved": _moved(w)})
 
     out = S.ordered_by_key(
-        rule_input(events), "card_id", "seq", both, lookback=size - 1, part_rows=part_rows
-    )
-    spike = (F.col("rows_held") >= min_rows) & (
-        F.col("transaction_value") > F.lit(factor) * F.col("moving_avg")
+        rule_input(events), "card_id", "seq", both, lookback=size - 1, part_rows=part_rows, split=split, staged=staged
     )
+    spike = _spike(size, factor, min_rows)
     labels = F.array_compact(
         F.array(
             F.when(spike, F.lit(schemas.AVERAGE_SPIKE)),
@@ -237,45 +247,43 @@ def detect_all(
     rows = rule_input(events)
     split = S.plan_split(rows, "card_id", "seq", part_rows)
     if not split.hot:
-        return _one_pass(rows, split, None, window, min_count)
+        return _one_pass(rows, split, window, min_count)
     cold, hot = S.separate(rows, "card_id", split)
     parts = S.stage(hot, "card_id", "seq", split)
+    # Like the windows of the other cards, those of hot cards leave out rows without a time.
+    sequence_alarms = card_sequence_alarms(hot, split=split, staged=parts).filter(F.col("event_time").isNotNull())
     return (
-        _one_pass(cold, S.Split(rows=split.rows), None, window, min_count)
-        .unionByName(_one_pass(hot, split, parts, window, min_count))
+        _one_pass(cold, S.Split(rows=split.rows), window, min_count)
+        .unionByName(sequence_alarms)
         .unionByName(_split_limit_breaches(parts, window, min_count))
     )
 
 
-def _one_pass(rows: DataFrame, split: S.Split, staged: DataFrame | None, window: str, min_count: int) -> DataFrame:
-    """Alarms of the three rules from one pass over each card; for split cards, those
-    of the two sequence rules."""
-    hot = S.is_hot(split)
+def _one_pass(rows: DataFrame, split: S.Split, window: str, min_count: int) -> DataFrame:
+    """Alarms of the three rules from one pass over each card, none of which is split.
+
+    Only rows that may raise an alarm are left when the breaches of a window are counted."""
 
     def all_three(r, w, pcols):
-        r = _location(_average(r, w, schemas.AVERAGE_SIZE), w)
+        r = r.withColumns({"moving_avg": _average(w, schemas.AVERAGE_SIZE), "moved": _moved(w)})
         r = _with_window(r, window)
-        group = Window.partitionBy(*pcols, "window_start")
-        r = r.withColumn("first_limit", F.min_by("card_limit", "seq").over(group))
-        breach = F.coalesce(F.col("transaction_value") > F.col("first_limit"), F.lit(False))
-        r = r.withColumn("breach", breach).withColumn("breaches", F.count_if("breach").over(group))
-        return r.withColumn("limit_hit", ~hot & F.col("breach") & (F.col("breaches") >= min_count))
-
-    out = S.ordered_by_key(
-        rows, "card_id", "seq", all_three, lookback=schemas.AVERAGE_SIZE - 1, split=split, staged=staged
-    )
-    spike = (F.col("rows_held") >= schemas.AVERAGE_MIN_ROWS) & (
-        F.col("transaction_value") > F.lit(schemas.AVERAGE_FACTOR) * F.col("moving_avg")
-    )
+        first_limit = F.min_by("card_limit", "seq").over(Window.partitionBy(*pcols, "window_start"))
+        return r.withColumn("first_limit", first_limit)
+
+    out = S.ordered_by_key(rows, "card_id", "seq", all_three, lookback=schemas.AVERAGE_SIZE - 1, split=split)
+    spike = _spike(schemas.AVERAGE_SIZE, schemas.AVERAGE_FACTOR, schemas.AVERAGE_MIN_ROWS)
+    breach = F.coalesce(F.col("transaction_value") > F.col("first_limit"), F.lit(False))
+    out = out.withColumns({"spike": spike, "breach": breach}).filter("breach or spike or moved")
+    breaches = F.count_if("breach").over(Window.partitionBy("card_id", "window_start"))
+    out = out.withColumn("limit_hit", F.col("breach") & (breaches >= min_count))
     labels = F.array_compact(
         F.array(
             F.when(F.col("limit_hit"), F.lit(schemas.LIMIT_BREACH)),
-            F.when(spike, F.lit(schemas.AVERAGE_SPIKE)),
+            F.when(F.col("spike"), F.lit(schemas.AVERAGE_SPIKE)),
             F.when(F.col("moved"), F.lit(schemas.LOCATION_CHANGE)),
         )
     )
-    fired = out.filter(F.col("limit_hit") | spike | F.col("moved")).withColumn("anomaly", F.explode(labels))
-    return _alarm(fired)
+    return _alarm(out.filter("limit_hit or spike or moved").withColumn("anomaly", F.explode(labels)))
 
 
 def _split_windows(rows: DataFrame, window: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -165,11 +165,6 @@ def separate(df: DataFrame, key: str, split: Split) -> tuple[DataFrame, DataFram
     return cold.select(*df.columns), rest.select(*df.columns)
 
 
-def is_hot(split: Split) -> Column:
-    """Whether a row of a `partitioned` frame belongs to a split key."""
-    return F.col(HOT) if split.active else F.lit(False)
-
-
 def with_parts(df: DataFrame, key: str | None, order: str, split: Split) -> DataFrame:
     """Attach `_part`: 0 for a cold key, 1.. for the parts of a hot key, and
     `_hot` (whether the row's key is split)."""
